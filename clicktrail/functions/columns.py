@@ -97,10 +97,11 @@ def zero_if_null(c) -> Column:
 def exact_ratio(num, den, scale: int | None = None, times: int = 1) -> Column:
     """``times`` × num / den computed exactly in decimals; NULL on a zero or NULL divisor.
 
-    With ``scale`` the quotient is rounded half away from zero before it
-    becomes a double.  Operands are integers (counts or whole money).
+    Operands are integers (counts or whole money).  Both sides become
+    ``decimal(20,0)``, so the quotient keeps 18 fractional digits.  With
+    ``scale`` it is rounded half away from zero before it becomes a double.
     """
-    n = col(num).cast("decimal(22,0)") * F.lit(times).cast("decimal(4,0)")
+    n = (col(num).cast("long") * F.lit(times)).cast("decimal(20,0)")
     d = F.nullif(col(den).cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
     q = n / d
     if scale is not None:

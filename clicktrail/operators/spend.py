@@ -66,3 +66,9 @@ def merged_spend(feeds, day_name: str = "date") -> DataFrame:
     return (union_ad_feeds(feeds)
             .groupBy(F.col("spend_date").alias(day_name), *UTM)
             .agg(F.sum("daily_spent").alias("total_cost")))
+
+
+def source_spend(feeds) -> DataFrame:
+    """Spend of all feeds per exact ``utm_source``, any day or campaign."""
+    return (union_ad_feeds(feeds).groupBy("utm_source")
+            .agg(F.sum("daily_spent").alias("total_cost")))

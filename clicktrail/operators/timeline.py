@@ -39,8 +39,8 @@ def ordered_scan(
     by: str,
     ts: str,
     order: list[Column],
-    value: str,
-    out: str,
+    value,
+    out,
     how: str = "last",
     bucket_hours: int = 1,
     reverse: bool = False,
@@ -51,45 +51,55 @@ def ordered_scan(
     that come at or before each row in ``(ts, *order)`` order.
 
     ``how`` is ``"last"`` (last non-NULL value, an as-of lookup) or ``"sum"``
-    (running total).  ``reverse`` scans from the end instead (rows at or
-    after); ``include_current=False`` excludes the row itself.  Rows with a
-    NULL ``by`` or ``ts`` only see their own bucket.  ``emit`` filters the
-    rows that are returned (the summaries still use every row).
+    (running total).  ``value`` and ``out`` may be equal-length lists to scan
+    several columns in one pass.  ``reverse`` scans from the end instead
+    (rows at or after); ``include_current=False`` excludes the row itself.
+    Rows with a NULL ``by`` or ``ts`` only see their own bucket.  ``emit``
+    filters the rows that are returned (the summaries still use every row).
     """
     if how not in ("last", "sum"):
         raise ValueError(f"unknown scan aggregate: {how}")
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
+    if len(values) != len(outs):
+        raise ValueError("value and out must have the same length")
     lo, hi = _frames(reverse, include_current)
     d = df.withColumn(_B, time_bucket(ts, bucket_hours))
     w = Window.partitionBy(by, _B).orderBy(F.col(ts), *order)
-
-    if how == "last":
-        agg_local = F.last(value, ignorenulls=True) if not reverse else F.first(value, ignorenulls=True)
-        agg_bucket = agg_local
-    else:
-        agg_local = F.sum(value)
-        agg_bucket = F.sum(value)
-
-    d = (d.withColumn("_tl_local", agg_local.over(w.rowsBetween(lo, hi)))
-          .withColumn("_tl_bucket_all", agg_bucket.over(w.rowsBetween(Window.unboundedPreceding,
-                                                                      Window.unboundedFollowing))))
-    summary = d.groupBy(by, _B).agg(F.first("_tl_bucket_all", ignorenulls=True).alias("_tl_b"))
-
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w2 = Window.partitionBy(by).orderBy(_B)
-    if how == "last":
-        across = (F.last("_tl_b", ignorenulls=True).over(w2.rowsBetween(Window.unboundedPreceding, -1))
-                  if not reverse else
-                  F.first("_tl_b", ignorenulls=True).over(w2.rowsBetween(1, Window.unboundedFollowing)))
-    else:
-        across = (F.sum("_tl_b").over(w2.rowsBetween(Window.unboundedPreceding, -1)) if not reverse else
-                  F.sum("_tl_b").over(w2.rowsBetween(1, Window.unboundedFollowing)))
-    prior = summary.select(by, _B, across.alias("_tl_prior"))
-
-    rows = d.drop("_tl_bucket_all")
+    before = w2.rowsBetween(Window.unboundedPreceding, -1)
+    after = w2.rowsBetween(1, Window.unboundedFollowing)
+
+    def local(v):
+        if how == "sum":
+            return F.sum(v)
+        return F.first(v, ignorenulls=True) if reverse else F.last(v, ignorenulls=True)
+
+    def across(v):
+        if how == "sum":
+            return F.sum(v).over(after if reverse else before)
+        return (F.first(v, ignorenulls=True).over(after) if reverse
+                else F.last(v, ignorenulls=True).over(before))
+
+    for i, v in enumerate(values):
+        d = (d.withColumn(f"_tl_local{i}", local(v).over(w.rowsBetween(lo, hi)))
+              .withColumn(f"_tl_all{i}", local(v).over(whole)))
+    summary = d.groupBy(by, _B).agg(*[F.first(f"_tl_all{i}", ignorenulls=True).alias(f"_tl_b{i}")
+                                      for i in range(len(values))])
+    prior = summary.select(by, _B, *[across(f"_tl_b{i}").alias(f"_tl_prior{i}")
+                                     for i in range(len(values))])
+
+    rows = d.drop(*[f"_tl_all{i}" for i in range(len(values))])
     if emit is not None:
         rows = rows.where(emit)
     joined = rows.join(prior, [by, _B], "left")
-    if how == "last":
-        combined = F.coalesce(F.col("_tl_local"), F.col("_tl_prior"))
-    else:
-        combined = F.coalesce(F.col("_tl_local"), F.lit(0)) + F.coalesce(F.col("_tl_prior"), F.lit(0))
-    return joined.withColumn(out, combined).drop("_tl_local", "_tl_prior", _B)
+    for i, o in enumerate(outs):
+        loc, pri = F.col(f"_tl_local{i}"), F.col(f"_tl_prior{i}")
+        if how == "last":
+            combined = F.coalesce(loc, pri)
+        else:
+            combined = F.coalesce(loc, F.lit(0)) + F.coalesce(pri, F.lit(0))
+        joined = joined.withColumn(o, combined)
+    return joined.drop(*[f"_tl_local{i}" for i in range(len(values))],
+                       *[f"_tl_prior{i}" for i in range(len(values))], _B)

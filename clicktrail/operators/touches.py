@@ -120,10 +120,11 @@ def linear_paid_credit(paid: DataFrame, leads: DataFrame,
 
     A lead's touches are its visitor's paid visit rows (duplicates count)
     with ``visit_date <= created_at``; each of its k touches gets 1/k of the
-    lead and 1/k of its won amount.  Two ordered scans: a running visit count
-    gives k per lead, then a reverse running sum hands every visit the
-    shares of all leads at or after it.  Returns one row per credited visit
-    with ``credited_leads`` and ``credited_revenue``.
+    lead and 1/k of its won amount.  Two ordered scans over the visitor's
+    timeline: a running visit count gives k per lead, then a reverse running
+    sum hands every visit the shares of all leads at or after it.  Returns
+    one row per paid visit that touches at least one lead, with
+    ``credited_leads`` and ``credited_revenue``.
     """
     ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
     visits = (paid.where(ok_visit)
@@ -144,13 +145,18 @@ def linear_paid_credit(paid: DataFrame, leads: DataFrame,
                       (F.lit(1.0) / F.col("_k")).alias("_lead_share"),
                       (F.col("_won") / F.col("_k")).alias("_rev_share")))
     both = visits.drop("_one").unionByName(shares, allowMissingColumns=True)
-    lead_part = ordered_scan(both, "visitor_id", "_t", order, "_lead_share", "credited_leads",
-                             how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
-                             emit=F.col("_kind") == 0)
-    # The revenue share needs its own reverse sum; scan it alongside by
-    # reusing the same timeline (Spark reuses the exchange of the union).
-    rev_part = ordered_scan(both, "visitor_id", "_t", order, "_rev_share", "credited_revenue",
+    credited = ordered_scan(both, "visitor_id", "_t", order,
+                            ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
                             how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
                             emit=F.col("_kind") == 0)
-    del rev_part
-    return lead_part
+    return (credited.where(F.col("credited_leads") > 0)
+            .select("visitor_id", "visit_date", *UTM, "credited_leads", "credited_revenue"))
+
+
+def linear_paid_attribution(paid: DataFrame, leads: DataFrame,
+                            cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Linear credit summed per campaign-day of the touching visits."""
+    return (linear_paid_credit(paid, leads, cfg)
+            .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
+            .agg(F.sum("credited_leads").alias("credited_leads"),
+                 F.sum("credited_revenue").alias("credited_revenue")))
