@@ -15,6 +15,7 @@ from clicktrail.config import DEFAULT_CONFIG
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
+from clicktrail.plans import analysis as an
 from clicktrail.plans import reports as rp
 from clicktrail.sources.tables import load_inputs
 
@@ -200,3 +201,103 @@ def organic_spend_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 def attributed_campaign_day_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return rp.attributed_campaign_day_metrics(i.sessions, i.leads, i.feeds)
+
+
+def spend_without_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.spend_without_visits(i.sessions, i.feeds)
+
+
+def visits_without_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.visits_without_spend(i.sessions, i.feeds)
+
+
+def unattributed_leads(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.unattributed_leads(i.sessions, i.leads)
+
+
+def new_vs_returning_visitors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.new_vs_returning_visitors_daily(i.sessions)
+
+
+def suspected_bot_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.suspected_bot_visitors(i.sessions, threshold=100)
+
+
+def first_touch_cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.first_touch_cohort_revenue(i.sessions, i.leads)
+
+
+def channel_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.channel_overlap(i.sessions)
+
+
+def daily_spend_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.daily_spend_anomalies(i.feeds)
+
+
+def campaign_start_organic_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.campaign_start_organic_lift(i.sessions, i.feeds)
+
+
+def lagged_organic_spend_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.lagged_organic_spend_correlation(i.sessions, i.feeds)
+
+
+def spend_response_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.spend_response_regression(i.sessions, i.feeds)
+
+
+def attribution_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.attribution_model_comparison(i.sessions, i.leads)
+
+
+def attributed_campaign_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.attributed_campaign_roi(i.sessions, i.leads, i.feeds)
+
+
+def attributed_source_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.attributed_source_roi(i.sessions, i.leads, i.feeds)
+
+
+def weekly_source_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.weekly_source_summary(i.sessions, i.leads, i.feeds)
+
+
+def approx_daily_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.approx_daily_visitors(i.sessions)
+
+
+def approx_source_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.approx_source_visitors(i.sessions)
+
+
+def approx_campaign_day_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.approx_campaign_day_visitors(i.sessions)
+
+
+def approx_days_to_close_p90(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.approx_days_to_close_p90(i.sessions, i.leads)
+
+
+def report_consistency_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.report_consistency_checks(i.sessions, i.leads, i.feeds)

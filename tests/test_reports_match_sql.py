@@ -3,19 +3,20 @@ run by DuckDB over the same Parquet files, on a regular and an odd sample."""
 
 import pytest
 
-from clicktrail.plans import jobs, reference_sql
+from clicktrail.plans import analysis_sql, jobs, reference_sql
 from conftest import data_dir
 from compare import diff_rows, duck, spark_rows
 
 ORDERED = {"top_attributed_sales", "top_campaign_days"}
+SQL = {**reference_sql.BY_REPORT, **analysis_sql.BY_REPORT}
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_REPORT))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_sql(spark, name, sample):
     base = data_dir(sample)
     df = getattr(jobs, name)(spark, base)
-    cols, want = duck(reference_sql.BY_REPORT[name], base)
+    cols, want = duck(SQL[name], base)
     assert df.columns == cols
     problems = diff_rows(spark_rows(df), want, ordered=name in ORDERED)
     assert not problems, "\n".join(problems)
