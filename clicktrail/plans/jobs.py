@@ -9,6 +9,8 @@ the columns each report needs and pushes its filters into the scans.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.config import DEFAULT_CONFIG
@@ -16,7 +18,10 @@ from clicktrail.operators import funnel as fn
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
 from clicktrail.plans import analysis as an
+from clicktrail.plans import refresh as rf
 from clicktrail.plans import reports as rp
+from clicktrail.sources import ingest as ig
+from clicktrail.sources import outputs
 from clicktrail.sources.tables import load_inputs
 
 # The dashboard filter used when the filtered detail view runs as a job.
@@ -301,3 +306,48 @@ def approx_days_to_close_p90(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_consistency_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return an.report_consistency_checks(i.sessions, i.leads, i.feeds)
+
+
+# ------------------------------------------------------------ writing jobs
+
+def _out(spark: SparkSession, job: str, base_dir: str) -> str:
+    """Output folder of a writing job for one input folder (kept apart per input)."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{outputs.output_root(spark)}/{job}/{tag}"
+
+
+def export_attribution_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    df = last_paid_click_attribution(spark, base_dir)
+    return rf.export_report(spark, df, _out(spark, "export_attribution_csv", base_dir),
+                            rf.attribution_order(), "last_paid_click.csv")
+
+
+def export_campaign_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    df = aggregate_last_paid_click(spark, base_dir)
+    return rf.export_report(spark, df, _out(spark, "export_campaign_report_csv", base_dir),
+                            rf.campaign_report_order(), "aggregate_last_paid_click.csv")
+
+
+def ingest_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = _out(spark, "ingest_sessions", base_dir)
+    return ig.ingest_sessions(_in(spark, base_dir).sessions, f"{root}/sessions", f"{root}/quarantine")
+
+
+def ingest_leads(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = _out(spark, "ingest_leads", base_dir)
+    return ig.ingest_leads(_in(spark, base_dir).leads, f"{root}/leads", f"{root}/quarantine")
+
+
+def ingest_ad_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = _out(spark, "ingest_ad_feeds", base_dir)
+    return ig.ingest_ad_feeds(_in(spark, base_dir).feeds, f"{root}/spend")
+
+
+def upsert_leads_from_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = load_inputs(spark, base_dir, with_updates=True)
+    return rf.upsert_leads_table(spark, i.leads, i.lead_updates,
+                                 f"{_out(spark, 'upsert_leads_from_changes', base_dir)}/lead_state")
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rf.dashboard_refresh(spark, _in(spark, base_dir), _out(spark, "dashboard_refresh", base_dir))

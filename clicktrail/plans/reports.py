@@ -35,7 +35,7 @@ def _asc(cols):
 # ---------------------------------------------------------------- attribution
 
 def last_paid_click(sessions: DataFrame, leads: DataFrame,
-                    cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+                    cfg: AttributionConfig = DEFAULT_CONFIG, attributed: DataFrame | None = None) -> DataFrame:
     """Row-level last-paid-click: every paid visit row, with the lead it won.
 
     The attributed leads are joined back to the paid visits by plain
@@ -43,9 +43,10 @@ def last_paid_click(sessions: DataFrame, leads: DataFrame,
     of them carries no lead, a visit winning k leads appears k times, and
     identical copies of a winning visit all carry the lead.
     Order: amount descending (NULL last), then visit time and tags.
+    ``attributed`` is a precomputed :func:`~clicktrail.operators.touches.attribute_leads`.
     """
     paid = tc.paid_sessions(sessions, cfg)
-    won = tc.attribute_leads(paid, leads, cfg)
+    won = tc.attribute_leads(paid, leads, cfg) if attributed is None else attributed
     keys = ["visitor_id", "visit_date", *UTM]
     out = paid.join(won.select(*keys, "lead_id", "created_at", "amount", "closing_reason", "status_id"),
                     keys, "left")
@@ -76,7 +77,8 @@ def attributed_funnel(attributed: DataFrame, cfg: AttributionConfig = DEFAULT_CO
 
 
 def aggregate_last_paid_click(sessions: DataFrame, leads: DataFrame, feeds,
-                              cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+                              cfg: AttributionConfig = DEFAULT_CONFIG,
+                              attributed: DataFrame | None = None) -> DataFrame:
     """Daily attributed campaign report.
 
     Rows are the campaign-days that are some visitor's last paid visit ever;
@@ -90,7 +92,8 @@ def aggregate_last_paid_click(sessions: DataFrame, leads: DataFrame, feeds,
                 .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
                 .agg(F.count("visitor_id").alias("visitors_count")))
     spend = sp.merged_spend(feeds, day_name="visit_date")
-    funnel = attributed_funnel(tc.attribute_leads(paid, leads, cfg), cfg)
+    won = tc.attribute_leads(paid, leads, cfg) if attributed is None else attributed
+    funnel = attributed_funnel(won, cfg)
     out = visitors.join(spend, KEY, "left").join(funnel, KEY, "left")
     return (out.select(format_day("visit_date").alias("visit_date"), "visitors_count", *UTM,
                        F.col("total_cost").cast("long").alias("total_cost"),
