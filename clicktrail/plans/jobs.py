@@ -18,6 +18,7 @@ from clicktrail.operators import funnel as fn
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
 from clicktrail.plans import analysis as an
+from clicktrail.plans import quality as qa
 from clicktrail.plans import refresh as rf
 from clicktrail.plans import reports as rp
 from clicktrail.sources import ingest as ig
@@ -351,3 +352,17 @@ def upsert_leads_from_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return rf.dashboard_refresh(spark, _in(spark, base_dir), _out(spark, "dashboard_refresh", base_dir))
+
+
+def sessions_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.sessions_quality_report(_in(spark, base_dir).sessions)
+
+
+def leads_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return qa.leads_quality_report(i.sessions, i.leads)
+
+
+def ad_spend_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return qa.ad_spend_quality_report(i.sessions, i.feeds)
