@@ -41,25 +41,50 @@ def distinct_leads(leads: DataFrame) -> DataFrame:
     return leads.dropDuplicates(["lead_id"])
 
 
-def last_paid_visit(paid: DataFrame) -> DataFrame:
-    """Each visitor's latest paid visit, regardless of leads.
+def latest_visit_key() -> F.Column:
+    """Ordering struct whose minimum is a visitor's latest paid visit.
 
     A NULL visit_date ranks above every timestamp; ties go to the smallest
-    tags, NULL last.  One aggregate with a composite ordering key, so it
-    combines map-side and a busy visitor costs no more than a quiet one.
+    tags, NULL last.  The struct carries the visit itself, so the minimum is
+    the winning row and can be merged again with later minima.
     """
     vd = F.col("visit_date")
-    key = F.struct(
-        vd.isNotNull().alias("k0"),                     # NULL date first under min
+    return F.struct(
+        vd.isNotNull().alias("k0"),                          # NULL date first under min
         F.coalesce(-wall_micros(vd), F.lit(0)).alias("k1"),  # latest first under min
         tag_order_key().alias("k2"),
         vd.alias("visit_date"),
         *[F.col(c) for c in UTM],
     )
-    best = paid.groupBy("visitor_id").agg(F.min(key).alias("b"))
+
+
+def last_paid_visit(paid: DataFrame) -> DataFrame:
+    """Each visitor's latest paid visit, regardless of leads.
+
+    One aggregate with a composite ordering key (:func:`latest_visit_key`),
+    so it combines map-side and a busy visitor costs no more than a quiet one.
+    """
+    best = paid.groupBy("visitor_id").agg(F.min(latest_visit_key()).alias("b"))
     return best.select("visitor_id", "b.visit_date", *[F.col(f"b.{c}").alias(c) for c in UTM])
 
 
+def winner_key() -> F.Column:
+    """Ordering struct whose minimum over an attributed lead's candidate rows
+    is its last-paid-click winner (latest visit, then smallest tags)."""
+    return F.struct(F.coalesce(-wall_micros("visit_date"), F.lit(0)).alias("k1"),
+                    tag_order_key().alias("k2"), *[F.col(c) for c in ATTRIBUTED_COLUMNS if c != "lead_id"])
+
+
+def best_attribution(*parts: DataFrame) -> DataFrame:
+    """Merges attribution rows of the same leads from several passes, keeping
+    the winner per lead; associative, so passes can run incrementally."""
+    u = parts[0].select(*ATTRIBUTED_COLUMNS)
+    for p in parts[1:]:
+        u = u.unionByName(p.select(*ATTRIBUTED_COLUMNS))
+    best = u.groupBy("lead_id").agg(F.min(winner_key()).alias("w"))
+    return best.select("lead_id", *[F.col(f"w.{c}").alias(c) for c in ATTRIBUTED_COLUMNS if c != "lead_id"])
+
+
 def attribute_leads(paid: DataFrame, leads: DataFrame,
                     cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Last-paid-click: one row per distinct lead_id with the winning paid visit.

@@ -24,6 +24,7 @@ from clicktrail.plans import reports as rp
 from clicktrail.sources import ingest as ig
 from clicktrail.sources import outputs
 from clicktrail.sources.tables import load_inputs
+from clicktrail.streaming import streams as st
 
 # The dashboard filter used when the filtered detail view runs as a job.
 DETAIL_FILTER = {"start": "2024-04-01", "end": "2024-04-30", "sources": ("yandex", "vk"),
@@ -366,3 +367,30 @@ def leads_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_spend_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return qa.ad_spend_quality_report(i.sessions, i.feeds)
+
+
+# --------------------------------------------------------------- streaming
+
+def streaming_daily_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.run_daily_visitors(spark, base_dir, _out(spark, "streaming_daily_visitors", base_dir))
+
+
+def streaming_campaign_day_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.run_campaign_day_traffic(spark, base_dir, _out(spark, "streaming_campaign_day_traffic", base_dir))
+
+
+def streaming_spend_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.run_spend_totals(spark, base_dir, _out(spark, "streaming_spend_totals", base_dir))
+
+
+def streaming_lead_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.run_lead_state(spark, base_dir, _out(spark, "streaming_lead_state", base_dir))
+
+
+def streaming_lead_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.run_lead_attribution(spark, base_dir, _out(spark, "streaming_lead_attribution", base_dir))
+
+
+def streaming_attributed_campaign_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.run_attributed_campaign_report(spark, base_dir,
+                                             _out(spark, "streaming_attributed_campaign_report", base_dir))

@@ -88,12 +88,20 @@ def aggregate_last_paid_click(sessions: DataFrame, leads: DataFrame, feeds,
     NULL part matches no spend and no lead.  ``visit_date`` is ISO text.
     """
     paid = tc.paid_sessions(sessions, cfg)
-    visitors = (tc.last_paid_visit(paid)
+    won = tc.attribute_leads(paid, leads, cfg) if attributed is None else attributed
+    return assemble_campaign_report(tc.last_paid_visit(paid), sp.merged_spend(feeds, day_name="visit_date"),
+                                    won, cfg)
+
+
+def assemble_campaign_report(last_visits: DataFrame, spend: DataFrame, attributed: DataFrame,
+                             cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The daily attributed campaign report from its three parts: each
+    visitor's last paid visit, merged spend per campaign-day (``visit_date``
+    and tags) and the attributed leads."""
+    visitors = (last_visits
                 .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
                 .agg(F.count("visitor_id").alias("visitors_count")))
-    spend = sp.merged_spend(feeds, day_name="visit_date")
-    won = tc.attribute_leads(paid, leads, cfg) if attributed is None else attributed
-    funnel = attributed_funnel(won, cfg)
+    funnel = attributed_funnel(attributed, cfg)
     out = visitors.join(spend, KEY, "left").join(funnel, KEY, "left")
     return (out.select(format_day("visit_date").alias("visit_date"), "visitors_count", *UTM,
                        F.col("total_cost").cast("long").alias("total_cost"),
