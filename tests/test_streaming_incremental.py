@@ -41,11 +41,20 @@ def rounds(spark, tmp_path):
            "lead_updates": ("change_id", schemas.LEAD_UPDATES),
            "vk_ads": ("campaign_date", schemas.VK_ADS), "ya_ads": ("campaign_date", schemas.YA_ADS)}
 
+    snapshot_base = str(tmp_path / "in_state")
+
     def deliver(k):
         for name, (order, schema) in raw.items():
             df = spark.read.schema(schema).parquet(table_path(src, name))
             _deliver(spark, df, order, table_path(base, name), str(tmp_path / "scratch"), k)
-    return base, deliver
+        # The lead-state job starts from a complete snapshot and streams only the changes.
+        if k == 0:
+            leads = spark.read.schema(schemas.LEADS).parquet(table_path(src, "leads"))
+            leads.write.parquet(table_path(snapshot_base, "leads"))
+        changes = spark.read.schema(schemas.LEAD_UPDATES).parquet(table_path(src, "lead_updates"))
+        _deliver(spark, changes, "change_id", table_path(snapshot_base, "lead_updates"),
+                 str(tmp_path / "scratch"), k)
+    return base, snapshot_base, deliver
 
 
 def _rows(df):
@@ -53,7 +62,7 @@ def _rows(df):
 
 
 def test_streams_match_batch_after_restarts(spark, rounds, tmp_path):
-    base, deliver = rounds
+    base, snapshot_base, deliver = rounds
     out = str(tmp_path / "out")
     for k in range(ROUNDS):
         deliver(k)
@@ -62,13 +71,15 @@ def test_streams_match_batch_after_restarts(spark, rounds, tmp_path):
         daily = st.run_daily_visitors(spark, base, f"{out}/daily")
         traffic = st.run_campaign_day_traffic(spark, base, f"{out}/traffic")
         spend = st.run_spend_totals(spark, base, f"{out}/spend")
-        state = st.run_lead_state(spark, base, f"{out}/state")
+        state = st.run_lead_state(spark, snapshot_base, f"{out}/state")
     i = load_inputs(spark, base, with_updates=True)
     assert _rows(att) == _rows(tc.attribute_leads(tc.paid_sessions(i.sessions), i.leads))
     assert _rows(report) == _rows(rp.aggregate_last_paid_click(i.sessions, i.leads, i.feeds))
     assert _rows(daily) == _rows(rp.daily_visitors(i.sessions).where(F.col("date").isNotNull()))
     assert _rows(spend) == _rows(__import__("clicktrail.operators.spend", fromlist=["x"]).merged_spend(i.feeds))
-    assert _rows(state) == _rows(ls.upsert_leads(i.leads, i.lead_updates))
+    snap = spark.read.schema(schemas.LEADS).parquet(table_path(snapshot_base, "leads"))
+    changes = spark.read.schema(schemas.LEAD_UPDATES).parquet(table_path(snapshot_base, "lead_updates"))
+    assert _rows(state) == _rows(ls.upsert_leads(snap, changes))
     want_traffic = (i.sessions.where(F.col("visit_date").isNotNull())
                     .groupBy(F.col("visit_date").cast("date").alias("visit_date"),
                              F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium"),
