@@ -18,6 +18,7 @@ from clicktrail.operators import funnel as fn
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
 from clicktrail.plans import analysis as an
+from clicktrail.plans import incremental as inc
 from clicktrail.plans import quality as qa
 from clicktrail.plans import refresh as rf
 from clicktrail.plans import reports as rp
@@ -394,3 +395,9 @@ def streaming_lead_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_attributed_campaign_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.run_attributed_campaign_report(spark, base_dir,
                                              _out(spark, "streaming_attributed_campaign_report", base_dir))
+
+
+def incremental_attribution_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return inc.incremental_attribution_refresh(
+        spark, i.sessions, i.leads, f"{_out(spark, 'incremental_attribution_refresh', base_dir)}/attribution")
