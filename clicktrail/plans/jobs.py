@@ -18,6 +18,7 @@ from clicktrail.operators import funnel as fn
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
 from clicktrail.plans import analysis as an
+from clicktrail.plans import channel_models as cm
 from clicktrail.plans import incremental as inc
 from clicktrail.plans import quality as qa
 from clicktrail.plans import refresh as rf
@@ -401,3 +402,13 @@ def incremental_attribution_refresh(spark: SparkSession, base_dir: str) -> DataF
     i = _in(spark, base_dir)
     return inc.incremental_attribution_refresh(
         spark, i.sessions, i.leads, f"{_out(spark, 'incremental_attribution_refresh', base_dir)}/attribution")
+
+
+def markov_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return cm.markov_channel_attribution(i.sessions, i.leads)
+
+
+def shapley_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return cm.shapley_channel_attribution(i.sessions, i.leads)
