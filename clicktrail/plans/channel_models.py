@@ -21,8 +21,11 @@ matrix goes through numpy, once per removal scenario in ``applyInPandas``.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +35,10 @@ from clicktrail.operators.timeline import ordered_scan
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
+# The Python functions below run on executors; ship them with the job so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def journey_touches(sessions: DataFrame, leads: DataFrame,
                     cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:

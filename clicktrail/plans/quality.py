@@ -7,9 +7,11 @@ derives every count from those groups weighted by their size.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,11 @@ from clicktrail.functions.columns import UTM, is_paid, to_day
 from clicktrail.sources.ingest import VISITOR_ID_PATTERN
 
 
+# The Python functions below run on executors; ship them with the job so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _count_if(cond, weight="_n"):
     return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("long")
 
