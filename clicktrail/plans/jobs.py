@@ -19,6 +19,7 @@ from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
 from clicktrail.plans import analysis as an
 from clicktrail.plans import channel_models as cm
+from clicktrail.plans import forecasting as fc
 from clicktrail.plans import incremental as inc
 from clicktrail.plans import quality as qa
 from clicktrail.plans import refresh as rf
@@ -412,3 +413,18 @@ def markov_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def shapley_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return cm.shapley_channel_attribution(i.sessions, i.leads)
+
+
+def daily_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return fc.daily_revenue_forecast(i.sessions, i.leads, i.feeds)
+
+
+def budget_reallocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return fc.budget_reallocation(i.sessions, i.leads, i.feeds)
+
+
+def lead_purchase_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return fc.lead_purchase_propensity(i.sessions, i.leads)
