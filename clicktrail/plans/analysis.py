@@ -21,6 +21,7 @@ from clicktrail.functions.columns import (UTM, exact_ratio, is_paid, month_start
 from clicktrail.operators import funnel as fn
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
+from clicktrail.operators.timeline import ordered_scan
 from clicktrail.plans import reports as rp
 
 KEY4 = ["date", *UTM]
@@ -417,3 +418,43 @@ def report_consistency_checks(sessions: DataFrame, leads: DataFrame, feeds,
         F.coalesce(F.max(F.when(F.col("side") == "left", F.col("v"))), F.lit(0)).alias("left"),
         F.coalesce(F.max(F.when(F.col("side") == "right", F.col("v"))), F.lit(0)).alias("right"))
     return out.select("*", (F.col("left") == F.col("right")).alias("passed"))
+
+
+# ------------------------------------------------------------ channel paths
+
+def conversion_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per distinct lead with a visitor: the collapsed ``source/medium`` path of
+    its visitor's visits up to the lead, ``(none)`` without visits.
+
+    Consecutive equal labels collapse, so only visits whose label differs
+    from the previous visit's (found with an ordered scan over the visitor's
+    timeline) are joined to the visitor's leads.  The path of one lead is as
+    long as its visitor's collapsed history; it is assembled per lead.
+    """
+    label = F.concat(F.coalesce("source", F.lit("(null)")), F.lit("/"), F.coalesce("medium", F.lit("(null)")))
+    order = [F.col(c).asc_nulls_last() for c in ("source", "medium", "campaign")]
+    visits = (sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+              .select("visitor_id", "visit_date", "source", "medium", "campaign", label.alias("label")))
+    prev = ordered_scan(visits, "visitor_id", "visit_date", order, "label", "_prev", how="last",
+                        include_current=False)
+    changes = prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("label")))
+    lead_rows = tc.distinct_leads(leads).where(F.col("visitor_id").isNotNull())
+    key = F.struct("visit_date", *[x for c in ("source", "medium", "campaign")
+                                   for x in (F.col(c).isNull(), F.coalesce(F.col(c), F.lit("")))], "label")
+    steps = (lead_rows.select("lead_id", "visitor_id", "created_at")
+             .join(changes.select("visitor_id", "visit_date", key.alias("k")), "visitor_id")
+             .where(F.col("visit_date") <= F.col("created_at"))
+             .groupBy("lead_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list("k")),
+                                                              lambda s: s["label"]), " > ").alias("path")))
+    return (lead_rows.join(steps, "lead_id", "left")
+            .select("lead_id", "status_id", "amount", F.coalesce("path", F.lit("(none)")).alias("path")))
+
+
+def top_conversion_paths(sessions: DataFrame, leads: DataFrame, n: int = 20,
+                         cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The ``n`` channel paths with most leads, with purchases and revenue."""
+    won = F.col("status_id") == F.lit(cfg.won_status)
+    return (conversion_paths(sessions, leads).groupBy("path")
+            .agg(F.count(F.lit(1)).alias("leads"), F.count(F.when(won, F.lit(1))).alias("purchases"),
+                 F.coalesce(F.sum(F.when(won, F.col("amount"))), F.lit(0)).cast("long").alias("revenue"))
+            .orderBy(F.col("leads").desc(), F.col("path").asc()).limit(n))

@@ -208,7 +208,24 @@ c AS (
   UNION ALL SELECT 'monthly_spend_total', (SELECT v FROM ft), (SELECT v FROM ft))
 SELECT "check", CAST(l AS BIGINT) AS "left", CAST(r AS BIGINT) AS "right", l = r AS passed FROM c"""
 
+TOP_CONVERSION_PATHS_SQL = f"""WITH {DISTINCT_LEADS_CTE},
+t AS (SELECT l.lead_id, s.visit_date, s.source, s.medium, s.campaign,
+             coalesce(s.source, '(null)') || '/' || coalesce(s.medium, '(null)') AS label
+      FROM dl l JOIN sessions s ON s.visitor_id = l.visitor_id AND s.visit_date IS NOT NULL
+       AND s.visit_date <= l.created_at),
+o AS (SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY visit_date, source ASC NULLS LAST,
+                                   medium ASC NULLS LAST, campaign ASC NULLS LAST) AS rn FROM t),
+c AS (SELECT *, lag(label) OVER (PARTITION BY lead_id ORDER BY rn) AS prev FROM o),
+p AS (SELECT lead_id, string_agg(label, ' > ' ORDER BY rn) AS path FROM c
+      WHERE prev IS NULL OR prev <> label GROUP BY lead_id),
+x AS (SELECT l.status_id, l.amount, coalesce(p.path, '(none)') AS path
+      FROM dl l LEFT JOIN p USING (lead_id) WHERE l.visitor_id IS NOT NULL)
+SELECT path, count(*) AS leads, count(*) FILTER (WHERE status_id = 142) AS purchases,
+       CAST(coalesce(SUM(amount) FILTER (WHERE status_id = 142), 0) AS BIGINT) AS revenue
+FROM x GROUP BY path ORDER BY leads DESC, path ASC LIMIT 20"""
+
 BY_REPORT: dict[str, str] = {
+    "top_conversion_paths": TOP_CONVERSION_PATHS_SQL,
     "spend_without_visits": SPEND_WITHOUT_VISITS_SQL,
     "visits_without_spend": VISITS_WITHOUT_SPEND_SQL,
     "unattributed_leads": UNATTRIBUTED_LEADS_SQL,

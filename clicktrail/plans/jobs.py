@@ -428,3 +428,8 @@ def budget_reallocation(spark: SparkSession, base_dir: str) -> DataFrame:
 def lead_purchase_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return fc.lead_purchase_propensity(i.sessions, i.leads)
+
+
+def top_conversion_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.top_conversion_paths(i.sessions, i.leads)

@@ -8,7 +8,7 @@ from clicktrail.streaming import streaming_sql
 from conftest import data_dir
 from compare import diff_rows, duck, spark_rows
 
-ORDERED = {"top_attributed_sales", "top_campaign_days"}
+ORDERED = {"top_attributed_sales", "top_campaign_days", "top_conversion_paths"}
 SQL = {**reference_sql.BY_REPORT, **analysis_sql.BY_REPORT, **io_sql.BY_REPORT, **streaming_sql.BY_REPORT}
 
 
