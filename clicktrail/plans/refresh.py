@@ -28,15 +28,17 @@ DASHBOARD_REPORTS = [
 ]
 
 
-def dashboard_frames(i: Inputs, attributed: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> dict:
-    """Every dashboard report as a lazy DataFrame, the attribution read from ``attributed``."""
+def dashboard_frames(i: Inputs, attributed: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG,
+                     shared: dict | None = None) -> dict:
+    """Every dashboard report as a lazy DataFrame, the attribution read from
+    ``attributed`` and the shared funnel and spend from ``shared``."""
     s, l, f = i.sessions, i.leads, i.feeds
     return {
         "last_paid_click_attribution": rp.last_paid_click(s, l, cfg, attributed=attributed),
         "aggregate_last_paid_click": rp.aggregate_last_paid_click(s, l, f, cfg, attributed=attributed),
         "campaign_daily_spend": rp.campaign_daily_spend(s, l, f, cfg),
-        "source_summary": rp.source_summary(s, l, f, cfg),
-        "campaign_detail": rp.campaign_detail(s, l, f, cfg),
+        "source_summary": rp.source_summary(s, l, f, cfg, shared=shared),
+        "campaign_detail": rp.campaign_detail(s, l, f, cfg, shared=shared),
         "total_visitors": rp.total_visitors(s),
         "daily_visitors": rp.daily_visitors(s),
         "source_visitors": rp.source_visitors(s),
@@ -44,7 +46,7 @@ def dashboard_frames(i: Inputs, attributed: DataFrame, cfg: AttributionConfig =
         "click_to_lead_conversion": rp.click_to_lead_conversion(s, l),
         "lead_to_sale_conversion": rp.lead_to_sale_conversion(l, cfg),
         "source_daily_spend": rp.source_daily_spend(f),
-        "campaign_profitability": rp.campaign_profitability(s, l, f, cfg),
+        "campaign_profitability": rp.campaign_profitability(s, l, f, cfg, shared=shared),
         "source_roi": rp.source_roi(s, l, f, cfg),
         "source_recommendation": rp.source_recommendation(s, l, f, cfg),
         "days_to_close_p90": rp.days_to_close_p90(s, l, cfg),
@@ -58,14 +60,20 @@ def dashboard_refresh(spark: SparkSession, i: Inputs, root: str,
     """Rebuilds every dashboard report into ``root/<report>`` and returns the
     rows written per report.
 
-    The attribution dataset is written first and both attribution reports
-    read it back, so the as-of join runs once per refresh.
+    The attribution dataset, the all-touch funnel and the per-feed spend are
+    written first and the reports read them back, so the as-of join and the
+    visit-lead reduction run once per refresh, and each report's lineage
+    starts at those tables.
     """
     att_dir = f"{root}/attribute_leads"
     outputs.write_versioned(tc.attribute_leads(tc.paid_sessions(i.sessions, cfg), i.leads, cfg), att_dir)
     attributed = outputs.read_versioned(spark, att_dir)
+    shared = {}
+    for part, df in rp.shared_dashboard_parts(i.sessions, i.leads, i.feeds, cfg).items():
+        outputs.write_versioned(df, f"{root}/_shared_{part}")
+        shared[part] = outputs.read_versioned(spark, f"{root}/_shared_{part}")
     counts = []
-    for name, df in dashboard_frames(i, attributed, cfg).items():
+    for name, df in dashboard_frames(i, attributed, cfg, shared).items():
         outputs.write_versioned(df, f"{root}/{name}")
         counts.append((name, outputs.read_versioned(spark, f"{root}/{name}").count()))
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])

@@ -170,14 +170,28 @@ def campaign_daily_spend(sessions: DataFrame, leads: DataFrame, feeds,
                      *_asc(UTM), F.col("revenue").desc_nulls_last()))
 
 
-def _funnel_with_feed_spend(sessions, leads, feeds, cfg):
-    funnel = fn.all_touch_funnel(sessions, leads, cfg)
-    spend = sp.per_feed_spend(feeds, day_name="visit_date").drop("feed")
+def shared_dashboard_parts(sessions: DataFrame, leads: DataFrame, feeds,
+                           cfg: AttributionConfig = DEFAULT_CONFIG) -> dict:
+    """The parts several dashboard reports share: the all-touch funnel per
+    campaign-day and the per-feed spend (``visit_date`` and tags).  A refresh
+    writes them once and passes them to each report as ``shared``."""
+    return {"funnel": fn.all_touch_funnel(sessions, leads, cfg),
+            "spend": sp.per_feed_spend(feeds, day_name="visit_date")}
+
+
+def _shared_parts(sessions, leads, feeds, cfg, shared):
+    parts = shared if shared is not None else shared_dashboard_parts(sessions, leads, feeds, cfg)
+    return parts["funnel"], parts["spend"]
+
+
+def _funnel_with_feed_spend(sessions, leads, feeds, cfg, shared=None):
+    funnel, spend = _shared_parts(sessions, leads, feeds, cfg, shared)
+    spend = spend.drop("feed")
     return funnel.join(spend, KEY, "left")
 
 
 def source_summary(sessions: DataFrame, leads: DataFrame, feeds,
-                   cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+                   cfg: AttributionConfig = DEFAULT_CONFIG, shared: dict | None = None) -> DataFrame:
     """Campaign-day funnel and per-feed spend summed to ``utm_source``.
 
     Sums of the distinct per-key counts, so a visitor active on several days
@@ -185,7 +199,7 @@ def source_summary(sessions: DataFrame, leads: DataFrame, feeds,
     Spend on keys without visits is not included.  Ratios are exact and
     unrounded.  Order: ROI descending, NULL last.
     """
-    s = (_funnel_with_feed_spend(sessions, leads, feeds, cfg)
+    s = (_funnel_with_feed_spend(sessions, leads, feeds, cfg, shared)
          .groupBy("utm_source")
          .agg(F.sum("visitors_count").alias("visitors_count"),
               F.sum("total_cost").alias("total_cost"),
@@ -203,7 +217,8 @@ def source_summary(sessions: DataFrame, leads: DataFrame, feeds,
 
 
 def campaign_detail(sessions: DataFrame, leads: DataFrame, feeds,
-                    cfg: AttributionConfig = DEFAULT_CONFIG, truncate_conversions: bool = True) -> DataFrame:
+                    cfg: AttributionConfig = DEFAULT_CONFIG, truncate_conversions: bool = True,
+                    shared: dict | None = None) -> DataFrame:
     """Dashboard detail per campaign-day (and feed when a key is in both).
 
     Cost and revenue are zero-filled; unit costs and ROI are exact and
@@ -211,7 +226,7 @@ def campaign_detail(sessions: DataFrame, leads: DataFrame, feeds,
     quotient of the counts, as the dashboard computes them
     (``truncate_conversions=False`` gives exact percentages instead).
     """
-    j = _funnel_with_feed_spend(sessions, leads, feeds, cfg)
+    j = _funnel_with_feed_spend(sessions, leads, feeds, cfg, shared)
     cost = F.coalesce(F.col("total_cost"), F.lit(0)).cast("long")
     rev = F.coalesce(F.col("revenue"), F.lit(0)).cast("long")
     j = j.select(*KEY, "visitors_count", cost.alias("total_cost"), "leads_count",
@@ -255,15 +270,14 @@ def filter_campaign_detail(detail: DataFrame, start=None, end=None, sources=(),
 
 
 def campaign_profitability(sessions: DataFrame, leads: DataFrame, feeds,
-                           cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+                           cfg: AttributionConfig = DEFAULT_CONFIG, shared: dict | None = None) -> DataFrame:
     """One row per feed and campaign-day with a spend record.
 
     The all-touch funnel is zero-filled where the key has no visits, so
     spend without traffic shows ROI −100.  Order: ROI descending NULL last,
     then date and source.
     """
-    spend = sp.per_feed_spend(feeds, day_name="visit_date")
-    funnel = fn.all_touch_funnel(sessions, leads, cfg)
+    funnel, spend = _shared_parts(sessions, leads, feeds, cfg, shared)
     j = spend.join(funnel, KEY, "left")
     z = {c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
          for c in ["visitors_count", "leads_count", "purchases_count", "revenue"]}
