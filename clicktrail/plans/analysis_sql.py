@@ -1,10 +1,10 @@
 """Independent DuckDB statements of the analyses in :mod:`clicktrail.plans.analysis`.
 
-Same conventions as :mod:`clicktrail.plans.reference_sql`: views named after
+Same conventions as :mod:`clicktrail.plans.report_sql`: views named after
 the input tables, pairs and windows written out directly.
 """
 
-from clicktrail.plans.reference_sql import (ADS_CTE, ATTRIBUTED_CTE, DISTINCT_LEADS_CTE, PAID_CTE,
+from clicktrail.plans.report_sql import (ADS_CTE, ATTRIBUTED_CTE, DISTINCT_LEADS_CTE, PAID_CTE,
                                             PAID_MEDIA, TAGS, _ratio)
 
 _LABEL = """CASE WHEN {r} >= 100 THEN 'Mantener / aumentar inversión' WHEN {r} >= 0 THEN 'Mejorar ejecución'

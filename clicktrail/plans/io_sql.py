@@ -1,7 +1,7 @@
 """Independent DuckDB statements of the loading and merging jobs, over views
-named after the input tables (see :mod:`clicktrail.plans.reference_sql`)."""
+named after the input tables (see :mod:`clicktrail.plans.report_sql`)."""
 
-from clicktrail.plans.reference_sql import DISTINCT_LEADS_CTE, PAID_MEDIA, UNION_AD_FEEDS_SQL
+from clicktrail.plans.report_sql import DISTINCT_LEADS_CTE, PAID_MEDIA, UNION_AD_FEEDS_SQL
 
 INGEST_SESSIONS_SQL = """SELECT visitor_id, visit_date, CAST(visit_date AS DATE) AS visit_day, landing_page, source,
        medium, campaign, content, received_at
