@@ -46,6 +46,8 @@ def ordered_scan(
     reverse: bool = False,
     include_current: bool = True,
     emit: Column | None = None,
+    pick_key: Column | None = None,
+    pick: str = "max",
 ) -> DataFrame:
     """Adds ``out``: an aggregate of ``value`` over the rows of the same ``by`` key
     that come at or before each row in ``(ts, *order)`` order.
@@ -56,6 +58,13 @@ def ordered_scan(
     (rows at or after); ``include_current=False`` excludes the row itself.
     Rows with a NULL ``by`` or ``ts`` only see their own bucket.  ``emit``
     filters the rows that are returned (the summaries still use every row).
+
+    Each bucket's summary (its total, or its last value) is a plain
+    aggregate of the bucket's rows, combined map-side, so only one row per
+    bucket and task is shuffled for it.  For ``"last"`` this needs
+    ``pick_key``: a column whose ``pick`` (``"max"`` or ``"min"``) over the
+    rows with a value selects the row that comes last in the scan order.
+    Without it the summary is read off the windowed rows instead.
     """
     if how not in ("last", "sum"):
         raise ValueError(f"unknown scan aggregate: {how}")
@@ -82,15 +91,27 @@ def ordered_scan(
         return (F.first(v, ignorenulls=True).over(after) if reverse
                 else F.last(v, ignorenulls=True).over(before))
 
+    if how == "sum":
+        summary = d.groupBy(by, _B).agg(*[F.sum(v).alias(f"_tl_b{i}") for i, v in enumerate(values)])
+    elif pick_key is not None and not reverse:
+        chooser = F.max if pick == "max" else F.min
+        summary = d.groupBy(by, _B).agg(*[
+            chooser(F.when(F.col(v).isNotNull(), F.struct(pick_key.alias("k"), F.col(v).alias("v"))))["v"]
+            .alias(f"_tl_b{i}") for i, v in enumerate(values)])
+    else:
+        summary = None
     for i, v in enumerate(values):
-        d = (d.withColumn(f"_tl_local{i}", local(v).over(w.rowsBetween(lo, hi)))
-              .withColumn(f"_tl_all{i}", local(v).over(whole)))
-    summary = d.groupBy(by, _B).agg(*[F.first(f"_tl_all{i}", ignorenulls=True).alias(f"_tl_b{i}")
-                                      for i in range(len(values))])
+        d = d.withColumn(f"_tl_local{i}", local(v).over(w.rowsBetween(lo, hi)))
+        if summary is None:
+            d = d.withColumn(f"_tl_all{i}", local(v).over(whole))
+    if summary is None:
+        summary = d.groupBy(by, _B).agg(*[F.first(f"_tl_all{i}", ignorenulls=True).alias(f"_tl_b{i}")
+                                          for i in range(len(values))])
+        d = d.drop(*[f"_tl_all{i}" for i in range(len(values))])
     prior = summary.select(by, _B, *[across(f"_tl_b{i}").alias(f"_tl_prior{i}")
                                      for i in range(len(values))])
 
-    rows = d.drop(*[f"_tl_all{i}" for i in range(len(values))])
+    rows = d
     if emit is not None:
         rows = rows.where(emit)
     joined = rows.join(prior, [by, _B], "left")

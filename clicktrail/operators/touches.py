@@ -109,9 +109,13 @@ def attribute_leads(paid: DataFrame, leads: DataFrame,
     # among visits at one instant the smallest tags (NULL last) come last, so
     # the carried "last visit" is the winner.
     order = [F.col("_kind"), *[F.col(f"_o_{c}").desc_nulls_first() for c in UTM]]
+    # Within a bucket the last visit in that order is the latest one with the
+    # smallest tags: the minimum of this key over the bucket's visits.
+    key = F.struct((-wall_micros("_t")).alias("k1"),
+                   tag_order_key("_o_utm_source", "_o_utm_medium", "_o_utm_campaign").alias("k2"))
     scanned = ordered_scan(timeline, "visitor_id", "_t", order, "_visit", "_win",
                            how="last", bucket_hours=cfg.timeline_bucket_hours,
-                           emit=F.col("_kind") == 1)
+                           emit=F.col("_kind") == 1, pick_key=key, pick="min")
     return (scanned.where(F.col("_win").isNotNull())
             .select("lead_id", "visitor_id", F.col("_win.visit_date").alias("visit_date"),
                     *[F.col(f"_win.{c}").alias(c) for c in UTM],

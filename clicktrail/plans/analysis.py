@@ -435,8 +435,10 @@ def conversion_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in ("source", "medium", "campaign")]
     visits = (sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
               .select("visitor_id", "visit_date", "source", "medium", "campaign", label.alias("label")))
+    last_key = F.struct("visit_date", *[x for c in ("source", "medium", "campaign")
+                                        for x in (F.col(c).isNull(), F.col(c))])
     prev = ordered_scan(visits, "visitor_id", "visit_date", order, "label", "_prev", how="last",
-                        include_current=False)
+                        include_current=False, pick_key=last_key, pick="max")
     changes = prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("label")))
     lead_rows = tc.distinct_leads(leads).where(F.col("visitor_id").isNotNull())
     key = F.struct("visit_date", *[x for c in ("source", "medium", "campaign")

@@ -59,7 +59,8 @@ def transition_counts(touches: DataFrame, cfg: AttributionConfig = DEFAULT_CONFI
     """Counts of ``(src, dst)`` transitions over all journeys, repeats collapsed."""
     prev = ordered_scan(touches.withColumn("_s", F.col("source")), "visitor_id", "visit_date",
                         [F.col("source")], "_s", "_prev", how="last", include_current=False,
-                        bucket_hours=cfg.timeline_bucket_hours)
+                        bucket_hours=cfg.timeline_bucket_hours,
+                        pick_key=F.struct("visit_date", "source"), pick="max")
     inner = (prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("source")))
              .select(F.coalesce("_prev", F.lit(START)).alias("src"), F.col("source").alias("dst")))
     last = (touches.groupBy("visitor_id")
