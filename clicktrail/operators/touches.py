@@ -189,3 +189,86 @@ def linear_paid_attribution(paid: DataFrame, leads: DataFrame,
             .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
             .agg(F.sum("credited_leads").alias("credited_leads"),
                  F.sum("credited_revenue").alias("credited_revenue")))
+
+
+# Position-based (U-shaped) credit: the first and the last paid touch of a
+# lead get 40% each and the touches between them share the remaining 20%.
+POSITION_END_SHARE = 0.4
+POSITION_MIDDLE_SHARE = 0.2
+
+
+def position_based_paid_credit(paid: DataFrame, leads: DataFrame,
+                               cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Position-based credit rows: (visit_date, tags, credited_leads, credited_revenue).
+
+    A lead's touches are the same paid visit rows as in linear credit, in
+    time order; visits at one instant are ordered so that the smallest tags
+    (NULL last) come latest, which makes the last touch the last-paid-click
+    winner.  With k touches: k = 1 gives the touch everything, k = 2 gives
+    each half, and k >= 3 gives the first and last touch 40% each and every
+    other touch 20% / (k - 2); won revenue is split the same way.
+
+    No visit is paired with a lead: every touch first gets the uniform
+    share u (1/k, or 20% / (k - 2)) through the two ordered scans of
+    :func:`linear_paid_credit`'s kind, and for k >= 3 the first touch (a
+    per-visitor aggregate) and the last touch (the last-paid-click winner)
+    each get 40% - u on top.  Returns one row per contribution; sum them per
+    campaign-day or source.
+    """
+    ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
+    visits = (paid.where(ok_visit)
+              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
+                      F.lit(1).alias("_one"), "visit_date", *UTM))
+    won_amount = F.when(F.col("status_id") == cfg.won_status,
+                        F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
+    lead_rows = (distinct_leads(leads)
+                 .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+                 .select("lead_id", "visitor_id", F.col("created_at").alias("_t"),
+                         F.lit(1).alias("_kind"), F.lit(0).alias("_one"),
+                         won_amount.cast("double").alias("_won")))
+    order = [F.col("_kind")]
+    counted = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
+                           "visitor_id", "_t", order, "_one", "_k", how="sum",
+                           bucket_hours=cfg.timeline_bucket_hours, emit=F.col("_kind") == 1)
+    k = F.col("_k")
+    uniform = (F.when(k <= 2, F.lit(1.0) / k)
+               .otherwise(F.lit(POSITION_MIDDLE_SHARE) / (k - 2)))
+    shares = (counted.where(k > 0)
+              .select("lead_id", "visitor_id", "_t", "_kind", "_k", "_won",
+                      uniform.alias("_lead_share"), (F.col("_won") * uniform).alias("_rev_share")))
+    both = visits.drop("_one").unionByName(shares.drop("lead_id", "_k", "_won"),
+                                           allowMissingColumns=True)
+    spread = ordered_scan(both, "visitor_id", "_t", order,
+                          ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
+                          how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
+                          emit=F.col("_kind") == 0)
+    spread = (spread.where(F.col("credited_leads") > 0)
+              .select("visit_date", *UTM, "credited_leads", "credited_revenue"))
+
+    # Ends of leads with three or more touches get 40% - u on top of u.
+    ends = (shares.where(k >= 3)
+            .select("lead_id", "visitor_id", "_won",
+                    (F.lit(POSITION_END_SHARE) - F.col("_lead_share")).alias("_extra")))
+    vd = F.col("visit_date")
+    first_key = F.struct((-wall_micros(vd)).alias("k1"), tag_order_key().alias("k2"),
+                         vd.alias("visit_date"), *[F.col(c) for c in UTM])
+    first = (paid.where(ok_visit).groupBy("visitor_id").agg(F.max(first_key).alias("f"))
+             .select("visitor_id", F.col("f.visit_date").alias("visit_date"),
+                     *[F.col(f"f.{c}").alias(c) for c in UTM]))
+    last = attribute_leads(paid, leads, cfg).select("lead_id", "visit_date", *UTM)
+
+    def bonus(touch: DataFrame, key: str) -> DataFrame:
+        return (ends.join(touch, key)
+                .select("visit_date", *UTM, F.col("_extra").alias("credited_leads"),
+                        (F.col("_won") * F.col("_extra")).alias("credited_revenue")))
+
+    return spread.unionByName(bonus(first, "visitor_id")).unionByName(bonus(last, "lead_id"))
+
+
+def position_based_paid_attribution(paid: DataFrame, leads: DataFrame,
+                                    cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Position-based credit summed per campaign-day of the touching visits."""
+    return (position_based_paid_credit(paid, leads, cfg)
+            .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
+            .agg(F.sum("credited_leads").alias("credited_leads"),
+                 F.sum("credited_revenue").alias("credited_revenue")))
