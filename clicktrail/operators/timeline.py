@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.columns import time_bucket
+from clicktrail.functions.columns import time_bucket, wall_micros
 
 _B = "_tl_bucket"
 
@@ -48,6 +48,7 @@ def ordered_scan(
     emit: Column | None = None,
     pick_key: Column | None = None,
     pick: str = "max",
+    half_life_hours: float | None = None,
 ) -> DataFrame:
     """Adds ``out``: an aggregate of ``value`` over the rows of the same ``by`` key
     that come at or before each row in ``(ts, *order)`` order.
@@ -65,15 +66,38 @@ def ordered_scan(
     ``pick_key``: a column whose ``pick`` (``"max"`` or ``"min"``) over the
     rows with a value selects the row that comes last in the scan order.
     Without it the summary is read off the windowed rows instead.
+
+    ``half_life_hours`` (with ``"sum"`` only) makes the total decayed: each
+    row counts ``2 ** (-|t_row - t_other| / half_life)``.  Values are scaled
+    from their bucket's start, so the exponents inside a bucket stay small;
+    bucket summaries are combined relative to the visitor's last (first, in
+    reverse) bucket, so a visitor's rows may span up to about a thousand
+    half-lives before the oldest ones underflow to zero.  Rows with a NULL
+    ``ts`` get 0.
     """
     if how not in ("last", "sum"):
         raise ValueError(f"unknown scan aggregate: {how}")
+    if half_life_hours is not None and how != "sum":
+        raise ValueError("decay applies to running sums only")
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     if len(values) != len(outs):
         raise ValueError("value and out must have the same length")
     lo, hi = _frames(reverse, include_current)
     d = df.withColumn(_B, time_bucket(ts, bucket_hours))
+    decay = half_life_hours is not None
+    if decay:
+        sign = -1.0 if reverse else 1.0
+        hours = wall_micros(ts) / F.lit(3_600_000_000.0)
+        start = F.col(_B).cast("double") * F.lit(float(bucket_hours))
+
+        def halvings(e: Column) -> Column:
+            return F.pow(F.lit(2.0), F.lit(sign) * e / F.lit(float(half_life_hours)))
+
+        d = d.withColumn("_tl_rowf", halvings(start - hours))
+        for i, v in enumerate(values):
+            d = d.withColumn(f"_tl_v{i}", F.col(v).cast("double") * halvings(hours - start))
+        values = [f"_tl_v{i}" for i in range(len(values))]
     w = Window.partitionBy(by, _B).orderBy(F.col(ts), *order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     w2 = Window.partitionBy(by).orderBy(_B)
@@ -108,8 +132,24 @@ def ordered_scan(
         summary = d.groupBy(by, _B).agg(*[F.first(f"_tl_all{i}", ignorenulls=True).alias(f"_tl_b{i}")
                                           for i in range(len(values))])
         d = d.drop(*[f"_tl_all{i}" for i in range(len(values))])
-    prior = summary.select(by, _B, *[across(f"_tl_b{i}").alias(f"_tl_prior{i}")
-                                     for i in range(len(values))])
+    if decay:
+        # Bucket summaries are relative to their own start; bring them to a
+        # common anchor per visitor, sum, and move the total to the bucket.
+        anchor = (F.min(_B) if reverse else F.max(_B)).over(
+            w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        summary = summary.withColumn("_tl_anchor", anchor)
+        gap = (F.col(_B) - F.col("_tl_anchor")).cast("double") * F.lit(float(bucket_hours))
+        summary = summary.select(by, _B, gap.alias("_tl_gap"), *[
+            (F.col(f"_tl_b{i}") * halvings(gap)).alias(f"_tl_b{i}") for i in range(len(values))])
+        moved = []
+        for i in range(len(values)):
+            total = across(f"_tl_b{i}")
+            moved.append(F.when(total == 0, F.lit(0.0)).otherwise(total * halvings(-F.col("_tl_gap")))
+                         .alias(f"_tl_prior{i}"))
+        prior = summary.select(by, _B, *moved)
+    else:
+        prior = summary.select(by, _B, *[across(f"_tl_b{i}").alias(f"_tl_prior{i}")
+                                         for i in range(len(values))])
 
     rows = d
     if emit is not None:
@@ -121,6 +161,10 @@ def ordered_scan(
             combined = F.coalesce(loc, pri)
         else:
             combined = F.coalesce(loc, F.lit(0)) + F.coalesce(pri, F.lit(0))
+            if decay:
+                combined = F.coalesce(combined * F.col("_tl_rowf"), F.lit(0.0))
         joined = joined.withColumn(o, combined)
-    return joined.drop(*[f"_tl_local{i}" for i in range(len(values))],
-                       *[f"_tl_prior{i}" for i in range(len(values))], _B)
+    scratch = [f"_tl_local{i}" for i in range(len(values))] + [f"_tl_prior{i}" for i in range(len(values))]
+    if decay:
+        scratch += ["_tl_rowf", *values]
+    return joined.drop(*scratch, _B)

@@ -272,3 +272,60 @@ def position_based_paid_attribution(paid: DataFrame, leads: DataFrame,
             .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
             .agg(F.sum("credited_leads").alias("credited_leads"),
                  F.sum("credited_revenue").alias("credited_revenue")))
+
+
+# Time-decay credit: a touch's weight halves for every week between it and the lead.
+TIME_DECAY_HALF_LIFE_DAYS = 7.0
+
+
+def time_decay_paid_credit(paid: DataFrame, leads: DataFrame,
+                           cfg: AttributionConfig = DEFAULT_CONFIG,
+                           half_life_days: float = TIME_DECAY_HALF_LIFE_DAYS) -> DataFrame:
+    """Time-decay credit per paid visit row.
+
+    A lead's touches are the same paid visit rows as in linear credit; touch
+    i gets weight ``2 ** (-(created_at - visit_date_i) / half_life)`` and its
+    share of the lead (and of its won amount) is its weight over the sum of
+    the lead's weights.  Two decayed ordered scans: a forward one gives each
+    lead its weight sum N, then a reverse one hands every visit the sum of
+    ``1 / N`` over the leads at or after it, each decayed by the time to that
+    lead -- which is exactly the visit's share.  Returns one row per paid
+    visit that touches at least one lead.
+    """
+    hl = half_life_days * 24.0
+    ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
+    visits = (paid.where(ok_visit)
+              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
+                      F.lit(1.0).alias("_one"), "visit_date", *UTM))
+    won_amount = F.when(F.col("status_id") == cfg.won_status,
+                        F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
+    lead_rows = (distinct_leads(leads)
+                 .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+                 .select("visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
+                         F.lit(0.0).alias("_one"), won_amount.cast("double").alias("_won")))
+    order = [F.col("_kind")]
+    weighed = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
+                           "visitor_id", "_t", order, "_one", "_n", how="sum",
+                           bucket_hours=cfg.timeline_bucket_hours, emit=F.col("_kind") == 1,
+                           half_life_hours=hl)
+    shares = (weighed.where(F.col("_n") > 0)
+              .select("visitor_id", "_t", "_kind",
+                      (F.lit(1.0) / F.col("_n")).alias("_lead_share"),
+                      (F.col("_won") / F.col("_n")).alias("_rev_share")))
+    both = visits.drop("_one").unionByName(shares, allowMissingColumns=True)
+    credited = ordered_scan(both, "visitor_id", "_t", order,
+                            ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
+                            how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
+                            emit=F.col("_kind") == 0, half_life_hours=hl)
+    return (credited.where(F.col("credited_leads") > 0)
+            .select("visitor_id", "visit_date", *UTM, "credited_leads", "credited_revenue"))
+
+
+def time_decay_paid_attribution(paid: DataFrame, leads: DataFrame,
+                                cfg: AttributionConfig = DEFAULT_CONFIG,
+                                half_life_days: float = TIME_DECAY_HALF_LIFE_DAYS) -> DataFrame:
+    """Time-decay credit summed per campaign-day of the touching visits."""
+    return (time_decay_paid_credit(paid, leads, cfg, half_life_days)
+            .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
+            .agg(F.sum("credited_leads").alias("credited_leads"),
+                 F.sum("credited_revenue").alias("credited_revenue")))

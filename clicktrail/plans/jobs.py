@@ -92,6 +92,11 @@ def position_based_paid_attribution(spark: SparkSession, base_dir: str) -> DataF
     return tc.position_based_paid_attribution(tc.paid_sessions(i.sessions), i.leads)
 
 
+def time_decay_paid_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return tc.time_decay_paid_attribution(tc.paid_sessions(i.sessions), i.leads)
+
+
 def campaign_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return rp.campaign_daily_spend(i.sessions, i.leads, i.feeds)

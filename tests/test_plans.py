@@ -9,7 +9,8 @@ from conftest import data_dir
 READ_ONLY = [
     "last_paid_click_attribution", "aggregate_last_paid_click", "top_attributed_sales", "top_campaign_days",
     "attribute_leads", "last_paid_visit", "paid_sessions", "attributed_funnel", "first_paid_click_attribution",
-    "linear_paid_attribution", "campaign_daily_spend", "source_summary", "campaign_detail",
+    "linear_paid_attribution", "position_based_paid_attribution", "time_decay_paid_attribution",
+    "campaign_daily_spend", "source_summary", "campaign_detail",
     "campaign_profitability", "filter_campaign_detail", "all_touch_funnel", "per_feed_spend", "merged_spend",
     "union_ad_feeds", "lead_purchase_flags", "total_visitors", "daily_visitors", "source_visitors",
     "total_leads", "click_to_lead_conversion", "lead_to_sale_conversion", "source_daily_spend",
