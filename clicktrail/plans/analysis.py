@@ -91,6 +91,35 @@ def new_vs_returning_visitors_daily(sessions: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("first_day") < F.col("date"), F.lit(1))).alias("returning_visitors")))
 
 
+def weekly_new_visitor_retention(sessions: DataFrame) -> DataFrame:
+    """Share of each week's first-time visitors seen again in each later week.
+
+    A visitor's cohort is the week (Monday start) of their first visit over
+    all traffic.  One row per cohort week and later week in which at least
+    one of its visitors came back: ``weeks_after`` (1 = the next week),
+    the cohort size, the returning visitors and their share.  Weeks in which
+    nobody of the cohort came back have no row.
+
+    Visits are first reduced to distinct (visitor, week) pairs -- combined
+    map-side, so a visitor with a flood of visits leaves at most one row per
+    week -- and the cohort size is read from each cohort's own week, so the
+    only join is between the pairs and one row per visitor.
+    """
+    weeks = (sessions.where(F.col("visit_date").isNotNull() & F.col("visitor_id").isNotNull())
+             .select("visitor_id", week_start(to_day("visit_date")).alias("week")).distinct())
+    first = weeks.groupBy("visitor_id").agg(F.min("week").alias("cohort_week"))
+    counts = (weeks.join(first, "visitor_id")
+              .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"))
+              .agg(F.count(F.lit(1)).alias("visitors")))
+    size = F.max(F.when(F.col("weeks_after") == 0, F.col("visitors"))).over(
+        Window.partitionBy("cohort_week"))
+    return (counts.withColumn("cohort_visitors", size)
+            .where(F.col("weeks_after") > 0)
+            .select("cohort_week", "weeks_after", "cohort_visitors",
+                    F.col("visitors").alias("returning_visitors"),
+                    (F.col("visitors") / F.col("cohort_visitors")).alias("retention")))
+
+
 def suspected_bot_visitors(sessions: DataFrame, threshold: int = 100) -> DataFrame:
     """Visitor ids with more than ``threshold`` visit rows on some day."""
     per_day = (sessions.where(F.col("visitor_id").isNotNull())

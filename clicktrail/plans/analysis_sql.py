@@ -42,6 +42,16 @@ SELECT v.date, count(*) FILTER (WHERE f.first_day = v.date) AS new_visitors,
        count(*) FILTER (WHERE f.first_day < v.date) AS returning_visitors
 FROM v JOIN f USING (visitor_id) GROUP BY 1"""
 
+WEEKLY_NEW_VISITOR_RETENTION_SQL = """WITH v AS (SELECT DISTINCT visitor_id, date_trunc('week', visit_date)::DATE AS week
+           FROM sessions WHERE visit_date IS NOT NULL AND visitor_id IS NOT NULL),
+f AS (SELECT visitor_id, min(week) AS cohort_week FROM v GROUP BY 1),
+c AS (SELECT cohort_week, count(*) AS cohort_visitors FROM f GROUP BY 1)
+SELECT *, returning_visitors / cohort_visitors AS retention FROM (
+  SELECT f.cohort_week, CAST(datediff('day', f.cohort_week, v.week) / 7 AS INTEGER) AS weeks_after,
+         c.cohort_visitors, count(*) AS returning_visitors
+  FROM v JOIN f USING (visitor_id) JOIN c USING (cohort_week)
+  WHERE v.week > f.cohort_week GROUP BY 1, 2, 3)"""
+
 SUSPECTED_BOT_VISITORS_SQL = """WITH d AS (SELECT visitor_id, CAST(visit_date AS DATE) AS day, count(*) AS n
            FROM sessions WHERE visitor_id IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY n DESC, day ASC) AS rn
@@ -231,6 +241,7 @@ BY_REPORT: dict[str, str] = {
     "unattributed_leads": UNATTRIBUTED_LEADS_SQL,
     "new_vs_returning_visitors_daily": NEW_VS_RETURNING_VISITORS_DAILY_SQL,
     "suspected_bot_visitors": SUSPECTED_BOT_VISITORS_SQL,
+    "weekly_new_visitor_retention": WEEKLY_NEW_VISITOR_RETENTION_SQL,
     "first_touch_cohort_revenue": FIRST_TOUCH_COHORT_REVENUE_SQL,
     "channel_overlap": CHANNEL_OVERLAP_SQL,
     "daily_spend_anomalies": DAILY_SPEND_ANOMALIES_SQL,

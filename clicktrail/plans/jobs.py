@@ -238,6 +238,11 @@ def unattributed_leads(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.unattributed_leads(i.sessions, i.leads)
 
 
+def weekly_new_visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.weekly_new_visitor_retention(i.sessions)
+
+
 def new_vs_returning_visitors_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return an.new_vs_returning_visitors_daily(i.sessions)
