@@ -213,6 +213,43 @@ def daily_spend_anomalies(feeds, days: int = 14, z_limit: float = 3.0) -> DataFr
             .select("*", z.alias("z")))
 
 
+def campaign_pacing(feeds, overspend_ratio: float = 1.2) -> DataFrame:
+    """Per campaign-day with spend: month-to-date spend of both feeds against
+    the pace of the campaign's previous calendar month.
+
+    ``expected_to_date_cost`` is the previous month's spend per day times the
+    day of the month; ``pace`` is month-to-date spend over that, and
+    ``overspending`` is true when pace exceeds ``overspend_ratio``.  A
+    campaign with no spend in the previous month has no expectation (NULL
+    pace, not flagged).  NULL tags form their own campaign, as in the spend
+    reports.
+
+    Spend is summed per campaign-day first; the running sum then sees at
+    most one row per day of one campaign-month, and the previous month's
+    totals are one row per campaign-month, so nothing grows with raw rows.
+    """
+    daily = sp.merged_spend(feeds).where(F.col("date").isNotNull())
+    month = month_start("date")
+    monthly = (daily.groupBy(*UTM, month.alias("_m")).agg(F.sum("total_cost").alias("_mc"))
+               .select(*[F.col(c).alias(f"_p_{c}") for c in UTM],
+                       F.add_months("_m", 1).alias("_next"),
+                       (F.col("_mc") / F.dayofmonth(F.last_day("_m"))).alias("previous_month_daily_cost")))
+    w = (Window.partitionBy(*UTM, month).orderBy("date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = daily.select("date", *UTM, "total_cost",
+                           F.sum("total_cost").over(w).alias("month_to_date_cost"),
+                           month.alias("_m"))
+    on = reduce(lambda a, b: a & b, [running[c].eqNullSafe(monthly[f"_p_{c}"]) for c in UTM],
+                running["_m"] == monthly["_next"])
+    expected = F.col("previous_month_daily_cost") * F.dayofmonth("date")
+    pace = F.col("month_to_date_cost") / F.col("expected_to_date_cost")
+    return (running.join(monthly, on, "left")
+            .select("date", *UTM, "total_cost", "month_to_date_cost", "previous_month_daily_cost",
+                    expected.alias("expected_to_date_cost"))
+            .withColumn("pace", pace)
+            .withColumn("overspending", F.coalesce(F.col("pace") > F.lit(overspend_ratio), F.lit(False))))
+
+
 def _organic_visitor_days(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     return (sessions.where((F.col("source") == F.lit(cfg.organic_source)) & F.col("visit_date").isNotNull()
                            & F.col("visitor_id").isNotNull())

@@ -52,6 +52,25 @@ SELECT *, returning_visitors / cohort_visitors AS retention FROM (
   FROM v JOIN f USING (visitor_id) JOIN c USING (cohort_week)
   WHERE v.week > f.cohort_week GROUP BY 1, 2, 3)"""
 
+CAMPAIGN_PACING_SQL = f"""WITH {ADS_CTE},
+d AS (SELECT d AS date, utm_source, utm_medium, utm_campaign, SUM(daily_spent) AS total_cost
+      FROM ads WHERE d IS NOT NULL GROUP BY ALL),
+m AS (SELECT utm_source, utm_medium, utm_campaign, date_trunc('month', date)::DATE AS mo,
+             SUM(total_cost) / dayofmonth(last_day(date_trunc('month', date)::DATE)) AS daily_avg
+      FROM d GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, SUM(total_cost) OVER (PARTITION BY utm_source, utm_medium, utm_campaign,
+                                          date_trunc('month', date) ORDER BY date) AS month_to_date_cost
+      FROM d)
+SELECT r.date, r.utm_source, r.utm_medium, r.utm_campaign, r.total_cost, r.month_to_date_cost,
+       m.daily_avg AS previous_month_daily_cost,
+       m.daily_avg * dayofmonth(r.date) AS expected_to_date_cost,
+       r.month_to_date_cost / (m.daily_avg * dayofmonth(r.date)) AS pace,
+       coalesce(r.month_to_date_cost / (m.daily_avg * dayofmonth(r.date)) > 1.2, false) AS overspending
+FROM r LEFT JOIN m ON r.utm_source IS NOT DISTINCT FROM m.utm_source
+  AND r.utm_medium IS NOT DISTINCT FROM m.utm_medium
+  AND r.utm_campaign IS NOT DISTINCT FROM m.utm_campaign
+  AND date_trunc('month', r.date)::DATE = (m.mo + INTERVAL 1 MONTH)::DATE"""
+
 SUSPECTED_BOT_VISITORS_SQL = """WITH d AS (SELECT visitor_id, CAST(visit_date AS DATE) AS day, count(*) AS n
            FROM sessions WHERE visitor_id IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY n DESC, day ASC) AS rn
@@ -242,6 +261,7 @@ BY_REPORT: dict[str, str] = {
     "new_vs_returning_visitors_daily": NEW_VS_RETURNING_VISITORS_DAILY_SQL,
     "suspected_bot_visitors": SUSPECTED_BOT_VISITORS_SQL,
     "weekly_new_visitor_retention": WEEKLY_NEW_VISITOR_RETENTION_SQL,
+    "campaign_pacing": CAMPAIGN_PACING_SQL,
     "first_touch_cohort_revenue": FIRST_TOUCH_COHORT_REVENUE_SQL,
     "channel_overlap": CHANNEL_OVERLAP_SQL,
     "daily_spend_anomalies": DAILY_SPEND_ANOMALIES_SQL,

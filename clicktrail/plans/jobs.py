@@ -263,6 +263,11 @@ def channel_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.channel_overlap(i.sessions)
 
 
+def campaign_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.campaign_pacing(i.feeds)
+
+
 def daily_spend_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return an.daily_spend_anomalies(i.feeds)
