@@ -41,7 +41,7 @@ def ordered_scan(
     order: list[Column],
     value,
     out,
-    how: str = "last",
+    how="last",
     bucket_hours: int = 1,
     reverse: bool = False,
     include_current: bool = True,
@@ -55,7 +55,9 @@ def ordered_scan(
 
     ``how`` is ``"last"`` (last non-NULL value, an as-of lookup) or ``"sum"``
     (running total).  ``value`` and ``out`` may be equal-length lists to scan
-    several columns in one pass.  ``reverse`` scans from the end instead
+    several columns in one pass; ``how`` may then be a list too, one
+    aggregate per column (a running count and an as-of lookup in one
+    shuffle, say).  ``reverse`` scans from the end instead
     (rows at or after); ``include_current=False`` excludes the row itself.
     Rows with a NULL ``by`` or ``ts`` only see their own bucket.  ``emit``
     filters the rows that are returned (the summaries still use every row).
@@ -75,14 +77,18 @@ def ordered_scan(
     half-lives before the oldest ones underflow to zero.  Rows with a NULL
     ``ts`` get 0.
     """
-    if how not in ("last", "sum"):
-        raise ValueError(f"unknown scan aggregate: {how}")
-    if half_life_hours is not None and how != "sum":
-        raise ValueError("decay applies to running sums only")
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     if len(values) != len(outs):
         raise ValueError("value and out must have the same length")
+    hows = [how] * len(values) if isinstance(how, str) else list(how)
+    if len(hows) != len(values):
+        raise ValueError("how must be one aggregate or one per value")
+    for h in hows:
+        if h not in ("last", "sum"):
+            raise ValueError(f"unknown scan aggregate: {h}")
+    if half_life_hours is not None and set(hows) != {"sum"}:
+        raise ValueError("decay applies to running sums only")
     lo, hi = _frames(reverse, include_current)
     d = df.withColumn(_B, time_bucket(ts, bucket_hours))
     decay = half_life_hours is not None
@@ -104,30 +110,32 @@ def ordered_scan(
     before = w2.rowsBetween(Window.unboundedPreceding, -1)
     after = w2.rowsBetween(1, Window.unboundedFollowing)
 
-    def local(v):
-        if how == "sum":
+    def local(v, h):
+        if h == "sum":
             return F.sum(v)
         return F.first(v, ignorenulls=True) if reverse else F.last(v, ignorenulls=True)
 
-    def across(v):
-        if how == "sum":
+    def across(v, h):
+        if h == "sum":
             return F.sum(v).over(after if reverse else before)
         return (F.first(v, ignorenulls=True).over(after) if reverse
                 else F.last(v, ignorenulls=True).over(before))
 
-    if how == "sum":
-        summary = d.groupBy(by, _B).agg(*[F.sum(v).alias(f"_tl_b{i}") for i, v in enumerate(values)])
-    elif pick_key is not None and not reverse:
+    def bucket_summary(v, h):
+        if h == "sum":
+            return F.sum(v)
         chooser = F.max if pick == "max" else F.min
-        summary = d.groupBy(by, _B).agg(*[
-            chooser(F.when(F.col(v).isNotNull(), F.struct(pick_key.alias("k"), F.col(v).alias("v"))))["v"]
-            .alias(f"_tl_b{i}") for i, v in enumerate(values)])
+        return chooser(F.when(F.col(v).isNotNull(), F.struct(pick_key.alias("k"), F.col(v).alias("v"))))["v"]
+
+    if "last" not in hows or (pick_key is not None and not reverse):
+        summary = d.groupBy(by, _B).agg(*[bucket_summary(v, h).alias(f"_tl_b{i}")
+                                          for i, (v, h) in enumerate(zip(values, hows))])
     else:
         summary = None
-    for i, v in enumerate(values):
-        d = d.withColumn(f"_tl_local{i}", local(v).over(w.rowsBetween(lo, hi)))
+    for i, (v, h) in enumerate(zip(values, hows)):
+        d = d.withColumn(f"_tl_local{i}", local(v, h).over(w.rowsBetween(lo, hi)))
         if summary is None:
-            d = d.withColumn(f"_tl_all{i}", local(v).over(whole))
+            d = d.withColumn(f"_tl_all{i}", local(v, h).over(whole))
     if summary is None:
         summary = d.groupBy(by, _B).agg(*[F.first(f"_tl_all{i}", ignorenulls=True).alias(f"_tl_b{i}")
                                           for i in range(len(values))])
@@ -143,21 +151,21 @@ def ordered_scan(
             (F.col(f"_tl_b{i}") * halvings(gap)).alias(f"_tl_b{i}") for i in range(len(values))])
         moved = []
         for i in range(len(values)):
-            total = across(f"_tl_b{i}")
+            total = across(f"_tl_b{i}", "sum")
             moved.append(F.when(total == 0, F.lit(0.0)).otherwise(total * halvings(-F.col("_tl_gap")))
                          .alias(f"_tl_prior{i}"))
         prior = summary.select(by, _B, *moved)
     else:
-        prior = summary.select(by, _B, *[across(f"_tl_b{i}").alias(f"_tl_prior{i}")
-                                         for i in range(len(values))])
+        prior = summary.select(by, _B, *[across(f"_tl_b{i}", h).alias(f"_tl_prior{i}")
+                                         for i, h in enumerate(hows)])
 
     rows = d
     if emit is not None:
         rows = rows.where(emit)
     joined = rows.join(prior, [by, _B], "left")
-    for i, o in enumerate(outs):
+    for i, (o, h) in enumerate(zip(outs, hows)):
         loc, pri = F.col(f"_tl_local{i}"), F.col(f"_tl_prior{i}")
-        if how == "last":
+        if h == "last":
             combined = F.coalesce(loc, pri)
         else:
             combined = F.coalesce(loc, F.lit(0)) + F.coalesce(pri, F.lit(0))

@@ -208,61 +208,62 @@ def position_based_paid_credit(paid: DataFrame, leads: DataFrame,
     each half, and k >= 3 gives the first and last touch 40% each and every
     other touch 20% / (k - 2); won revenue is split the same way.
 
-    No visit is paired with a lead: every touch first gets the uniform
-    share u (1/k, or 20% / (k - 2)) through the two ordered scans of
-    :func:`linear_paid_credit`'s kind, and for k >= 3 the first touch (a
-    per-visitor aggregate) and the last touch (the last-paid-click winner)
-    each get 40% - u on top.  Returns one row per contribution; sum them per
-    campaign-day or source.
+    No visit is paired with a lead.  One forward ordered scan gives each
+    lead its touch count k and its last touch; a reverse scan hands every
+    touch the uniform share u (1/k, or 20% / (k - 2)) of all later leads;
+    and for k >= 3 the first touch (a per-visitor aggregate) and the last
+    touch each get 40% - u on top.  Returns one row per contribution; sum
+    them per campaign-day or source.
     """
     ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
     visits = (paid.where(ok_visit)
               .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
-                      F.lit(1).alias("_one"), "visit_date", *UTM))
+                      F.lit(1).alias("_one"), F.struct("visit_date", *UTM).alias("_visit"),
+                      *[F.col(c).alias(f"_o_{c}") for c in UTM]))
     won_amount = F.when(F.col("status_id") == cfg.won_status,
                         F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
     lead_rows = (distinct_leads(leads)
                  .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-                 .select("lead_id", "visitor_id", F.col("created_at").alias("_t"),
-                         F.lit(1).alias("_kind"), F.lit(0).alias("_one"),
-                         won_amount.cast("double").alias("_won")))
-    order = [F.col("_kind")]
+                 .select("visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
+                         F.lit(0).alias("_one"), won_amount.cast("double").alias("_won")))
+    # Same order and bucket pick as last-paid-click, so "_last" is its winner.
+    order = [F.col("_kind"), *[F.col(f"_o_{c}").desc_nulls_first() for c in UTM]]
+    key = F.struct((-wall_micros("_t")).alias("k1"),
+                   tag_order_key("_o_utm_source", "_o_utm_medium", "_o_utm_campaign").alias("k2"))
     counted = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
-                           "visitor_id", "_t", order, "_one", "_k", how="sum",
-                           bucket_hours=cfg.timeline_bucket_hours, emit=F.col("_kind") == 1)
+                           "visitor_id", "_t", order, ["_one", "_visit"], ["_k", "_last"],
+                           how=["sum", "last"], bucket_hours=cfg.timeline_bucket_hours,
+                           emit=F.col("_kind") == 1, pick_key=key, pick="min")
     k = F.col("_k")
     uniform = (F.when(k <= 2, F.lit(1.0) / k)
                .otherwise(F.lit(POSITION_MIDDLE_SHARE) / (k - 2)))
     shares = (counted.where(k > 0)
-              .select("lead_id", "visitor_id", "_t", "_kind", "_k", "_won",
+              .select("visitor_id", "_t", "_kind", "_k", "_won", "_last",
                       uniform.alias("_lead_share"), (F.col("_won") * uniform).alias("_rev_share")))
-    both = visits.drop("_one").unionByName(shares.drop("lead_id", "_k", "_won"),
-                                           allowMissingColumns=True)
-    spread = ordered_scan(both, "visitor_id", "_t", order,
+    spread_in = (visits.select("visitor_id", "_t", "_kind", "_visit")
+                 .unionByName(shares.select("visitor_id", "_t", "_kind", "_lead_share", "_rev_share"),
+                              allowMissingColumns=True))
+    spread = ordered_scan(spread_in, "visitor_id", "_t", [F.col("_kind")],
                           ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
                           how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
                           emit=F.col("_kind") == 0)
     spread = (spread.where(F.col("credited_leads") > 0)
-              .select("visit_date", *UTM, "credited_leads", "credited_revenue"))
+              .select("_visit.visit_date", *[F.col(f"_visit.{c}").alias(c) for c in UTM],
+                      "credited_leads", "credited_revenue"))
 
     # Ends of leads with three or more touches get 40% - u on top of u.
-    ends = (shares.where(k >= 3)
-            .select("lead_id", "visitor_id", "_won",
-                    (F.lit(POSITION_END_SHARE) - F.col("_lead_share")).alias("_extra")))
+    extra = F.lit(POSITION_END_SHARE) - F.col("_lead_share")
+    ends = shares.where(k >= 3)
+    last = ends.select("_last.visit_date", *[F.col(f"_last.{c}").alias(c) for c in UTM],
+                       extra.alias("credited_leads"), (F.col("_won") * extra).alias("credited_revenue"))
     vd = F.col("visit_date")
     first_key = F.struct((-wall_micros(vd)).alias("k1"), tag_order_key().alias("k2"),
                          vd.alias("visit_date"), *[F.col(c) for c in UTM])
-    first = (paid.where(ok_visit).groupBy("visitor_id").agg(F.max(first_key).alias("f"))
-             .select("visitor_id", F.col("f.visit_date").alias("visit_date"),
-                     *[F.col(f"f.{c}").alias(c) for c in UTM]))
-    last = attribute_leads(paid, leads, cfg).select("lead_id", "visit_date", *UTM)
-
-    def bonus(touch: DataFrame, key: str) -> DataFrame:
-        return (ends.join(touch, key)
-                .select("visit_date", *UTM, F.col("_extra").alias("credited_leads"),
-                        (F.col("_won") * F.col("_extra")).alias("credited_revenue")))
-
-    return spread.unionByName(bonus(first, "visitor_id")).unionByName(bonus(last, "lead_id"))
+    first_touch = (paid.where(ok_visit).groupBy("visitor_id").agg(F.max(first_key).alias("f")))
+    first = (ends.join(first_touch, "visitor_id")
+             .select("f.visit_date", *[F.col(f"f.{c}").alias(c) for c in UTM],
+                     extra.alias("credited_leads"), (F.col("_won") * extra).alias("credited_revenue")))
+    return spread.unionByName(first).unionByName(last)
 
 
 def position_based_paid_attribution(paid: DataFrame, leads: DataFrame,
