@@ -197,6 +197,51 @@ POSITION_END_SHARE = 0.4
 POSITION_MIDDLE_SHARE = 0.2
 
 
+def _touch_count_scan(paid: DataFrame, leads: DataFrame, cfg: AttributionConfig):
+    """The visitor timeline of paid visits and distinct leads, and one forward
+    ordered scan over it giving every lead row its number of paid touches
+    ``_k`` and its last touch ``_last`` (the last-paid-click winner)."""
+    ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
+    visits = (paid.where(ok_visit)
+              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
+                      F.lit(1).alias("_one"), F.struct("visit_date", *UTM).alias("_visit"),
+                      *[F.col(c).alias(f"_o_{c}") for c in UTM]))
+    won_amount = F.when(F.col("status_id") == cfg.won_status,
+                        F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
+    lead_rows = (distinct_leads(leads)
+                 .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+                 .select("lead_id", "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
+                         F.lit(0).alias("_one"), won_amount.cast("double").alias("_won"), "status_id"))
+    # Same order and bucket pick as last-paid-click, so "_last" is its winner.
+    order = [F.col("_kind"), *[F.col(f"_o_{c}").desc_nulls_first() for c in UTM]]
+    key = F.struct((-wall_micros("_t")).alias("k1"),
+                   tag_order_key("_o_utm_source", "_o_utm_medium", "_o_utm_campaign").alias("k2"))
+    counted = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
+                           "visitor_id", "_t", order, ["_one", "_visit"], ["_k", "_last"],
+                           how=["sum", "last"], bucket_hours=cfg.timeline_bucket_hours,
+                           emit=F.col("_kind") == 1, pick_key=key, pick="min")
+    return visits, counted
+
+
+def paid_touches_per_lead(paid: DataFrame, leads: DataFrame,
+                          cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Journey length: leads, purchases and won revenue per source of the
+    last-paid-click winner and number of paid touches at or before the lead.
+
+    Touches are the paid visit rows of linear credit (repeated rows count).
+    Leads without a paid touch are absent.  One forward ordered scan gives
+    both the count and the winner, so no visit is paired with a lead.
+    """
+    _, counted = _touch_count_scan(paid, leads, cfg)
+    won = F.col("status_id") == cfg.won_status
+    return (counted.where(F.col("_k") > 0)
+            .groupBy(F.col("_last.utm_source").alias("utm_source"),
+                     F.col("_k").cast("long").alias("paid_touches"))
+            .agg(F.count(F.lit(1)).alias("leads"),
+                 F.count(F.when(won, F.lit(1))).alias("purchases"),
+                 F.sum("_won").cast("long").alias("revenue")))
+
+
 def position_based_paid_credit(paid: DataFrame, leads: DataFrame,
                                cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Position-based credit rows: (visit_date, tags, credited_leads, credited_revenue).
@@ -216,24 +261,7 @@ def position_based_paid_credit(paid: DataFrame, leads: DataFrame,
     them per campaign-day or source.
     """
     ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    visits = (paid.where(ok_visit)
-              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
-                      F.lit(1).alias("_one"), F.struct("visit_date", *UTM).alias("_visit"),
-                      *[F.col(c).alias(f"_o_{c}") for c in UTM]))
-    won_amount = F.when(F.col("status_id") == cfg.won_status,
-                        F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
-    lead_rows = (distinct_leads(leads)
-                 .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-                 .select("visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
-                         F.lit(0).alias("_one"), won_amount.cast("double").alias("_won")))
-    # Same order and bucket pick as last-paid-click, so "_last" is its winner.
-    order = [F.col("_kind"), *[F.col(f"_o_{c}").desc_nulls_first() for c in UTM]]
-    key = F.struct((-wall_micros("_t")).alias("k1"),
-                   tag_order_key("_o_utm_source", "_o_utm_medium", "_o_utm_campaign").alias("k2"))
-    counted = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
-                           "visitor_id", "_t", order, ["_one", "_visit"], ["_k", "_last"],
-                           how=["sum", "last"], bucket_hours=cfg.timeline_bucket_hours,
-                           emit=F.col("_kind") == 1, pick_key=key, pick="min")
+    visits, counted = _touch_count_scan(paid, leads, cfg)
     k = F.col("_k")
     uniform = (F.when(k <= 2, F.lit(1.0) / k)
                .otherwise(F.lit(POSITION_MIDDLE_SHARE) / (k - 2)))

@@ -97,6 +97,11 @@ def time_decay_paid_attribution(spark: SparkSession, base_dir: str) -> DataFrame
     return tc.time_decay_paid_attribution(tc.paid_sessions(i.sessions), i.leads)
 
 
+def paid_touches_per_lead(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return tc.paid_touches_per_lead(tc.paid_sessions(i.sessions), i.leads)
+
+
 def campaign_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return rp.campaign_daily_spend(i.sessions, i.leads, i.feeds)

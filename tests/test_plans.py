@@ -10,6 +10,7 @@ READ_ONLY = [
     "last_paid_click_attribution", "aggregate_last_paid_click", "top_attributed_sales", "top_campaign_days",
     "attribute_leads", "last_paid_visit", "paid_sessions", "attributed_funnel", "first_paid_click_attribution",
     "linear_paid_attribution", "position_based_paid_attribution", "time_decay_paid_attribution",
+    "paid_touches_per_lead",
     "campaign_daily_spend", "source_summary", "campaign_detail",
     "campaign_profitability", "filter_campaign_detail", "all_touch_funnel", "per_feed_spend", "merged_spend",
     "union_ad_feeds", "lead_purchase_flags", "total_visitors", "daily_visitors", "source_visitors",

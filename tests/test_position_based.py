@@ -97,3 +97,14 @@ def test_first_and_last_touch_of_a_long_journey(spark):
     assert abs(rows[("vk", "x")] - 0.05) < 1e-12
     assert abs(rows[(None, "x")] - 0.1) < 1e-12
     assert abs(rows[("vk", None)] - 0.05) < 1e-12
+
+
+def test_paid_touches_per_lead(spark):
+    sessions = spark.createDataFrame(SESSIONS, schemas.SESSIONS)
+    leads = spark.createDataFrame(LEADS, schemas.LEADS)
+    got = sorted(spark_rows(tc.paid_touches_per_lead(tc.paid_sessions(sessions), leads)),
+                 key=lambda r: (r[1], r[0] or ""))
+    # lead 1: one vk touch; lead 2: two touches, won by yandex, lost; lead 4: four touches
+    # up to day 2 noon, won by the NULL source (latest instant); lead 3: six touches, won
+    # by vk/y (the latest instant, smallest tags).  Leads 5 and 6 have no paid touch.
+    assert got == [("vk", 1, 1, 1, 100), ("yandex", 2, 1, 0, 0), (None, 4, 1, 1, 0), ("vk", 6, 1, 1, 300)]
