@@ -342,22 +342,46 @@ def spend_response_regression(sessions: DataFrame, feeds,
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame,
                                  cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Leads and won revenue per source under last-paid, first-paid and linear credit."""
+    return _compare_models(sessions, leads, cfg, ["last_click", "first_click", "linear"])
+
+
+def multi_touch_model_comparison(sessions: DataFrame, leads: DataFrame,
+                                 cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Leads and won revenue per source under all five paid models: last and
+    first click, linear, position-based and time-decay credit."""
+    return _compare_models(sessions, leads, cfg,
+                           ["last_click", "first_click", "linear", "position_based", "time_decay"])
+
+
+def _compare_models(sessions: DataFrame, leads: DataFrame, cfg: AttributionConfig,
+                    models: list[str]) -> DataFrame:
+    """Per-source totals of each model, stacked and summed with one groupBy."""
     paid = tc.paid_sessions(sessions, cfg)
     won_amt = F.when(F.col("status_id") == F.lit(cfg.won_status),
                      F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
-    last = (tc.attribute_leads(paid, leads, cfg).groupBy("utm_source")
-            .agg(F.count(F.lit(1)).alias("last_click_leads"), F.sum(won_amt).alias("last_click_revenue")))
-    first = (tc.first_paid_click(paid, leads).groupBy("utm_source")
-             .agg(F.count(F.lit(1)).alias("first_click_leads"), F.sum(won_amt).alias("first_click_revenue")))
-    lin = (tc.linear_paid_credit(paid, leads, cfg).groupBy("utm_source")
-           .agg(F.sum("credited_leads").alias("linear_leads"),
-                F.sum("credited_revenue").alias("linear_revenue")))
-    cols = ["last_click_leads", "first_click_leads", "linear_leads",
-            "last_click_revenue", "first_click_revenue", "linear_revenue"]
-    s = _stack_and_sum([last, first, lin], ["utm_source"], cols)
-    types = {"linear_leads": "double", "linear_revenue": "double"}
-    return s.select("utm_source", *[F.coalesce(F.col(c), F.lit(0)).cast(types.get(c, "long")).alias(c)
-                                    for c in cols])
+
+    def whole(name, df):
+        return (df.groupBy("utm_source")
+                .agg(F.count(F.lit(1)).alias(f"{name}_leads"), F.sum(won_amt).alias(f"{name}_revenue")))
+
+    def shared(name, df):
+        return (df.groupBy("utm_source")
+                .agg(F.sum("credited_leads").alias(f"{name}_leads"),
+                     F.sum("credited_revenue").alias(f"{name}_revenue")))
+
+    build = {
+        "last_click": lambda: whole("last_click", tc.attribute_leads(paid, leads, cfg)),
+        "first_click": lambda: whole("first_click", tc.first_paid_click(paid, leads)),
+        "linear": lambda: shared("linear", tc.linear_paid_credit(paid, leads, cfg)),
+        "position_based": lambda: shared("position_based", tc.position_based_paid_credit(paid, leads, cfg)),
+        "time_decay": lambda: shared("time_decay", tc.time_decay_paid_credit(paid, leads, cfg)),
+    }
+    whole_models = {"last_click", "first_click"}
+    cols = [f"{m}_leads" for m in models] + [f"{m}_revenue" for m in models]
+    s = _stack_and_sum([build[m]() for m in models], ["utm_source"], cols)
+    types = {f"{m}_{part}": ("long" if m in whole_models else "double")
+             for m in models for part in ("leads", "revenue")}
+    return s.select("utm_source", *[F.coalesce(F.col(c), F.lit(0)).cast(types[c]).alias(c) for c in cols])
 
 
 def _attributed_by(sessions, leads, feeds, keys, cfg):

@@ -293,6 +293,11 @@ def spend_response_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return an.spend_response_regression(i.sessions, i.feeds)
 
 
+def multi_touch_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return an.multi_touch_model_comparison(i.sessions, i.leads)
+
+
 def attribution_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return an.attribution_model_comparison(i.sessions, i.leads)

@@ -21,7 +21,7 @@ READ_ONLY = [
     "spend_without_visits", "visits_without_spend", "unattributed_leads", "new_vs_returning_visitors_daily", "weekly_new_visitor_retention",
     "suspected_bot_visitors", "first_touch_cohort_revenue", "channel_overlap", "daily_spend_anomalies", "campaign_pacing",
     "campaign_start_organic_lift", "lagged_organic_spend_correlation", "spend_response_regression",
-    "attribution_model_comparison", "attributed_campaign_roi", "attributed_source_roi",
+    "attribution_model_comparison", "multi_touch_model_comparison", "attributed_campaign_roi", "attributed_source_roi",
     "weekly_source_summary", "approx_daily_visitors", "approx_source_visitors",
     "approx_campaign_day_visitors", "approx_days_to_close_p90", "report_consistency_checks",
     "sessions_quality_report", "ad_spend_quality_report", "top_conversion_paths",
