@@ -14,7 +14,11 @@ from __future__ import annotations
 
 import json
 import re
+import string
+import sys
+import types
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -35,18 +39,26 @@ SENTENCE_CUT, INNER_CUT = 4, 48
 #: Tokens gathered before cuts are chosen; the last, open window is carried over.
 HORIZON = 1 << 20
 
-#: Words whose tokens a task remembers.
-KNOWN_WORDS = 400_000
+#: Words whose tokens a worker remembers.
+KNOWN_WORDS = 1_000_000
 
 SCHEMA = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, padding long")
 
 
+def worker_memo(name: str) -> dict:
+    """A dictionary that lives as long as the Python worker, so that later tasks find what earlier ones kept."""
+    home = sys.modules.setdefault("clicktrail_worker_memo", types.ModuleType("clicktrail_worker_memo"))
+    return home.__dict__.setdefault(name, {})
+
+
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit integers, computed when first asked for.
 
     Words between white space are tokenised alone, which gives the ids of the
-    whole text as long as the tokenizer splits at white space and drops it.
+    whole text as long as the tokenizer splits at white space and drops it.  If
+    it also splits letters from punctuation, or ignores case, a word with a
+    final comma or a capital shares the entry of the plain word.
     """
 
     #: Characters on which Python's idea of white space and the tokenizer's differ.
@@ -56,12 +68,19 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = self.encode("a b") == self.encode("a") + self.encode(" \n b")
+        self.punctuation_apart = self.encode("ab,") == self.encode("ab") + self.encode(",")
+        self.ignores_case = all(self.encode(c) == self.encode(c.lower()) for c in ("A", "AB", "Ab", "aBc", string.ascii_uppercase))
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        if self.punctuation_apart and word[-1] in ".," and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self.ignores_case and word.isascii() and word.isalpha() and word != (lower := word.lower()):
+            ids = self[lower]
+        else:
+            ids = self.encode(word)
         if len(self) < KNOWN_WORDS:
             self[word] = ids
         return ids
@@ -133,7 +152,10 @@ def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray, len
 
 def _packer(definition, length: int, exact: frozenset[int]):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, closes = WordTokens(definition.value), sentence_ends(definition.value)
+        memo = worker_memo("tokens")
+        if memo.get("definition") != definition.value:
+            memo.update(definition=definition.value, words=WordTokens(definition.value))
+        words, closes = memo["words"], sentence_ends(definition.value)
         base, sequence = TaskContext.get().partitionId() << 33, 0
         waiting: list[tuple[object, int, int, np.ndarray]] = []  # document, its tokens, start of the rest, the rest
         held = 0
