@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import mixing, packing, quality_rules, sharding
+from clicktrail.llm import jaccard_join, mixing, packing, quality_rules, sharding
 from clicktrail.llm.common import WORD, checkpointed
 
 
@@ -67,3 +67,8 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 24) -> Dat
     placed = sharding.sharded(checkpointed(docs), shards)
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 90% of their three-word shingles."""
+    return jaccard_join.similar_documents(documents(spark, folder), words=3, percent=90)
