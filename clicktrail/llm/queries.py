@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import jaccard_join, mixing, packing, quality_rules, sharding
+from clicktrail.llm import jaccard_join, mixing, packing, quality_classifier, quality_rules, sharding
 from clicktrail.llm.common import WORD, checkpointed
 
 
@@ -72,3 +72,13 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = 24) -> Dat
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by sharing 90% of their three-word shingles."""
     return jaccard_join.similar_documents(documents(spark, folder), words=3, percent=90)
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every text as the labels mark it; a quarter of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scores = quality_classifier.quality_scores(
+        documents(spark, folder).select(F.col("doc_id").alias("id"), "text"),
+        labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
