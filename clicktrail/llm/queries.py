@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import jaccard_join, mixing, packing, quality_classifier, quality_rules, sharding
+from clicktrail.llm import jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, sharding
 from clicktrail.llm.common import WORD, checkpointed
 
 
@@ -82,3 +82,23 @@ def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
         documents(spark, folder).select(F.col("doc_id").alias("id"), "text"),
         labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def labelled_languages(docs: DataFrame) -> tuple:
+    """The trigram model of the languages that ``docs`` are labelled with."""
+    return language_id.trigram_model(docs.select("text", F.col("lang").alias("language")))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text of the corpus: all documents (``doc_id``) and all web pages (``page_id``).
+
+    Documents have a source in place of a host, and neither markup nor address.
+    """
+    docs, pages = documents(spark, folder), spark.read.parquet(f"{folder}/pages.parquet")
+    none = F.lit(None).cast("string")
+    texts = docs.select("doc_id", F.lit(None).cast("long").alias("page_id"), "text", none.alias("declared"), none.alias("suffix"),
+                        F.col("source").alias("host"), none.alias("domain"))
+    found = language_id.markup_evidence(F.col("url"), F.col("html"))
+    texts = texts.unionByName(pages.select(F.lit(None).cast("long").alias("doc_id"), "page_id", *[column.alias(name) for name, column in found.items()]))
+    return language_id.identified(texts, *labelled_languages(docs)).select(
+        "doc_id", "page_id", "host", "declared", "language", "confidence", (F.col("language") != language_id.UNKNOWN).alias("kept"))
