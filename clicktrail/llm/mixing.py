@@ -106,7 +106,7 @@ def mixed(docs: DataFrame, quotas: dict, readings: int = 2, seed: int = 0) -> Da
     ``docs`` has ``id``, ``size`` (words, null for none) and ``sources`` (an
     array; its null items count as a source named ``None``); ``quotas`` maps
     sources to words.  Documents of no source in ``quotas`` are not taken.
-    ``taken`` is ``size`` times the number of readings; ``taken_for`` names the
+    ``taken`` is ``size`` times ``readings``, none for an empty document; ``taken_for`` names the
     source (of several, drawn by their shares).  The same seed gives the same
     mix.  Other columns are kept.
     """
@@ -142,9 +142,11 @@ def mixed(docs: DataFrame, quotas: dict, readings: int = 2, seed: int = 0) -> Da
     fitted = laid.where("edge").groupBy("pattern").applyInPandas(_fit, schema)
     result = laid.where("not edge").withColumn("extra", F.col("begins") < F.col("part")).unionByName(fitted)
     draw = F.pmod(F.xxhash64("order", F.lit("source")), F.lit(1 << 30)) / float(1 << 30)
-    taken = F.col("size") * (F.col("full") + F.col("extra").cast("long"))
+    readings_taken = F.when(F.col("size") > 0, F.col("full") + F.col("extra").cast("long")).otherwise(F.lit(0))
+    taken = F.col("size") * readings_taken
     chosen = F.filter("shares", lambda share: share["upto"] > draw)[0]["source"]
-    return result.select(*[F.col(name) for name in kept], taken.alias("taken"), F.when(taken > 0, chosen).alias("taken_for"))
+    return result.select(*[F.col(name) for name in kept], taken.alias("taken"),
+                         readings_taken.cast("int").alias("readings"), F.when(taken > 0, chosen).alias("taken_for"))
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, sharding
+from clicktrail.llm import jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, sharding, suffix_dedup
 from clicktrail.llm.common import WORD, checkpointed
 
 
@@ -102,3 +102,12 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     texts = texts.unionByName(pages.select(F.lit(None).cast("long").alias("doc_id"), "page_id", *[column.alias(name) for name, column in found.items()]))
     return language_id.identified(texts, *labelled_languages(docs)).select(
         "doc_id", "page_id", "host", "declared", "language", "confidence", (F.col("language") != language_id.UNKNOWN).alias("kept"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without the passages of 200 bytes or more that occur again anywhere."""
+    docs = documents(spark, folder).select(F.col("doc_id").alias("id"), "text")
+    left = suffix_dedup.without_repeats(docs)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, own: total + own["to"] - own["from"])
+    return left.select(F.col("id").alias("doc_id"), (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
