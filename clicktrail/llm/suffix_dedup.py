@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.common import checkpointed, mixed, slices
@@ -46,6 +46,9 @@ BLOCK = 4096
 #: More than the blocks of any hash, to number pairs of hash and block.
 BLOCK_KEYS = 1 << 31
 
+#: Bytes of text hashed at a time; each takes some 100 bytes of memory meanwhile.
+HASHED_BYTES = 1 << 20
+
 #: Bytes of runs sorted at a time; a block is not cut.
 SORTED_BYTES = 3 << 20
 
@@ -99,7 +102,7 @@ def _content_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 def _runs(span: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", HASHED_BYTES):
                 data, ends = _bytes_of(batch.column("text"))
                 if len(data) < span:
                     continue
@@ -245,7 +248,7 @@ def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, span: int = 200) -> DataFrame:
-    """``id`` and ``places``: overlapping stretches (``from``, ``to`` in bytes) that cover the repeated bytes of a text.
+    """``id`` and ``places``: the stretches (``from``, ``to`` in bytes) of repeated bytes of a text, apart and in order.
 
     ``docs`` has ``id``, one row each, and ``text``; ids without repeated bytes are left out.
     """
@@ -276,8 +279,16 @@ def repeated_spans(docs: DataFrame, span: int = 200) -> DataFrame:
     across = asked.groupBy("least", "hash").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
     found = [whole, sorted_.where("hash is null").select("id", "from", "to"),
              asked.join(across.select("least", "hash"), ["least", "hash"]).select("id", "from", "to")]
-    together = found[0].union(found[1]).union(found[2])
-    return together.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("places"))
+    return _joined(found[0].union(found[1]).union(found[2])).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("places"))
+
+
+def _joined(stretches: DataFrame) -> DataFrame:
+    """``stretches`` (``id``, ``from``, ``to``) with those of a text that overlap or adjoin made one."""
+    before = Window.partitionBy("id").orderBy("from", "to")
+    reached = F.max("to").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = stretches.withColumn("new", F.coalesce(F.col("from") > reached, F.lit(True)).cast("int"))
+    return apart.withColumn("number", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0))).groupBy("id", "number").agg(
+        F.min("from").alias("from"), F.max("to").alias("to"))
 
 
 def _narrowed(text: bytes, start: int, end: int) -> tuple[int, int]:
@@ -295,12 +306,7 @@ def _keeper(whole_characters: bool):
             for batch in slices(whole, "text"):
                 kept, removed = [], []
                 for text, places in zip(pc.cast(pc.fill_null(batch.column("text"), ""), pa.binary()).to_pylist(), batch.column("places").to_pylist()):
-                    spans: list[tuple[int, int]] = []
-                    for place in places or ():
-                        if spans and place["from"] <= spans[-1][1]:
-                            spans[-1] = (spans[-1][0], max(spans[-1][1], place["to"]))
-                        else:
-                            spans.append((place["from"], place["to"]))
+                    spans = [(place["from"], place["to"]) for place in places or ()]
                     if whole_characters:
                         spans = [_narrowed(text, *own) for own in spans]
                     edges = [0, *[edge for own in spans for edge in own], len(text)]
