@@ -134,7 +134,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    part = min(1.0, 1.5 * (100 - percent) / 100 + 0.1)
+    lacking = 1 - percent / 100
+    part = min(1.0, max(0.2 + 0.5 * lacking, 1.5 * lacking))  # clearly more than the share of n-grams a linked document may have alone
     sets = checkpointed(docs.mapInArrow(_summaries(words, part), f"id {kind}, n long, key long, key2 long, first array<long>"))
     classes = sets.where("n > 0").groupBy("key", "key2").agg(F.min("id").alias("class"), F.max("n").alias("n"))
     alone = (sets.select("key", F.explode("first").alias("gram")).groupBy("gram").agg(F.min("key").alias("key"), F.max("key").alias("last"))

@@ -107,7 +107,7 @@ def mixed(docs: DataFrame, quotas: dict, readings: int = 2, seed: int = 0) -> Da
     array; its null items count as a source named ``None``); ``quotas`` maps
     sources to words.  Documents of no source in ``quotas`` are not taken.
     ``taken`` is ``size`` times ``readings``, none for an empty document; ``taken_for`` names the
-    source (of several, drawn by their shares).  The same seed gives the same
+    source (of several, each has its stretch of the seeded order).  The same seed gives the same
     mix.  Other columns are kept.
     """
     wanted = F.array_sort(F.array_distinct(F.transform("sources", lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("")))))
@@ -131,22 +131,22 @@ def mixed(docs: DataFrame, quotas: dict, readings: int = 2, seed: int = 0) -> Da
         shares, reached = [], 0
         for source, words in sorted(sent.items()):
             reached += words
-            shares.append((names[source], reached / max(1, sum(sent.values()))))
+            shares.append((names[source], reached))
         plan.append((key, full, part, 1 + totals[key]["rows"] // BUCKET, FITTED * (1 + size // totals[key]["rows"]), shares))
     readings_of = rows.sparkSession.createDataFrame(
-        plan, "pattern string, full long, part long, buckets long, near long, shares array<struct<source: string, upto: double>>")
+        plan, "pattern string, full long, part long, buckets long, near long, shares array<struct<source: string, upto: long>>")
     laid = _laid_out(rows.join(F.broadcast(readings_of), "pattern"))
     near = (F.col("size") > 0) & (F.col("part") > 0) & (F.abs(F.col("begins") - F.col("part")) <= F.col("near"))
     laid = checkpointed(laid.withColumn("edge", near))
     schema = laid.schema.add("extra", "boolean")
     fitted = laid.where("edge").groupBy("pattern").applyInPandas(_fit, schema)
     result = laid.where("not edge").withColumn("extra", F.col("begins") < F.col("part")).unionByName(fitted)
-    draw = F.pmod(F.xxhash64("order", F.lit("source")), F.lit(1 << 30)) / float(1 << 30)
+    before = F.col("full") * F.col("begins") + F.least("begins", "part")
     readings_taken = F.when(F.col("size") > 0, F.col("full") + F.col("extra").cast("long")).otherwise(F.lit(0))
     taken = F.col("size") * readings_taken
-    chosen = F.filter("shares", lambda share: share["upto"] > draw)[0]["source"]
+    stretch = F.coalesce(F.get(F.filter("shares", lambda share: share["upto"] > before), F.lit(0)), F.try_element_at("shares", F.lit(-1)))
     return result.select(*[F.col(name) for name in kept], taken.alias("taken"),
-                         readings_taken.cast("int").alias("readings"), F.when(taken > 0, chosen).alias("taken_for"))
+                         readings_taken.cast("int").alias("readings"), F.when(taken > 0, stretch["source"]).alias("taken_for"))
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:
