@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 1_000_000
 
 #: Bytes of text that a task splits into words at a time; a longer document goes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,12 +52,17 @@ def small_or_shuffled(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` whose ``column`` holds about ``most`` bytes, whole rows each."""
+    """Consecutive parts of ``batch`` whose ``column`` holds about ``most`` bytes, whole rows each.
+
+    Before each part, memory that Arrow has done with goes back to the system:
+    workers live long, and what they hold adds to their executor's memory.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
+            pa.default_memory_pool().release_unused()
             yield batch.slice(start, end - start)
 
 

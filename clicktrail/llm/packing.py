@@ -40,7 +40,7 @@ SENTENCE_CUT, INNER_CUT = 4, 48
 HORIZON = 1 << 20
 
 #: Words whose tokens a worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 
 SCHEMA = ("doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, padding long")

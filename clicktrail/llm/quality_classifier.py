@@ -32,7 +32,7 @@ SIGNS = 4
 
 PHRASE = 4
 
-SLICE = 2 << 20
+SLICE = 1 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
