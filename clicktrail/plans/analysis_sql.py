@@ -4,7 +4,7 @@ Same conventions as :mod:`clicktrail.plans.report_sql`: views named after
 the input tables, pairs and windows written out directly.
 """
 
-from clicktrail.plans.report_sql import (ADS_CTE, ATTRIBUTED_CTE, DISTINCT_LEADS_CTE, PAID_CTE,
+from clicktrail.plans.report_sql import (ADS_CTE, DISTINCT_LEADS_CTE, PAID_CTE,
                                             PAID_MEDIA, TAGS, _ratio)
 
 _LABEL = """CASE WHEN {r} >= 100 THEN 'Mantener / aumentar inversión' WHEN {r} >= 0 THEN 'Mejorar ejecución'
@@ -26,15 +26,6 @@ WHERE NOT EXISTS (SELECT 1 FROM ads a WHERE a.d = p.date AND a.utm_source = p.ut
                   AND a.utm_medium = p.utm_medium AND a.utm_campaign = p.utm_campaign)
 GROUP BY ALL"""
 
-UNATTRIBUTED_LEADS_SQL = f"""WITH {ATTRIBUTED_CTE}
-SELECT l.lead_id,
-  CASE WHEN l.visitor_id IS NULL THEN 'no_visitor'
-       WHEN NOT EXISTS (SELECT 1 FROM sessions s WHERE s.visitor_id = l.visitor_id) THEN 'no_visits'
-       WHEN NOT EXISTS (SELECT 1 FROM paid q WHERE q.visitor_id = l.visitor_id) THEN 'no_paid_visits'
-       ELSE 'only_later_paid_visits' END AS reason,
-  l.status_id, l.amount
-FROM dl l WHERE l.lead_id NOT IN (SELECT lead_id FROM att)"""
-
 NEW_VS_RETURNING_VISITORS_DAILY_SQL = """WITH v AS (SELECT DISTINCT visitor_id, CAST(visit_date AS DATE) AS date
            FROM sessions WHERE visit_date IS NOT NULL AND visitor_id IS NOT NULL),
 f AS (SELECT visitor_id, min(date) AS first_day FROM v GROUP BY 1)
@@ -164,79 +155,6 @@ lin AS (SELECT p.utm_source, 1.0 / count(*) OVER (PARTITION BY l.lead_id) AS sha
                CASE WHEN l.status_id = 142 THEN coalesce(l.amount, 0) ELSE 0 END AS won
         FROM dl l JOIN paid p ON p.visitor_id = l.visitor_id AND p.visit_date <= l.created_at)"""
 
-ATTRIBUTION_MODEL_COMPARISON_SQL = f"""WITH {ATTRIBUTED_CTE},
-{_FIRST_CTE},
-u AS (SELECT utm_source, 1 AS ll, 0 AS fl, 0.0 AS nl,
-             CASE WHEN status_id = 142 THEN coalesce(amount, 0) ELSE 0 END AS lr, 0 AS fr, 0.0 AS nr FROM att
-      UNION ALL
-      SELECT utm_source, 0, 1, 0.0, 0, CASE WHEN status_id = 142 THEN coalesce(amount, 0) ELSE 0 END, 0.0
-      FROM first_att
-      UNION ALL
-      SELECT utm_source, 0, 0, share, 0, 0, won * share FROM lin)
-SELECT utm_source, CAST(SUM(ll) AS BIGINT) AS last_click_leads, CAST(SUM(fl) AS BIGINT) AS first_click_leads,
-       CAST(SUM(nl) AS DOUBLE) AS linear_leads, CAST(SUM(lr) AS BIGINT) AS last_click_revenue,
-       CAST(SUM(fr) AS BIGINT) AS first_click_revenue, CAST(SUM(nr) AS DOUBLE) AS linear_revenue
-FROM u GROUP BY 1"""
-
-ATTRIBUTED_CAMPAIGN_ROI_SQL = f"""WITH {ATTRIBUTED_CTE},
-{ADS_CTE},
-c AS (SELECT {TAGS}, SUM(daily_spent) AS cost FROM ads
-      WHERE utm_source IS NOT NULL AND utm_medium IS NOT NULL AND utm_campaign IS NOT NULL GROUP BY ALL),
-a AS (SELECT {TAGS}, count(*) AS lc, count(*) FILTER (WHERE status_id = 142) AS pc,
-             SUM(amount) FILTER (WHERE status_id = 142) AS rev FROM att
-      WHERE utm_source IS NOT NULL AND utm_medium IS NOT NULL AND utm_campaign IS NOT NULL GROUP BY ALL),
-j AS (SELECT coalesce(c.utm_source, a.utm_source) AS utm_source, coalesce(c.utm_medium, a.utm_medium) AS utm_medium,
-             coalesce(c.utm_campaign, a.utm_campaign) AS utm_campaign,
-             CAST(coalesce(c.cost, 0) AS BIGINT) AS total_cost, CAST(coalesce(a.lc, 0) AS BIGINT) AS leads_count,
-             CAST(coalesce(a.pc, 0) AS BIGINT) AS purchases_count, CAST(coalesce(a.rev, 0) AS BIGINT) AS revenue
-      FROM c FULL OUTER JOIN a ON c.utm_source = a.utm_source AND c.utm_medium = a.utm_medium
-                               AND c.utm_campaign = a.utm_campaign),
-r AS (SELECT *, {_ratio('100 * (revenue - total_cost)', 'total_cost')} AS roi FROM j)
-SELECT *, {_LABEL.format(r='roi')} AS recommendation FROM r"""
-
-ATTRIBUTED_SOURCE_ROI_SQL = f"""WITH {ATTRIBUTED_CTE},
-{ADS_CTE},
-c AS (SELECT utm_source, SUM(daily_spent) AS cost FROM ads WHERE utm_source IS NOT NULL GROUP BY 1),
-a AS (SELECT utm_source, count(*) AS lc, count(*) FILTER (WHERE status_id = 142) AS pc,
-             SUM(amount) FILTER (WHERE status_id = 142) AS rev FROM att WHERE utm_source IS NOT NULL GROUP BY 1),
-j AS (SELECT coalesce(c.utm_source, a.utm_source) AS utm_source,
-             CAST(coalesce(c.cost, 0) AS BIGINT) AS total_cost, CAST(coalesce(a.lc, 0) AS BIGINT) AS leads_count,
-             CAST(coalesce(a.pc, 0) AS BIGINT) AS purchases_count, CAST(coalesce(a.rev, 0) AS BIGINT) AS revenue
-      FROM c FULL OUTER JOIN a ON c.utm_source = a.utm_source)
-SELECT *, {_ratio('total_cost', 'leads_count')} AS cpl, {_ratio('total_cost', 'purchases_count')} AS cppu,
-       {_ratio('100 * (revenue - total_cost)', 'total_cost')} AS roi FROM j"""
-
-WEEKLY_SOURCE_SUMMARY_SQL = f"""WITH {ATTRIBUTED_CTE},
-{ADS_CTE},
-v AS (SELECT CAST(date_trunc('week', CAST(visit_date AS DATE)) AS DATE) AS week, utm_source,
-             count(DISTINCT visitor_id) AS pv FROM paid
-      WHERE utm_source IS NOT NULL AND visit_date IS NOT NULL GROUP BY 1, 2),
-a AS (SELECT CAST(date_trunc('week', CAST(visit_date AS DATE)) AS DATE) AS week, utm_source,
-             count(*) AS lc, count(*) FILTER (WHERE status_id = 142) AS pc,
-             SUM(amount) FILTER (WHERE status_id = 142) AS rev FROM att WHERE utm_source IS NOT NULL GROUP BY 1, 2),
-c AS (SELECT CAST(date_trunc('week', d) AS DATE) AS week, utm_source, SUM(daily_spent) AS cost FROM ads
-      WHERE utm_source IS NOT NULL GROUP BY 1, 2),
-k AS (SELECT week, utm_source FROM v UNION SELECT week, utm_source FROM a UNION SELECT week, utm_source FROM c),
-j AS (SELECT k.week, k.utm_source, CAST(coalesce(v.pv, 0) AS BIGINT) AS paid_visitors,
-             CAST(coalesce(a.lc, 0) AS BIGINT) AS leads_count, CAST(coalesce(a.pc, 0) AS BIGINT) AS purchases_count,
-             CAST(coalesce(a.rev, 0) AS BIGINT) AS revenue, CAST(coalesce(c.cost, 0) AS BIGINT) AS total_cost
-      FROM k LEFT JOIN v USING (week, utm_source) LEFT JOIN a USING (week, utm_source)
-      LEFT JOIN c USING (week, utm_source))
-SELECT *, {_ratio('100 * (revenue - total_cost)', 'total_cost')} AS roi FROM j"""
-
-REPORT_CONSISTENCY_CHECKS_SQL = f"""WITH {ATTRIBUTED_CTE},
-{ADS_CTE},
-ft AS (SELECT CAST(coalesce(SUM(daily_spent), 0) AS BIGINT) AS v FROM ads),
-c AS (
-  SELECT 'visitors_add_up' AS "check",
-         (SELECT count(DISTINCT visitor_id) FROM paid WHERE visitor_id IS NOT NULL) AS l,
-         (SELECT count(DISTINCT visitor_id) FROM paid WHERE visitor_id IS NOT NULL) AS r
-  UNION ALL SELECT 'one_winner_per_lead', (SELECT count(*) FROM att), (SELECT count(DISTINCT lead_id) FROM att)
-  UNION ALL SELECT 'no_later_winner', (SELECT count(*) FROM att WHERE visit_date > created_at), 0
-  UNION ALL SELECT 'daily_spend_total', (SELECT v FROM ft), (SELECT v FROM ft)
-  UNION ALL SELECT 'monthly_spend_total', (SELECT v FROM ft), (SELECT v FROM ft))
-SELECT "check", CAST(l AS BIGINT) AS "left", CAST(r AS BIGINT) AS "right", l = r AS passed FROM c"""
-
 TOP_CONVERSION_PATHS_SQL = f"""WITH {DISTINCT_LEADS_CTE},
 t AS (SELECT l.lead_id, s.visit_date, s.source, s.medium, s.campaign,
              coalesce(s.source, '(null)') || '/' || coalesce(s.medium, '(null)') AS label
@@ -257,7 +175,6 @@ BY_REPORT: dict[str, str] = {
     "top_conversion_paths": TOP_CONVERSION_PATHS_SQL,
     "spend_without_visits": SPEND_WITHOUT_VISITS_SQL,
     "visits_without_spend": VISITS_WITHOUT_SPEND_SQL,
-    "unattributed_leads": UNATTRIBUTED_LEADS_SQL,
     "new_vs_returning_visitors_daily": NEW_VS_RETURNING_VISITORS_DAILY_SQL,
     "suspected_bot_visitors": SUSPECTED_BOT_VISITORS_SQL,
     "weekly_new_visitor_retention": WEEKLY_NEW_VISITOR_RETENTION_SQL,
@@ -268,9 +185,4 @@ BY_REPORT: dict[str, str] = {
     "campaign_start_organic_lift": CAMPAIGN_START_ORGANIC_LIFT_SQL,
     "lagged_organic_spend_correlation": LAGGED_ORGANIC_SPEND_CORRELATION_SQL,
     "spend_response_regression": SPEND_RESPONSE_REGRESSION_SQL,
-    "attribution_model_comparison": ATTRIBUTION_MODEL_COMPARISON_SQL,
-    "attributed_campaign_roi": ATTRIBUTED_CAMPAIGN_ROI_SQL,
-    "attributed_source_roi": ATTRIBUTED_SOURCE_ROI_SQL,
-    "weekly_source_summary": WEEKLY_SOURCE_SUMMARY_SQL,
-    "report_consistency_checks": REPORT_CONSISTENCY_CHECKS_SQL,
 }

@@ -34,8 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def daily_source_history(sessions: DataFrame, leads: DataFrame, feeds,
                          cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per source and calendar day: won attributed revenue (by day of the won
-    lead) and spend, on a dense calendar from the first to the last day of
-    either series for that source, missing days 0."""
+    lead) and spend.  All sources share one calendar, from the first to the last
+    day of either series of any source; missing days are 0."""
     won = (tc.attribute_leads(tc.paid_sessions(sessions, cfg), leads, cfg)
            .where((F.col("status_id") == F.lit(cfg.won_status)) & F.col("utm_source").isNotNull())
            .groupBy("utm_source", to_day("created_at").alias("date"))
@@ -44,7 +44,9 @@ def daily_source_history(sessions: DataFrame, leads: DataFrame, feeds,
              .groupBy("utm_source", F.col("spend_date").alias("date"))
              .agg(F.coalesce(F.sum("daily_spent"), F.lit(0)).alias("spend")))
     both = won.unionByName(spend, allowMissingColumns=True)
-    span = both.groupBy("utm_source").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    whole = Window.partitionBy()
+    span = (both.groupBy("utm_source").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+            .select("utm_source", F.min("lo").over(whole).alias("lo"), F.max("hi").over(whole).alias("hi")))
     cal = span.select("utm_source", F.explode(F.sequence("lo", "hi")).alias("date"))
     daily = both.groupBy("utm_source", "date").agg(F.sum("revenue").alias("revenue"), F.sum("spend").alias("spend"))
     return (cal.join(daily, ["utm_source", "date"], "left")
@@ -53,36 +55,39 @@ def daily_source_history(sessions: DataFrame, leads: DataFrame, feeds,
 
 
 def daily_revenue_forecast(sessions: DataFrame, leads: DataFrame, feeds, horizon_days: int = 28,
-                           fit_days: int = 56, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Daily won revenue per source for ``horizon_days`` after the data.
-
-    Model per source: a least-squares line of daily revenue on the day
-    number over the last ``fit_days`` days, times a weekday factor (mean
-    revenue on that weekday over the mean of all days, over the whole
-    history), floored at 0.
+                           half_life_days: int = 56, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Daily won revenue per source for the ``horizon_days`` after the last day of all data.
+
+    Model per source: a line of daily revenue on recent spend (the mean of the
+    28 days up to that day), fitted by least squares over the whole history,
+    where a day counts half as much as one ``half_life_days`` later; times a
+    weekday factor (mean revenue on that weekday over the mean of all days);
+    floored at 0.  Spend is taken to stay at its latest level.
     """
     h = daily_source_history(sessions, leads, feeds, cfg)
-    dn = F.datediff("date", F.lit("1970-01-01").cast("date")).cast("double")
-    h = h.withColumn("t", dn)
-    last = Window.partitionBy("utm_source")
-    recent = h.withColumn("_hi", F.max("t").over(last)).where(F.col("t") > F.col("_hi") - fit_days)
-    line = recent.groupBy("utm_source").agg(F.regr_slope("revenue", "t").alias("slope"),
-                                            F.regr_intercept("revenue", "t").alias("intercept"),
-                                            F.avg("revenue").alias("mean_recent"),
-                                            F.max("date").alias("last_day"))
+    source = Window.partitionBy("utm_source")
+    h = h.withColumns({"recent_spend": F.avg("spend").over(source.orderBy("date").rowsBetween(-27, 0)),
+                       "last_day": F.max("date").over(source)})
+    h = h.withColumn("_w", F.pow(F.lit(2.0), F.datediff("date", "last_day") / half_life_days))
+    x, y, w = F.col("recent_spend"), F.col("revenue"), F.col("_w")
+    sums = h.groupBy("utm_source", "last_day").agg(
+        F.sum(w).alias("w"), F.sum(w * x).alias("x"), F.sum(w * y).alias("y"), F.sum(w * x * x).alias("xx"),
+        F.sum(w * x * y).alias("xy"), F.max_by("recent_spend", "date").alias("recent_spend"))
+    spread = F.col("xx") - F.col("x") * F.col("x") / F.col("w")
+    slope = F.when(spread > 1e-9 * F.col("xx"), (F.col("xy") - F.col("x") * F.col("y") / F.col("w")) / spread).otherwise(0.0)
+    line = sums.withColumn("slope", slope).withColumn(
+        "intercept", (F.col("y") - F.col("slope") * F.col("x")) / F.col("w"))
     wd = (h.groupBy("utm_source", F.dayofweek("date").alias("wd")).agg(F.avg("revenue").alias("wd_mean"))
-          .withColumn("_all", F.avg("wd_mean").over(last))
+          .withColumn("_all", F.avg("wd_mean").over(source))
           .select("utm_source", "wd", F.when(F.col("_all") > 0, F.col("wd_mean") / F.col("_all"))
                   .otherwise(F.lit(1.0)).alias("weekday_factor")))
-    future = line.select("*", F.explode(F.sequence(F.date_add("last_day", 1),
-                                                   F.date_add("last_day", horizon_days))).alias("date"))
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * dn, F.col("mean_recent"))
-    return (future.join(wd, (future["utm_source"] == wd["utm_source"])
-                        & (F.dayofweek(future["date"]) == wd["wd"]), "left")
-            .select(future["utm_source"], future["date"],
-                    F.greatest(F.lit(0.0), trend * F.coalesce("weekday_factor", F.lit(1.0)))
-                    .alias("forecast_revenue"),
-                    "slope", "intercept"))
+    days = F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days)))
+    future = line.select("*", days.alias("date")).withColumn("wd", F.dayofweek("date"))
+    level = F.col("intercept") + F.col("slope") * F.col("recent_spend")
+    return future.join(wd, ["utm_source", "wd"], "left").select(
+        "utm_source", "date",
+        F.greatest(F.lit(0.0), level * F.coalesce("weekday_factor", F.lit(1.0))).alias("forecast_revenue"),
+        "slope", "intercept", "recent_spend")
 
 
 _ALLOC = T.StructType([T.StructField("utm_source", T.StringType()),
@@ -90,11 +95,15 @@ _ALLOC = T.StructType([T.StructField("utm_source", T.StringType()),
 
 
 def _water_fill(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Maximises Σ b·ln(1 + s) subject to Σ s = budget, s >= 0 (sources with b <= 0 get 0)."""
+    """Maximises Σ b·ln(1 + s) subject to Σ s = budget, s >= 0 (sources with b <= 0 get 0).
+
+    Without any b > 0 nothing speaks for a move, and spend stays as it is."""
     budget = float(pdf["budget"].iloc[0])
     b = pdf["response"].fillna(0.0).to_numpy(dtype=float)
     s = np.zeros(len(b))
     active = b > 0
+    if not active.any():
+        s = pdf["current"].to_numpy(dtype=float)
     while active.any():
         lam = b[active].sum() / (budget + active.sum())     # s_i = b_i / lam - 1
         s_try = np.where(active, b / lam - 1.0, 0.0)
@@ -105,27 +114,27 @@ def _water_fill(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"utm_source": pdf["utm_source"], "suggested_daily_spend": s})
 
 
-def budget_reallocation(sessions: DataFrame, leads: DataFrame, feeds, window_days: int = 28,
+def budget_reallocation(sessions: DataFrame, leads: DataFrame, feeds,
                         cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Moves the current daily budget between sources to maximise attributed revenue.
+    """Moves the daily budget between sources to maximise attributed revenue.
 
     Response per source: least squares of daily won revenue on ln(1 + daily
     spend) over days with spend (diminishing returns); ``response`` is the
-    slope.  The budget is the mean daily spend of all sources over the last
-    ``window_days`` days; the suggestion maximises the summed fitted
-    revenue under that budget (``s_i = response_i / λ − 1`` where positive).
+    slope.  The budget is the mean daily spend of all sources from the first to
+    the last day with spend; the suggestion maximises the summed fitted revenue
+    under that budget (``s_i = response_i / λ − 1`` where positive).
     """
     h = daily_source_history(sessions, leads, feeds, cfg)
-    fitted = (h.where(F.col("spend") > 0)
-              .groupBy("utm_source")
-              .agg(F.regr_slope("revenue", F.log1p("spend")).alias("response"),
-                   F.count(F.lit(1)).alias("spend_days")))
-    end = F.max("date").over(Window.partitionBy())
-    current = (h.withColumn("_end", end).where(F.col("date") > F.date_sub("_end", window_days))
-               .groupBy("utm_source").agg((F.sum("spend") / window_days).alias("current_daily_spend")))
-    base = current.join(fitted, "utm_source", "left")
+    spent = F.col("spend") > 0
+    fitted = h.groupBy("utm_source").agg(
+        F.regr_slope(F.when(spent, F.col("revenue")), F.when(spent, F.log1p(F.greatest("spend", F.lit(0.0))))).alias("response"),
+        F.count_if(spent).alias("spend_days"), F.sum("spend").alias("_total"),
+        F.min(F.when(spent, F.col("date"))).alias("_from"), F.max(F.when(spent, F.col("date"))).alias("_to"))
+    whole = Window.partitionBy()
+    days = F.datediff(F.max("_to").over(whole), F.min("_from").over(whole)) + 1
+    base = fitted.withColumn("current_daily_spend", F.greatest(F.col("_total"), F.lit(0.0)) / days).where("spend_days > 0")
     base = base.withColumn("budget", F.sum("current_daily_spend").over(Window.partitionBy()))
-    alloc = (base.select(F.lit(0).alias("_g"), "utm_source", "response", "budget")
+    alloc = (base.select(F.lit(0).alias("_g"), "utm_source", "response", "budget", F.col("current_daily_spend").alias("current"))
              .groupBy("_g").applyInPandas(_water_fill, _ALLOC))
     out = base.join(alloc, "utm_source")
     gain = (F.coalesce("response", F.lit(0.0))
@@ -136,7 +145,7 @@ def budget_reallocation(sessions: DataFrame, leads: DataFrame, feeds, window_day
 
 # ------------------------------------------------------------ lead scoring
 
-FEATURES = ["visits_before", "paid_visits_before", "days_since_first_visit", "quoted_amount", "hour_created"]
+FEATURES = ["visits_before", "paid_visits_before", "paid_share", "visits_per_day", "days_since_first_visit", "hour_created"]
 
 
 def lead_features(sessions: DataFrame, leads: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -144,7 +153,8 @@ def lead_features(sessions: DataFrame, leads: DataFrame, cfg: AttributionConfig
 
     Running visit counts come from an ordered scan over the visitor's
     timeline (no visit × lead pairs); the first visit is a per-visitor
-    minimum.
+    minimum.  Visit counts are logarithms.  The lead's amount is left out: it is
+    mostly filled in once a lead is won, so it would give the answer away.
     """
     lead_rows = tc.distinct_leads(leads).where(F.col("created_at").isNotNull())
     visits = (sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
@@ -161,11 +171,12 @@ def lead_features(sessions: DataFrame, leads: DataFrame, cfg: AttributionConfig
          .join(first, "visitor_id", "left"))
     since = F.when(F.col("first_visit") <= F.col("created_at"),
                    F.datediff(to_day("created_at"), to_day("first_visit"))).otherwise(0)
+    visits_, paid = (F.coalesce(name, F.lit(0)).cast("double") for name in ("visits_before", "paid_visits_before"))
+    since = F.coalesce(since, F.lit(0)).cast("double")
     return j.select("lead_id", "status_id",
-                    F.coalesce("visits_before", F.lit(0)).cast("double").alias("visits_before"),
-                    F.coalesce("paid_visits_before", F.lit(0)).cast("double").alias("paid_visits_before"),
-                    F.coalesce(since, F.lit(0)).cast("double").alias("days_since_first_visit"),
-                    F.coalesce("amount", F.lit(0)).cast("double").alias("quoted_amount"),
+                    F.log1p(visits_).alias("visits_before"), F.log1p(paid).alias("paid_visits_before"),
+                    (paid / F.greatest(visits_, F.lit(1.0))).alias("paid_share"),
+                    F.log1p(visits_ / (since + 1)).alias("visits_per_day"), since.alias("days_since_first_visit"),
                     F.hour("created_at").cast("double").alias("hour_created"))
 
 

@@ -32,15 +32,14 @@ from clicktrail.streaming import microbatch as mb
 EPOCH = dt.date(1970, 1, 1)
 
 
-def _day_range(col: str, day: dt.date):
-    """``col`` falls on ``day`` (a range test the Parquet scan can prune on)."""
-    start = dt.datetime.combine(day, dt.time())
-    return (F.col(col) >= F.lit(start).cast("timestamp_ntz")) & \
-        (F.col(col) < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+def _start(day: dt.date):
+    """Midnight of ``day`` as local time, whatever the session's time zone."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def _up_to(col: str, day: dt.date):
-    return F.col(col) < F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    """``col`` falls on ``day`` or before (a range test the Parquet scan can prune on)."""
+    return F.col(col) < _start(day + dt.timedelta(days=1))
 
 
 def batch_days(sessions: DataFrame, leads: DataFrame) -> list[dt.date]:
@@ -51,17 +50,17 @@ def batch_days(sessions: DataFrame, leads: DataFrame) -> list[dt.date]:
     return [r["d"] for r in days.collect()]
 
 
-def refresh_day(sessions: DataFrame, leads: DataFrame, table_dir: str, day: dt.date,
-                cfg: AttributionConfig = DEFAULT_CONFIG) -> None:
-    """Merges the batch of ``day`` into the attribution table (once)."""
+def refresh_days(sessions: DataFrame, leads: DataFrame, table_dir: str, first: dt.date, day: dt.date,
+                 cfg: AttributionConfig = DEFAULT_CONFIG) -> None:
+    """Merges the batches from ``first`` to ``day`` into the attribution table (once)."""
     spark = sessions.sparkSession
     batch_id = (day - EPOCH).days
     if mb.last_batch(spark, table_dir) >= batch_id:
         return
     paid = tc.paid_sessions(sessions.where(_up_to("received_at", day)), cfg)
-    new_paid = tc.paid_sessions(sessions.where(_day_range("received_at", day)), cfg)
+    new_paid = tc.paid_sessions(sessions.where((F.col("received_at") >= _start(first)) & _up_to("received_at", day)), cfg)
     known_leads = leads.where(_up_to("created_at", day))
-    new_leads = leads.where(_day_range("created_at", day))
+    new_leads = leads.where((F.col("created_at") >= _start(first)) & _up_to("created_at", day))
     lead_visitors = new_leads.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
     paid_visitors = new_paid.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
     fresh = tc.attribute_leads(paid.join(lead_visitors, "visitor_id", "left_semi"), new_leads, cfg)
@@ -73,12 +72,17 @@ def refresh_day(sessions: DataFrame, leads: DataFrame, table_dir: str, day: dt.d
 
 def incremental_attribution_refresh(spark: SparkSession, sessions: DataFrame, leads: DataFrame,
                                     table_dir: str, cfg: AttributionConfig = DEFAULT_CONFIG,
-                                    until: dt.date | None = None) -> DataFrame:
-    """Processes every pending day (up to ``until``) and returns the attribution table."""
-    for day in batch_days(sessions, leads):
-        if until is not None and day > until:
-            break
-        refresh_day(sessions, leads, table_dir, day, cfg)
+                                    until: dt.date | None = None, days_at_once: int = 28) -> DataFrame:
+    """Processes every pending day (up to ``until``) in order and returns the attribution table.
+
+    A daily run has one day to process.  A backlog is worked off in stretches of
+    up to ``days_at_once`` batches, which leave the table as day by day would.
+    """
+    done = mb.last_batch(spark, table_dir)
+    days = [day for day in batch_days(sessions, leads) if (day - EPOCH).days > done and (until is None or day <= until)]
+    for start in range(0, len(days), days_at_once):
+        stretch = days[start:start + days_at_once]
+        refresh_days(sessions, leads, table_dir, stretch[0], stretch[-1], cfg)
     if outputs.current_version(spark, table_dir) is None:
         return tc.attribute_leads(tc.paid_sessions(sessions.limit(0), cfg), leads.limit(0), cfg)
     return outputs.read_versioned(spark, table_dir).select(*tc.ATTRIBUTED_COLUMNS)

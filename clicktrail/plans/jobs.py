@@ -38,14 +38,23 @@ def _in(spark: SparkSession, base_dir: str):
     return load_inputs(spark, base_dir)
 
 
+def _table(spark: SparkSession, base_dir: str, name: str, report: DataFrame, order: list) -> DataFrame:
+    """Writes ``report`` as a new version of its table and returns the table in the report's order."""
+    folder = _out(spark, name, base_dir)
+    outputs.write_versioned(report, folder)
+    return outputs.read_versioned(spark, folder, report.schema).orderBy(*order)
+
+
 def last_paid_click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
-    return rp.last_paid_click(i.sessions, i.leads)
+    return _table(spark, base_dir, "last_paid_click_attribution", rp.last_paid_click(i.sessions, i.leads),
+                  rf.attribution_order())
 
 
 def aggregate_last_paid_click(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
-    return rp.aggregate_last_paid_click(i.sessions, i.leads, i.feeds)
+    return _table(spark, base_dir, "aggregate_last_paid_click",
+                  rp.aggregate_last_paid_click(i.sessions, i.leads, i.feeds), rf.campaign_report_order())
 
 
 def top_attributed_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,13 +361,15 @@ def _out(spark: SparkSession, job: str, base_dir: str) -> str:
 
 
 def export_attribution_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = last_paid_click_attribution(spark, base_dir)
+    i = _in(spark, base_dir)
+    df = rp.last_paid_click(i.sessions, i.leads)
     return rf.export_report(spark, df, _out(spark, "export_attribution_csv", base_dir),
                             rf.attribution_order(), "last_paid_click.csv")
 
 
 def export_campaign_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = aggregate_last_paid_click(spark, base_dir)
+    i = _in(spark, base_dir)
+    df = rp.aggregate_last_paid_click(i.sessions, i.leads, i.feeds)
     return rf.export_report(spark, df, _out(spark, "export_campaign_report_csv", base_dir),
                             rf.campaign_report_order(), "aggregate_last_paid_click.csv")
 

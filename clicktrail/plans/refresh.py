@@ -85,16 +85,16 @@ def dashboard_refresh(spark: SparkSession, i: Inputs, root: str,
 def upsert_leads_table(spark: SparkSession, leads: DataFrame, changes: DataFrame, table_dir: str) -> DataFrame:
     """Merges the change feed into the stored lead state in ``table_dir``.
 
-    The first run starts from the snapshot.  Later runs read the committed
-    state and apply only changes with a larger ``change_id`` than the last
-    applied one (change ids grow with arrival); the merge is idempotent, so
-    replaying applied changes is harmless.  Returns the visible leads table.
+    Every run merges the snapshot, so leads of a newer export appear.  Later
+    runs start from the committed state and apply only changes with a larger
+    ``change_id`` than the last applied one (change ids grow with arrival); the
+    merge is idempotent, so replaying a snapshot or changes is harmless.  Returns the visible leads table.
     """
     committed = outputs.current_version(spark, table_dir) is not None
     if committed:
         state = outputs.read_versioned(spark, table_dir)
         fresh = changes.where(F.col("change_id") > F.lit(_last_applied(state)))
-        merged = ls.merge_versions(state, ls.change_versions(fresh))
+        merged = ls.merge_versions(state, ls.snapshot_versions(leads), ls.change_versions(fresh))
     else:
         merged = ls.merge_versions(ls.snapshot_versions(leads), ls.change_versions(changes))
     outputs.write_versioned(merged, table_dir)

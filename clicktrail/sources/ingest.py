@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators.spend import union_ad_feeds
 from clicktrail.sources import outputs
 
-VISITOR_ID_PATTERN = "^[0-9a-f]{40}$"
+VISITOR_ID_PATTERN = r"\A[0-9a-f]{40}\z"
 SESSION_COLUMNS = ["visitor_id", "visit_date", "visit_day", "landing_page", "source", "medium",
                    "campaign", "content", "received_at"]
 
@@ -60,7 +60,7 @@ def ingest_sessions(sessions: DataFrame, table_dir: str, quarantine_dir: str) ->
     valid, bad = split_sessions(sessions)
     outputs.write_versioned(bad, quarantine_dir)
     outputs.write_versioned(valid, table_dir, partition_by=["visit_day"])
-    return outputs.read_versioned(sessions.sparkSession, table_dir).select(*SESSION_COLUMNS)
+    return outputs.read_versioned(sessions.sparkSession, table_dir, valid.schema).select(*SESSION_COLUMNS)
 
 
 def ingest_leads(leads: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def ingest_leads(leads: DataFrame, table_dir: str, quarantine_dir: str) -> DataF
     valid, bad = split_leads(leads)
     outputs.write_versioned(bad, quarantine_dir)
     outputs.write_versioned(valid, table_dir)
-    return outputs.read_versioned(leads.sparkSession, table_dir).select(*leads.columns)
+    return outputs.read_versioned(leads.sparkSession, table_dir, valid.schema).select(*leads.columns)
 
 
 def ingest_ad_feeds(feeds, table_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def ingest_ad_feeds(feeds, table_dir: str) -> DataFrame:
     rows = union_ad_feeds(feeds)
     spark = rows.sparkSession
     outputs.write_versioned(rows, table_dir, partition_by=["spend_date"])
-    return outputs.read_versioned(spark, table_dir).select(*rows.columns)
+    return outputs.read_versioned(spark, table_dir, rows.schema).select(*rows.columns)

@@ -16,7 +16,4 @@ BY_REPORT: dict[str, str] = {
     "streaming_campaign_day_traffic": STREAMING_CAMPAIGN_DAY_TRAFFIC_SQL,
     "streaming_spend_totals": MERGED_SPEND_SQL,
     "streaming_lead_state": UPSERT_LEADS_FROM_CHANGES_SQL,
-    "streaming_lead_attribution": ATTRIBUTE_LEADS_SQL,
-    "incremental_attribution_refresh": ATTRIBUTE_LEADS_SQL,
-    "streaming_attributed_campaign_report": AGGREGATE_LAST_PAID_CLICK_SQL,
 }

@@ -53,3 +53,16 @@ def test_incremental_equals_one_shot_with_restart(spark, tmp_path):
     assert {r["lead_id"]: r["utm_source"] for r in final.collect()} == {1: "yandex", 2: "google"}
     again = inc.incremental_attribution_refresh(spark, sessions, leads, table)
     assert _rows(again) == _rows(want)
+
+
+def test_refresh_in_another_time_zone(spark, tmp_path):
+    leads = LEADS + [(6, A, ts(6, 23, 30), 10, None, 13, ts(6, 23, 30))]
+    sessions, leads = spark.createDataFrame(SESSIONS, schemas.SESSIONS), spark.createDataFrame(leads, schemas.LEADS)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for days in (1, 28):
+            final = inc.incremental_attribution_refresh(spark, sessions, leads, str(tmp_path / f"by{days}"), days_at_once=days)
+            assert _rows(final) == _rows(tc.attribute_leads(tc.paid_sessions(sessions), leads))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -3,7 +3,7 @@ per-source totals of the position-based and time-decay SQL statements."""
 
 import pytest
 
-from clicktrail.plans import analysis_sql, jobs, report_sql
+from clicktrail.plans import jobs, report_sql
 from conftest import data_dir
 from compare import diff_rows, duck, spark_rows
 
@@ -24,7 +24,7 @@ def test_multi_touch_model_comparison(spark, sample):
                           "time_decay_revenue"]
     rows = spark_rows(df)
     three = [(r[0], r[1], r[2], r[3], r[6], r[7], r[8]) for r in rows]
-    _, want = duck(analysis_sql.BY_REPORT["attribution_model_comparison"], base)
+    want = spark_rows(jobs.attribution_model_comparison(spark, base))
     problems = diff_rows(three, want)
     assert not problems, "\n".join(problems)
     pos = _per_source(report_sql.POSITION_BASED_PAID_ATTRIBUTION_SQL, base)

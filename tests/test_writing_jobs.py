@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators import lead_state as ls
 from clicktrail.plans import jobs, refresh, reports
-from clicktrail.sources import outputs
+from clicktrail.sources import ingest, outputs
 from clicktrail.sources.tables import load_inputs
 from conftest import data_dir
 
@@ -29,7 +29,8 @@ def _csv_files(root):
 def test_attribution_export_round_trip(spark, out_root):
     base = data_dir("odd")
     back = jobs.export_attribution_csv(spark, base)
-    want = jobs.last_paid_click_attribution(spark, base)
+    i = load_inputs(spark, base)
+    want = reports.last_paid_click(i.sessions, i.leads)
     fmt = {"visit_date": "yyyy-MM-dd HH:mm:ss.SSS", "created_at": "yyyy-MM-dd HH:mm:ss.SSS"}
     as_text = want.select(*[F.date_format(c, fmt[c]).alias(c) if c in fmt else F.col(c).cast("string").alias(c)
                             for c in want.columns])
@@ -87,3 +88,32 @@ def test_dashboard_refresh_writes_every_report(spark, out_root):
     assert counts["last_paid_click_attribution"] == reports.last_paid_click(i.sessions, i.leads).count()
     assert counts["campaign_detail"] == reports.campaign_detail(i.sessions, i.leads, i.feeds).count()
     assert counts["total_visitors"] == 1
+
+
+def test_main_reports_are_written_as_tables(spark, out_root):
+    base = data_dir("odd")
+    i = load_inputs(spark, base)
+    for name, report in (("last_paid_click_attribution", reports.last_paid_click(i.sessions, i.leads)),
+                         ("aggregate_last_paid_click", reports.aggregate_last_paid_click(i.sessions, i.leads, i.feeds))):
+        back = getattr(jobs, name)(spark, base)
+        folder = os.path.join(out_root, name, os.listdir(os.path.join(out_root, name))[0])
+        table = outputs.read_versioned(spark, folder)
+        assert back.dtypes == report.dtypes
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect())) == sorted(map(repr, report.collect()))
+
+
+def test_leads_of_a_newer_export_appear(spark, tmp_path):
+    i = load_inputs(spark, data_dir("sf0.001"), with_updates=True)
+    table, known = str(tmp_path / "state"), i.leads.where("lead_id % 2 = 0")
+    refresh.upsert_leads_table(spark, known, i.lead_updates, table)
+    newer = refresh.upsert_leads_table(spark, i.leads, i.lead_updates, table)
+    assert sorted(map(repr, newer.collect())) == sorted(map(repr, ls.upsert_leads(i.leads, i.lead_updates).collect()))
+
+
+def test_ingest_of_empty_and_malformed_rows(spark, tmp_path):
+    i = load_inputs(spark, data_dir("sf0.001"))
+    assert ingest.ingest_sessions(i.sessions.limit(0), str(tmp_path / "s"), str(tmp_path / "q")).count() == 0
+    assert ingest.ingest_leads(i.leads.limit(0), str(tmp_path / "l"), str(tmp_path / "lq")).count() == 0
+    longer = i.sessions.where("visit_date is not null").limit(5).withColumn("visitor_id", F.concat(F.lit("a" * 40), F.lit("\n")))
+    valid, bad = ingest.split_sessions(longer)
+    assert valid.count() == 0 and {r["reason"] for r in bad.collect()} == {"bad_visitor_id"}
