@@ -86,14 +86,6 @@ def won_by_status_or_reason(status, reason, cfg: AttributionConfig) -> Column:
     return (col(reason) == F.lit(cfg.success_reason)) | (col(status) == F.lit(cfg.won_status))
 
 
-def null_if_zero(c) -> Column:
-    return F.nullif(col(c), F.lit(0))
-
-
-def zero_if_null(c) -> Column:
-    return F.coalesce(col(c), F.lit(0))
-
-
 def exact_ratio(num, den, scale: int | None = None, times: int = 1) -> Column:
     """``times`` × num / den computed exactly in decimals; NULL on a zero or NULL divisor.
 

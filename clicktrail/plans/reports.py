@@ -266,7 +266,7 @@ def filter_campaign_detail(detail: DataFrame, start=None, end=None, sources=(),
     for c, values in (("utm_source", sources), ("utm_medium", media), ("utm_campaign", campaigns)):
         if values:
             cond = cond & F.col(c).isin(list(values))
-    return detail.where(F.coalesce(cond, F.lit(False)))
+    return detail.where(cond)
 
 
 def campaign_profitability(sessions: DataFrame, leads: DataFrame, feeds,

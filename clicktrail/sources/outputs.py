@@ -35,12 +35,6 @@ def output_root(spark: SparkSession) -> str:
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "clicktrail")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, or one under the output root."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return d if d else _join(output_root(spark), "_checkpoints")
-
-
 # ---------------------------------------------------------- file system
 
 def _fs(spark: SparkSession, path: str):

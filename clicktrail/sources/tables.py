@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail import schemas
 
@@ -53,10 +51,6 @@ class Inputs:
     feeds: dict  # feed name -> DataFrame
     lead_updates: DataFrame | None = None
 
-    @property
-    def feed_list(self) -> list[DataFrame]:
-        return list(self.feeds.values())
-
 
 def load_inputs(spark: SparkSession, base_dir: str, with_updates: bool = False) -> Inputs:
     """Binds the four report inputs (and optionally the CRM change feed) under ``base_dir``."""
@@ -68,12 +62,3 @@ def load_inputs(spark: SparkSession, base_dir: str, with_updates: bool = False)
         feeds=feeds,
         lead_updates=updates,
     )
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; duplicates are kept."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def literal_feed(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("feed", F.lit(name))

@@ -2,7 +2,7 @@
 been processed: the same results as the batch reports over the whole input."""
 
 from clicktrail.plans.io_sql import UPSERT_LEADS_FROM_CHANGES_SQL
-from clicktrail.plans.report_sql import AGGREGATE_LAST_PAID_CLICK_SQL, ATTRIBUTE_LEADS_SQL, MERGED_SPEND_SQL
+from clicktrail.plans.report_sql import MERGED_SPEND_SQL
 
 STREAMING_DAILY_VISITORS_SQL = """SELECT CAST(visit_date AS DATE) AS date, count(DISTINCT visitor_id) AS visitors_count
 FROM sessions WHERE visit_date IS NOT NULL GROUP BY 1"""
