@@ -17,7 +17,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OUTPUT_DIR_CONF = "spark.clicktrail.output.dir"
@@ -106,53 +107,66 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType | N
 
 # ------------------------------------------------------------ CSV export
 
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "encoding": "UTF-8",
-    "lineSep": "\r\n",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS",
-    "dateFormat": "yyyy-MM-dd",
-}
+LINE_END = "\r\n"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+
+
+def csv_line(schema: T.StructType) -> Column:
+    """One record as text: comma separated, NULL and empty text as an empty
+    field, timestamps to the millisecond without zone, and text quoted (inner
+    quotes doubled) only when it holds a comma, quote or line break."""
+    fields = []
+    for f in schema:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            text = F.date_format(c, TIME_FORMAT)
+        elif isinstance(f.dataType, T.StringType):
+            quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when(c.rlike('[,"\r\n]'), quoted).otherwise(c)
+        else:
+            text = c.cast("string")
+        fields.append(F.coalesce(text, F.lit("")))
+    return F.concat_ws(",", *fields)
 
 
 def export_csv(df: DataFrame, folder: str, order: list, file_name: str = "report.csv") -> str:
     """Writes ``df`` as one CSV file ``folder/<run id>/file_name`` in the given row order.
 
-    Header, comma separated, UTF-8, CRLF line ends, NULL as an empty field,
-    text quoted only when it holds a comma, quote or line break, millisecond
-    timestamps without zone.  The report itself is computed in parallel;
-    one file means one writer, so the rows are gathered into a single
-    partition and sorted there (an external sort that spills) right before
-    the write.
+    The rows are range-partitioned and sorted by many tasks, each of which
+    writes its stretch of the order as text (:func:`csv_line`).  The parts
+    are then appended to one file behind the header through a small buffer,
+    so neither a task nor the driver ever holds the report.
     """
     spark = df.sparkSession
     staging = _join(folder, "_staging-" + uuid.uuid4().hex)
-    (df.repartition(1).sortWithinPartitions(*order)
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(staging))
+    df.orderBy(*order).select(csv_line(df.schema).alias("line")).write.option("lineSep", LINE_END).text(staging)
     fs, sp = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
+    parts.sort(key=lambda part: (int(part.getName().split("-")[1]), part.getName()))
     jvm = spark.sparkContext._jvm
     out = _join(folder, uuid.uuid4().hex, file_name)
-    final = jvm.org.apache.hadoop.fs.Path(out)
-    fs.mkdirs(final.getParent())
-    if not fs.rename(parts[0], final):
+    joined = jvm.org.apache.hadoop.fs.Path(out + ".tmp")
+    target = fs.create(joined, False)
+    target.write(bytearray((",".join(df.columns) + LINE_END).encode("utf-8")))
+    for part in parts:
+        source = fs.open(part)
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, 1 << 20, False)
+        source.close()
+    target.close()
+    if not fs.rename(joined, jvm.org.apache.hadoop.fs.Path(out)):
         raise RuntimeError(f"could not move the CSV to {out}")
     fs.delete(sp, True)  # the staging folder was made above by this call
     return out
 
 
 def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Reads an exported CSV back with every field as text (NULL for an empty field)."""
+    """Reads an exported CSV back with every field as text (NULL for an empty field).
+
+    Many tasks read the file unless a record holds a full line end (a line
+    with an odd number of quotes shows it); then one task streams through it.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("timestampNTZFormat", "timestampFormat", "dateFormat")}
-    return spark.read.schema(schema).options(**opts).option("multiLine", "true").csv(path)
+    lines = spark.read.option("lineSep", LINE_END).text(path)
+    broken = lines.where(F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1)
+    return spark.read.schema(schema).csv(path, header=True, lineSep=LINE_END, quote='"', escape='"',
+                                         multiLine=not broken.isEmpty())

@@ -45,6 +45,19 @@ def test_attribution_export_round_trip(spark, out_root):
     assert b"\n" not in raw.replace(b"\r\n", b"")
 
 
+def test_export_keeps_text_unchanged(spark, tmp_path):
+    # Made-up texts that need quoting, or look as if they did.
+    texts = ["plain", "a,b", 'say "hi"', "a\nb", "a\r\nb", "a\rb", " padded ", "back\\slash", "#hash", "'single'", "ключ"]
+    rows = [(n, t, None) for n, t in enumerate(texts)] + [(len(texts), None, "x"), (len(texts) + 1, "", "y")]
+    df = spark.createDataFrame(rows, "n int, t string, u string").repartition(4)
+    path = outputs.export_csv(df, str(tmp_path / "csv"), [F.col("n").desc()])
+    want = [(str(n), t or None, u) for n, t, u in reversed(rows)]
+    assert [tuple(r) for r in outputs.read_csv_as_text(spark, path, df.columns).collect()] == want
+    raw = open(path, "rb").read().decode("utf-8")
+    assert raw.startswith('n,t,u\r\n12,,y\r\n11,,x\r\n10,ключ,\r\n')
+    assert raw.endswith('4,"a\r\nb",\r\n3,"a\nb",\r\n2,"say ""hi""",\r\n1,"a,b",\r\n0,plain,\r\n')
+
+
 def test_campaign_export_keeps_report_order(spark, out_root):
     base = data_dir("sf0.01")
     back = [tuple(r) for r in jobs.export_campaign_report_csv(spark, base).collect()]
