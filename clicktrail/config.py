@@ -28,6 +28,10 @@ class AttributionConfig:
     label_improve: str = "Mejorar ejecución"
     label_pause: str = "Pausar o revisar"
     label_no_data: str = "Sin datos"
+    # Whether the dashboard reports sum both spend feeds before they join them to
+    # traffic.  False keeps the dashboards' own rule: a campaign-day found in both
+    # feeds gives two rows, and its funnel counts in each.
+    merge_feeds: bool = False
     # Percentile of visit-to-lead days the dashboard reports.
     close_percentile: float = 0.9
     # Width, in hours, of the time buckets that split a visitor's timeline

@@ -146,13 +146,21 @@ def _null_unless_full_key(c: str):
     return F.when(full, F.col(c)).alias(c)
 
 
+def _dashboard_spend(feeds, cfg):
+    """Spend per campaign-day as the dashboards join it: per feed, or over both feeds."""
+    if cfg.merge_feeds:
+        return sp.merged_spend(feeds, day_name="visit_date")
+    return sp.per_feed_spend(feeds, day_name="visit_date").drop("feed")
+
+
 def campaign_daily_spend(sessions: DataFrame, leads: DataFrame, feeds,
                          cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Dashboard base table per campaign-day and feed.
 
     ``visitors_count`` counts visits, not people; ``leads_count`` and
     ``purchases_count`` count (visit, lead row) pairs of the same visitor.
-    Spend is summed per feed, so a key found in both feeds gives two rows.
+    Spend is summed per feed, so a key found in both feeds gives two rows
+    (one with ``cfg.merge_feeds``).
     The lead measures are joined by plain equality of the key, so a key with
     a NULL part shows NULL leads, purchases, revenue and cost.
     """
@@ -161,7 +169,7 @@ def campaign_daily_spend(sessions: DataFrame, leads: DataFrame, feeds,
                        _null_unless_full_key("lead_pairs"),
                        _null_unless_full_key("purchases_count"),
                        _null_unless_full_key("revenue"))
-    spend = sp.per_feed_spend(feeds, day_name="visit_date").drop("feed")
+    spend = _dashboard_spend(feeds, cfg)
     out = traffic.join(spend, KEY, "left")
     return (out.select("visit_date", "visitors_count", *UTM,
                        F.col("total_cost").cast("long").alias("total_cost"),
@@ -173,10 +181,10 @@ def campaign_daily_spend(sessions: DataFrame, leads: DataFrame, feeds,
 def shared_dashboard_parts(sessions: DataFrame, leads: DataFrame, feeds,
                            cfg: AttributionConfig = DEFAULT_CONFIG) -> dict:
     """The parts several dashboard reports share: the all-touch funnel per
-    campaign-day and the per-feed spend (``visit_date`` and tags).  A refresh
+    campaign-day and the spend (``visit_date`` and tags).  A refresh
     writes them once and passes them to each report as ``shared``."""
     return {"funnel": fn.all_touch_funnel(sessions, leads, cfg),
-            "spend": sp.per_feed_spend(feeds, day_name="visit_date")}
+            "spend": _dashboard_spend(feeds, cfg)}
 
 
 def _shared_parts(sessions, leads, feeds, cfg, shared):
@@ -186,7 +194,6 @@ def _shared_parts(sessions, leads, feeds, cfg, shared):
 
 def _funnel_with_feed_spend(sessions, leads, feeds, cfg, shared=None):
     funnel, spend = _shared_parts(sessions, leads, feeds, cfg, shared)
-    spend = spend.drop("feed")
     return funnel.join(spend, KEY, "left")
 
 

@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktrail import schemas
 
@@ -62,3 +63,19 @@ def load_inputs(spark: SparkSession, base_dir: str, with_updates: bool = False)
         feeds=feeds,
         lead_updates=updates,
     )
+
+
+def load_catalog_inputs(spark: SparkSession, database: str | None = None, with_updates: bool = False) -> Inputs:
+    """Binds the same inputs to the catalog tables of ``database`` (by default the
+    session's current one): ``sessions``, ``leads``, one table per feed and, on
+    request, ``lead_updates``.  Columns are taken by name and cast to the fixed schemas."""
+    def table(name, schema):
+        df = spark.table(f"`{database}`.`{name}`" if database else f"`{name}`")
+        return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+
+    return Inputs(
+        sessions=table("sessions", schemas.SESSIONS),
+        leads=table("leads", schemas.LEADS),
+        feeds={name: table(name, schema) for name, schema in schemas.AD_FEEDS.items()},
+        lead_updates=table("lead_updates", schemas.LEAD_UPDATES) if with_updates else None,
+    )
