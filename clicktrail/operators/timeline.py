@@ -8,8 +8,7 @@ timeline is cut into fixed wall-clock buckets:
 
 1. a window partitioned by ``(visitor, bucket)`` computes the aggregate
    inside the row's own bucket;
-2. each bucket is reduced to one summary row (no extra shuffle: the window
-   output is already clustered by ``(visitor, bucket)``);
+2. each bucket is reduced to one summary row, combined map-side;
 3. a second window over the summaries, partitioned by visitor, combines the
    buckets before (or after) each bucket.  It sees at most one row per
    bucket, so its size is bounded by the time span, not by traffic;
@@ -34,6 +33,28 @@ def _frames(reverse: bool, include_current: bool):
     return (Window.currentRow if include_current else 1, Window.unboundedFollowing)
 
 
+def _decayed_before(summary: DataFrame, by: str, columns: int, width: float, reverse: bool) -> DataFrame:
+    """Per bucket, the decayed totals of all earlier (later, in reverse) buckets.
+
+    ``width`` is a bucket's length in half-lives.  Buckets are grouped into
+    epochs of up to 500 half-lives; totals are kept relative to their epoch's start,
+    which a double can hold, and only the epoch before still counts in the next.
+    """
+    span = max(1, int(500 / width))
+    step = -F.col(_B) if reverse else F.col(_B)
+    s = summary.withColumn("_tl_epoch", F.floor(step / F.lit(span)).cast("long"))
+    s = s.withColumn("_tl_at", (step - F.col("_tl_epoch") * F.lit(span)).cast("double") * F.lit(width))
+    s = s.select(by, _B, "_tl_epoch", "_tl_at", *[
+        (F.col(f"_tl_b{i}") * F.pow(F.lit(2.0), F.col("_tl_at"))).alias(f"_tl_b{i}") for i in range(columns)])
+    last = Window.partitionBy(by).orderBy("_tl_epoch").rangeBetween(-1, -1)
+    s = s.select("*", *[F.sum(f"_tl_b{i}").over(last).alias(f"_tl_last{i}") for i in range(columns)])
+    same = Window.partitionBy(by, "_tl_epoch").orderBy("_tl_at").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.coalesce(F.sum(f"_tl_b{i}").over(same), F.lit(0.0)) * F.pow(F.lit(2.0), -F.col("_tl_at"))
+              + F.coalesce(F.col(f"_tl_last{i}"), F.lit(0.0))
+              * F.pow(F.lit(2.0), -F.col("_tl_at") - F.lit(span * width)) for i in range(columns)]
+    return s.select(by, _B, *[t.alias(f"_tl_prior{i}") for i, t in enumerate(totals)])
+
+
 def ordered_scan(
     df: DataFrame,
     by: str,
@@ -70,11 +91,8 @@ def ordered_scan(
     Without it the summary is read off the windowed rows instead.
 
     ``half_life_hours`` (with ``"sum"`` only) makes the total decayed: each
-    row counts ``2 ** (-|t_row - t_other| / half_life)``.  Values are scaled
-    from their bucket's start, so the exponents inside a bucket stay small;
-    bucket summaries are combined relative to the visitor's last (first, in
-    reverse) bucket, so a visitor's rows may span up to about a thousand
-    half-lives before the oldest ones underflow to zero.  Rows with a NULL
+    row counts ``2 ** (-|t_row - t_other| / half_life)``, 0 once that is over
+    500 half-lives away.  A timeline may be of any length.  Rows with a NULL
     ``ts`` get 0.
     """
     values = [value] if isinstance(value, str) else list(value)
@@ -141,20 +159,7 @@ def ordered_scan(
                                           for i in range(len(values))])
         d = d.drop(*[f"_tl_all{i}" for i in range(len(values))])
     if decay:
-        # Bucket summaries are relative to their own start; bring them to a
-        # common anchor per visitor, sum, and move the total to the bucket.
-        anchor = (F.min(_B) if reverse else F.max(_B)).over(
-            w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        summary = summary.withColumn("_tl_anchor", anchor)
-        gap = (F.col(_B) - F.col("_tl_anchor")).cast("double") * F.lit(float(bucket_hours))
-        summary = summary.select(by, _B, gap.alias("_tl_gap"), *[
-            (F.col(f"_tl_b{i}") * halvings(gap)).alias(f"_tl_b{i}") for i in range(len(values))])
-        moved = []
-        for i in range(len(values)):
-            total = across(f"_tl_b{i}", "sum")
-            moved.append(F.when(total == 0, F.lit(0.0)).otherwise(total * halvings(-F.col("_tl_gap")))
-                         .alias(f"_tl_prior{i}"))
-        prior = summary.select(by, _B, *moved)
+        prior = _decayed_before(summary, by, len(values), bucket_hours / half_life_hours, reverse)
     else:
         prior = summary.select(by, _B, *[across(f"_tl_b{i}", h).alias(f"_tl_prior{i}")
                                          for i, h in enumerate(hows)])

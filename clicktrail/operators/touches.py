@@ -1,5 +1,5 @@
-"""Paid touches and lead attribution: paid visits, last-paid-click,
-first-paid-click and linear credit.
+"""Paid touches and lead attribution: paid visits, last and first paid click,
+and the models that share a lead's credit between its touches.
 
 Attribution is an as-of join (each lead takes the visitor's latest paid
 visit at or before its creation).  It is computed with the bucketed
@@ -10,12 +10,15 @@ many leads never produces visits × leads rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT_CONFIG, AttributionConfig
 from clicktrail.functions.columns import UTM, is_paid, tag_order_key, to_day, wall_micros
 from clicktrail.operators.timeline import ordered_scan
+from clicktrail.sources.outputs import checkpointed
 
 LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
 ATTRIBUTED_COLUMNS = ["lead_id", "visitor_id", "visit_date", *UTM,
@@ -143,218 +146,187 @@ def first_paid_click(paid: DataFrame, leads: DataFrame) -> DataFrame:
                     "created_at", "amount", "status_id"))
 
 
-def linear_paid_credit(paid: DataFrame, leads: DataFrame,
-                       cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Linear credit per paid visit row.
+# ------------------------------------------------------- multi-touch credit
+#
+# A lead's touches are its visitor's paid visit rows (repeated rows count) with
+# ``visit_date <= created_at``.  Every model starts from the same journeys and
+# hands each visit its shares of all leads at or after it with one reverse scan,
+# so no visit is ever paired with a lead.
+
+# Parts that a visitor's visits are split into when they meet the visitors with a lead.
+VISITOR_PARTS = 16
+
+
+@dataclass(frozen=True)
+class Journeys:
+    """What the credit models share, kept as checkpoints.
 
-    A lead's touches are its visitor's paid visit rows (duplicates count)
-    with ``visit_date <= created_at``; each of its k touches gets 1/k of the
-    lead and 1/k of its won amount.  Two ordered scans over the visitor's
-    timeline: a running visit count gives k per lead, then a reverse running
-    sum hands every visit the shares of all leads at or after it.  Returns
-    one row per paid visit that touches at least one lead, with
-    ``credited_leads`` and ``credited_revenue``.
+    ``visits``: the paid visits of visitors with a lead, each as the struct
+    ``_visit`` at time ``_t``.  ``leads``: one row per distinct lead with a paid
+    touch, its number of touches ``_k``, its last touch ``_last`` (the
+    last-paid-click winner) and its won amount ``_won`` (0 if not won).
     """
-    ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    visits = (paid.where(ok_visit)
-              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
-                      F.lit(1).alias("_one"), "visit_date", *UTM))
-    won_amount = F.when(F.col("status_id") == cfg.won_status,
-                        F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
+
+    visits: DataFrame
+    leads: DataFrame
+
+
+def paid_journeys(paid: DataFrame, leads: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Journeys:
+    """Reads visits and leads once and finds each lead's touch count and last touch
+    in one forward scan."""
+    won_amount = F.when(F.col("status_id") == cfg.won_status, F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
     lead_rows = (distinct_leads(leads)
                  .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-                 .select("visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
-                         F.lit(0).alias("_one"), won_amount.cast("double").alias("_won")))
-    order = [F.col("_kind")]
-    counted = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
-                           "visitor_id", "_t", order, "_one", "_k", how="sum",
-                           bucket_hours=cfg.timeline_bucket_hours, emit=F.col("_kind") == 1)
-    shares = (counted.where(F.col("_k") > 0)
-              .select("visitor_id", "_t", "_kind",
-                      (F.lit(1.0) / F.col("_k")).alias("_lead_share"),
-                      (F.col("_won") / F.col("_k")).alias("_rev_share")))
-    both = visits.drop("_one").unionByName(shares, allowMissingColumns=True)
-    credited = ordered_scan(both, "visitor_id", "_t", order,
-                            ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
+                 .select("lead_id", "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
+                         F.lit(0).alias("_one"), won_amount.cast("long").alias("_won"), "status_id"))
+    part = F.pmod(F.xxhash64("visit_date"), F.lit(VISITOR_PARTS)).cast("int")
+    owners = (lead_rows.select("visitor_id").distinct()
+              .select("visitor_id", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_PARTS - 1))).alias("_part")))
+    visits = (paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+              .withColumn("_part", part).join(owners, ["visitor_id", "_part"], "left_semi")
+              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
+                      F.lit(1).alias("_one"), F.struct("visit_date", *UTM).alias("_visit")))
+    timeline = checkpointed(visits.unionByName(lead_rows, allowMissingColumns=True))
+    # Same order and bucket pick as last-paid-click, so "_last" is its winner.
+    tags = [F.col(f"_visit.{c}") for c in UTM]
+    order = [F.col("_kind"), *[c.desc_nulls_first() for c in tags]]
+    key = F.struct((-wall_micros("_t")).alias("k1"), tag_order_key(*tags).alias("k2"))
+    counted = ordered_scan(timeline, "visitor_id", "_t", order, ["_one", "_visit"], ["_k", "_last"],
+                           how=["sum", "last"], bucket_hours=cfg.timeline_bucket_hours,
+                           emit=F.col("_kind") == 1, pick_key=key, pick="min")
+    touched = counted.where(F.col("_k") > 0).select("lead_id", "visitor_id", "_t", "_kind", "_k", "_last", "_won",
+                                                    "status_id")
+    return Journeys(timeline.where(F.col("_kind") == 0).select("visitor_id", "_t", "_kind", "_visit"),
+                    checkpointed(touched))
+
+
+def first_click_totals(j: Journeys) -> DataFrame:
+    """Per visitor, the source of its earliest paid visit (ties to the smallest tags)
+    with the number and won amount of the visitor's touched leads, which
+    first-paid-click credits to it."""
+    earliest = F.struct(wall_micros("_t").alias("k1"),
+                        tag_order_key(*[F.col(f"_visit.{c}") for c in UTM]).alias("k2"), "_visit")
+    totals = j.leads.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("leads"), F.sum("_won").alias("won"))
+    return (totals.join(j.visits.groupBy("visitor_id").agg(F.min(earliest)["_visit"].alias("_first")), "visitor_id")
+            .select(F.col("_first.utm_source").alias("utm_source"), "leads", "won"))
+
+
+def _visit_columns(visit: str) -> list:
+    return [F.col(f"{visit}.visit_date").alias("visit_date"), *[F.col(f"{visit}.{c}").alias(c) for c in UTM]]
+
+
+def _spread(j: Journeys, shares: DataFrame, cfg: AttributionConfig, half_life_hours: float | None = None) -> DataFrame:
+    """Gives every visit the sum of the ``_share`` and ``_won * _share`` of all leads at or after it."""
+    shares = shares.select("visitor_id", "_t", "_kind", F.col("_share").alias("_lead_share"),
+                           (F.col("_won") * F.col("_share")).alias("_rev_share"))
+    credited = ordered_scan(j.visits.unionByName(shares, allowMissingColumns=True), "visitor_id", "_t",
+                            [F.col("_kind")], ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
                             how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
-                            emit=F.col("_kind") == 0)
+                            emit=F.col("_kind") == 0, half_life_hours=half_life_hours)
     return (credited.where(F.col("credited_leads") > 0)
-            .select("visitor_id", "visit_date", *UTM, "credited_leads", "credited_revenue"))
+            .select(*_visit_columns("_visit"), "credited_leads", "credited_revenue"))
 
 
-def linear_paid_attribution(paid: DataFrame, leads: DataFrame,
-                            cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Linear credit summed per campaign-day of the touching visits."""
-    return (linear_paid_credit(paid, leads, cfg)
-            .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
+def _per_campaign_day(credit: DataFrame) -> DataFrame:
+    return (credit.groupBy(to_day("visit_date").alias("visit_date"), *UTM)
             .agg(F.sum("credited_leads").alias("credited_leads"),
                  F.sum("credited_revenue").alias("credited_revenue")))
 
 
-# Position-based (U-shaped) credit: the first and the last paid touch of a
-# lead get 40% each and the touches between them share the remaining 20%.
-POSITION_END_SHARE = 0.4
-POSITION_MIDDLE_SHARE = 0.2
+def linear_paid_credit(j: Journeys, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Linear credit: each of a lead's k touches gets 1/k of the lead and of its won
+    amount.  One row per paid visit that touches at least one lead."""
+    return _spread(j, j.leads.withColumn("_share", F.lit(1.0) / F.col("_k")), cfg)
 
 
-def _touch_count_scan(paid: DataFrame, leads: DataFrame, cfg: AttributionConfig):
-    """The visitor timeline of paid visits and distinct leads, and one forward
-    ordered scan over it giving every lead row its number of paid touches
-    ``_k`` and its last touch ``_last`` (the last-paid-click winner)."""
-    ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    visits = (paid.where(ok_visit)
-              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
-                      F.lit(1).alias("_one"), F.struct("visit_date", *UTM).alias("_visit"),
-                      *[F.col(c).alias(f"_o_{c}") for c in UTM]))
-    won_amount = F.when(F.col("status_id") == cfg.won_status,
-                        F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
-    lead_rows = (distinct_leads(leads)
-                 .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-                 .select("lead_id", "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
-                         F.lit(0).alias("_one"), won_amount.cast("double").alias("_won"), "status_id"))
-    # Same order and bucket pick as last-paid-click, so "_last" is its winner.
-    order = [F.col("_kind"), *[F.col(f"_o_{c}").desc_nulls_first() for c in UTM]]
-    key = F.struct((-wall_micros("_t")).alias("k1"),
-                   tag_order_key("_o_utm_source", "_o_utm_medium", "_o_utm_campaign").alias("k2"))
-    counted = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
-                           "visitor_id", "_t", order, ["_one", "_visit"], ["_k", "_last"],
-                           how=["sum", "last"], bucket_hours=cfg.timeline_bucket_hours,
-                           emit=F.col("_kind") == 1, pick_key=key, pick="min")
-    return visits, counted
+def linear_paid_attribution(paid: DataFrame, leads: DataFrame,
+                            cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Linear credit summed per campaign-day of the touching visits."""
+    return _per_campaign_day(linear_paid_credit(paid_journeys(paid, leads, cfg), cfg))
 
 
 def paid_touches_per_lead(paid: DataFrame, leads: DataFrame,
                           cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Journey length: leads, purchases and won revenue per source of the
     last-paid-click winner and number of paid touches at or before the lead.
-
-    Touches are the paid visit rows of linear credit (repeated rows count).
-    Leads without a paid touch are absent.  One forward ordered scan gives
-    both the count and the winner, so no visit is paired with a lead.
-    """
-    _, counted = _touch_count_scan(paid, leads, cfg)
+    Leads without a paid touch are absent."""
     won = F.col("status_id") == cfg.won_status
-    return (counted.where(F.col("_k") > 0)
+    return (paid_journeys(paid, leads, cfg).leads
             .groupBy(F.col("_last.utm_source").alias("utm_source"),
                      F.col("_k").cast("long").alias("paid_touches"))
             .agg(F.count(F.lit(1)).alias("leads"),
                  F.count(F.when(won, F.lit(1))).alias("purchases"),
-                 F.sum("_won").cast("long").alias("revenue")))
+                 F.sum("_won").alias("revenue")))
 
 
-def position_based_paid_credit(paid: DataFrame, leads: DataFrame,
-                               cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+# Position-based (U-shaped) credit: the first and the last paid touch of a
+# lead get 40% each and the touches between them share the remaining 20%.
+POSITION_END_SHARE = 0.4
+POSITION_MIDDLE_SHARE = 0.2
+
+
+def position_based_paid_credit(j: Journeys, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Position-based credit rows: (visit_date, tags, credited_leads, credited_revenue).
 
-    A lead's touches are the same paid visit rows as in linear credit, in
-    time order; visits at one instant are ordered so that the smallest tags
-    (NULL last) come latest, which makes the last touch the last-paid-click
-    winner.  With k touches: k = 1 gives the touch everything, k = 2 gives
-    each half, and k >= 3 gives the first and last touch 40% each and every
-    other touch 20% / (k - 2); won revenue is split the same way.
-
-    No visit is paired with a lead.  One forward ordered scan gives each
-    lead its touch count k and its last touch; a reverse scan hands every
-    touch the uniform share u (1/k, or 20% / (k - 2)) of all later leads;
-    and for k >= 3 the first touch (a per-visitor aggregate) and the last
-    touch each get 40% - u on top.  Returns one row per contribution; sum
-    them per campaign-day or source.
+    Touches are in time order; visits at one instant are ordered so that the
+    smallest tags (NULL last) come latest, which makes the last touch the
+    last-paid-click winner.  With k touches: k = 1 gives the touch everything,
+    k = 2 gives each half, and k >= 3 gives the first and last touch 40% each and
+    every other touch 20% / (k - 2); won revenue is split the same way.
+
+    All touches get the uniform share u (1/k, or 20% / (k - 2)); for k >= 3 the
+    first and the last touch each get 40% - u on top.  Returns one row per
+    contribution; sum them per campaign-day or source.
     """
-    ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    visits, counted = _touch_count_scan(paid, leads, cfg)
     k = F.col("_k")
-    uniform = (F.when(k <= 2, F.lit(1.0) / k)
-               .otherwise(F.lit(POSITION_MIDDLE_SHARE) / (k - 2)))
-    shares = (counted.where(k > 0)
-              .select("visitor_id", "_t", "_kind", "_k", "_won", "_last",
-                      uniform.alias("_lead_share"), (F.col("_won") * uniform).alias("_rev_share")))
-    spread_in = (visits.select("visitor_id", "_t", "_kind", "_visit")
-                 .unionByName(shares.select("visitor_id", "_t", "_kind", "_lead_share", "_rev_share"),
-                              allowMissingColumns=True))
-    spread = ordered_scan(spread_in, "visitor_id", "_t", [F.col("_kind")],
-                          ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
-                          how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
-                          emit=F.col("_kind") == 0)
-    spread = (spread.where(F.col("credited_leads") > 0)
-              .select("_visit.visit_date", *[F.col(f"_visit.{c}").alias(c) for c in UTM],
-                      "credited_leads", "credited_revenue"))
-
-    # Ends of leads with three or more touches get 40% - u on top of u.
-    extra = F.lit(POSITION_END_SHARE) - F.col("_lead_share")
-    ends = shares.where(k >= 3)
-    last = ends.select("_last.visit_date", *[F.col(f"_last.{c}").alias(c) for c in UTM],
-                       extra.alias("credited_leads"), (F.col("_won") * extra).alias("credited_revenue"))
-    vd = F.col("visit_date")
-    first_key = F.struct((-wall_micros(vd)).alias("k1"), tag_order_key().alias("k2"),
-                         vd.alias("visit_date"), *[F.col(c) for c in UTM])
-    first_touch = (paid.where(ok_visit).groupBy("visitor_id").agg(F.max(first_key).alias("f")))
-    first = (ends.join(first_touch, "visitor_id")
-             .select("f.visit_date", *[F.col(f"f.{c}").alias(c) for c in UTM],
-                     extra.alias("credited_leads"), (F.col("_won") * extra).alias("credited_revenue")))
-    return spread.unionByName(first).unionByName(last)
+    shares = j.leads.withColumn("_share", F.when(k <= 2, F.lit(1.0) / k)
+                                .otherwise(F.lit(POSITION_MIDDLE_SHARE) / (k - 2)))
+    extra = F.lit(POSITION_END_SHARE) - F.col("_share")
+    ends = shares.where(k >= 3).select("visitor_id", "_last", extra.alias("credited_leads"),
+                                       (F.col("_won") * extra).alias("credited_revenue"))
+    last = ends.select(*_visit_columns("_last"), "credited_leads", "credited_revenue")
+    earliest = F.struct((-wall_micros("_t")).alias("k1"),
+                        tag_order_key(*[F.col(f"_visit.{c}") for c in UTM]).alias("k2"), "_visit")
+    first = (ends.groupBy("visitor_id").agg(F.sum("credited_leads").alias("credited_leads"),
+                                            F.sum("credited_revenue").alias("credited_revenue"))
+             .join(j.visits.groupBy("visitor_id").agg(F.max(earliest)["_visit"].alias("_first")), "visitor_id")
+             .select(*_visit_columns("_first"), "credited_leads", "credited_revenue"))
+    return _spread(j, shares, cfg).unionByName(first).unionByName(last)
 
 
 def position_based_paid_attribution(paid: DataFrame, leads: DataFrame,
                                     cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Position-based credit summed per campaign-day of the touching visits."""
-    return (position_based_paid_credit(paid, leads, cfg)
-            .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
-            .agg(F.sum("credited_leads").alias("credited_leads"),
-                 F.sum("credited_revenue").alias("credited_revenue")))
+    return _per_campaign_day(position_based_paid_credit(paid_journeys(paid, leads, cfg), cfg))
 
 
 # Time-decay credit: a touch's weight halves for every week between it and the lead.
 TIME_DECAY_HALF_LIFE_DAYS = 7.0
 
 
-def time_decay_paid_credit(paid: DataFrame, leads: DataFrame,
-                           cfg: AttributionConfig = DEFAULT_CONFIG,
+def time_decay_paid_credit(j: Journeys, cfg: AttributionConfig = DEFAULT_CONFIG,
                            half_life_days: float = TIME_DECAY_HALF_LIFE_DAYS) -> DataFrame:
     """Time-decay credit per paid visit row.
 
-    A lead's touches are the same paid visit rows as in linear credit; touch
-    i gets weight ``2 ** (-(created_at - visit_date_i) / half_life)`` and its
-    share of the lead (and of its won amount) is its weight over the sum of
-    the lead's weights.  Two decayed ordered scans: a forward one gives each
-    lead its weight sum N, then a reverse one hands every visit the sum of
-    ``1 / N`` over the leads at or after it, each decayed by the time to that
-    lead -- which is exactly the visit's share.  Returns one row per paid
-    visit that touches at least one lead.
+    Touch i weighs ``2 ** (-(created_at - visit_date_i) / half_life)`` and its
+    share of the lead (and of its won amount) is its weight over the sum of the
+    lead's weights.  Shares don't change when the lead moves back to its last
+    touch, where the sum N is at least 1, so leads long after their last touch
+    keep their credit.  A forward decayed scan gives N; a reverse one hands
+    every visit ``1 / N`` of the leads at or after it, decayed by the time to
+    them.  Returns one row per paid visit that touches at least one lead.
     """
-    hl = half_life_days * 24.0
-    ok_visit = F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-    visits = (paid.where(ok_visit)
-              .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
-                      F.lit(1.0).alias("_one"), "visit_date", *UTM))
-    won_amount = F.when(F.col("status_id") == cfg.won_status,
-                        F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
-    lead_rows = (distinct_leads(leads)
-                 .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-                 .select("visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
-                         F.lit(0.0).alias("_one"), won_amount.cast("double").alias("_won")))
-    order = [F.col("_kind")]
-    weighed = ordered_scan(visits.unionByName(lead_rows, allowMissingColumns=True),
-                           "visitor_id", "_t", order, "_one", "_n", how="sum",
-                           bucket_hours=cfg.timeline_bucket_hours, emit=F.col("_kind") == 1,
-                           half_life_hours=hl)
-    shares = (weighed.where(F.col("_n") > 0)
-              .select("visitor_id", "_t", "_kind",
-                      (F.lit(1.0) / F.col("_n")).alias("_lead_share"),
-                      (F.col("_won") / F.col("_n")).alias("_rev_share")))
-    both = visits.drop("_one").unionByName(shares, allowMissingColumns=True)
-    credited = ordered_scan(both, "visitor_id", "_t", order,
-                            ["_lead_share", "_rev_share"], ["credited_leads", "credited_revenue"],
-                            how="sum", bucket_hours=cfg.timeline_bucket_hours, reverse=True,
-                            emit=F.col("_kind") == 0, half_life_hours=hl)
-    return (credited.where(F.col("credited_leads") > 0)
-            .select("visitor_id", "visit_date", *UTM, "credited_leads", "credited_revenue"))
+    hours = half_life_days * 24.0
+    moved = j.leads.select("visitor_id", F.col("_last.visit_date").alias("_t"), "_kind", "_won",
+                           F.lit(0.0).alias("_one"))
+    weighed = ordered_scan(j.visits.withColumn("_one", F.lit(1.0)).unionByName(moved, allowMissingColumns=True),
+                           "visitor_id", "_t", [F.col("_kind")], "_one", "_n", how="sum",
+                           bucket_hours=cfg.timeline_bucket_hours, emit=F.col("_kind") == 1, half_life_hours=hours)
+    return _spread(j, weighed.withColumn("_share", F.lit(1.0) / F.col("_n")), cfg, hours)
 
 
 def time_decay_paid_attribution(paid: DataFrame, leads: DataFrame,
                                 cfg: AttributionConfig = DEFAULT_CONFIG,
                                 half_life_days: float = TIME_DECAY_HALF_LIFE_DAYS) -> DataFrame:
     """Time-decay credit summed per campaign-day of the touching visits."""
-    return (time_decay_paid_credit(paid, leads, cfg, half_life_days)
-            .groupBy(to_day("visit_date").alias("visit_date"), *UTM)
-            .agg(F.sum("credited_leads").alias("credited_leads"),
-                 F.sum("credited_revenue").alias("credited_revenue")))
+    return _per_campaign_day(time_decay_paid_credit(paid_journeys(paid, leads, cfg), cfg, half_life_days))

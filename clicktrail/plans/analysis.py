@@ -355,26 +355,22 @@ def multi_touch_model_comparison(sessions: DataFrame, leads: DataFrame,
 
 def _compare_models(sessions: DataFrame, leads: DataFrame, cfg: AttributionConfig,
                     models: list[str]) -> DataFrame:
-    """Per-source totals of each model, stacked and summed with one groupBy."""
-    paid = tc.paid_sessions(sessions, cfg)
-    won_amt = F.when(F.col("status_id") == F.lit(cfg.won_status),
-                     F.coalesce(F.col("amount"), F.lit(0))).otherwise(F.lit(0))
+    """Per-source totals of each model over one set of journeys, stacked and summed with one groupBy."""
+    j = tc.paid_journeys(tc.paid_sessions(sessions, cfg), leads, cfg)
 
-    def whole(name, df):
-        return (df.groupBy("utm_source")
-                .agg(F.count(F.lit(1)).alias(f"{name}_leads"), F.sum(won_amt).alias(f"{name}_revenue")))
+    def by_source(name, df, leads, revenue):
+        return df.groupBy("utm_source").agg(F.sum(leads).alias(f"{name}_leads"), F.sum(revenue).alias(f"{name}_revenue"))
 
     def shared(name, df):
-        return (df.groupBy("utm_source")
-                .agg(F.sum("credited_leads").alias(f"{name}_leads"),
-                     F.sum("credited_revenue").alias(f"{name}_revenue")))
+        return by_source(name, df, "credited_leads", "credited_revenue")
 
     build = {
-        "last_click": lambda: whole("last_click", tc.attribute_leads(paid, leads, cfg)),
-        "first_click": lambda: whole("first_click", tc.first_paid_click(paid, leads)),
-        "linear": lambda: shared("linear", tc.linear_paid_credit(paid, leads, cfg)),
-        "position_based": lambda: shared("position_based", tc.position_based_paid_credit(paid, leads, cfg)),
-        "time_decay": lambda: shared("time_decay", tc.time_decay_paid_credit(paid, leads, cfg)),
+        "last_click": lambda: by_source("last_click", j.leads.select("_last.utm_source", F.lit(1).alias("_n"), "_won"),
+                                        "_n", "_won"),
+        "first_click": lambda: by_source("first_click", tc.first_click_totals(j), "leads", "won"),
+        "linear": lambda: shared("linear", tc.linear_paid_credit(j, cfg)),
+        "position_based": lambda: shared("position_based", tc.position_based_paid_credit(j, cfg)),
+        "time_decay": lambda: shared("time_decay", tc.time_decay_paid_credit(j, cfg)),
     }
     whole_models = {"last_click", "first_click"}
     cols = [f"{m}_leads" for m in models] + [f"{m}_revenue" for m in models]

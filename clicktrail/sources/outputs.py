@@ -36,6 +36,17 @@ def output_root(spark: SparkSession) -> str:
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "clicktrail")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in ``spark.checkpoint.dir`` (where that is unset,
+    in a folder under :func:`output_root`), so later steps neither repeat its work
+    nor depend on the executors that did it."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir")
+                                 or _join(output_root(df.sparkSession), "_checkpoints"))
+    return df.checkpoint()
+
+
 # ---------------------------------------------------------- file system
 
 def _fs(spark: SparkSession, path: str):

@@ -33,3 +33,9 @@ def test_multi_touch_model_comparison(spark, sample):
     got_dec = [(r[0], r[5], r[10]) for r in rows if r[5] or r[10]]
     assert not diff_rows(got_pos, [(k, *v) for k, v in pos.items()])
     assert not diff_rows(got_dec, [(k, *v) for k, v in dec.items()])
+
+
+def test_models_share_one_read_of_the_inputs(spark):
+    # Visits and leads are read by the shared journeys; every model then works on their checkpoints.
+    compared = jobs.multi_touch_model_comparison(spark, data_dir("sf0.001"))
+    assert "FileScan" not in compared._jdf.queryExecution().executedPlan().toString()

@@ -131,3 +131,14 @@ def test_time_decay_matches_brute_force(spark):
     # lead 1: touches 14, 7 and 0 days old weigh 1 + 1 (repeated row), 1/2 and 1/4
     first = {r[0]: r[4] for r in spark_rows(got) if r[1] == "vk" and r[3] == "x"}
     assert abs(first[t(0).date()] - 0.25 / 2.75) < 1e-12
+
+
+def test_short_half_life_keeps_all_credit(spark):
+    # Half an hour: the visits below lie thousands of half-lives apart.
+    sessions = spark.createDataFrame(SESSIONS, schemas.SESSIONS)
+    late = (5, V[0], t(900), 50, None, 142, t(900))
+    leads = spark.createDataFrame([*LEADS, late], schemas.LEADS)
+    got = tc.time_decay_paid_attribution(tc.paid_sessions(sessions), leads, half_life_days=1 / 48)
+    by_day = {(r[0], r[1], r[3]): r[4:] for r in spark_rows(got)}
+    assert abs(sum(v[0] for v in by_day.values()) - 4) < 1e-9    # leads 1, 2, 3 and 5
+    assert by_day[(t(400).date(), "vk", "x")] == (2.0, 50.0)
