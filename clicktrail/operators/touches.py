@@ -171,6 +171,16 @@ class Journeys:
     leads: DataFrame
 
 
+def visits_of_lead_visitors(visits: DataFrame, leads: DataFrame) -> DataFrame:
+    """Dated visits whose visitor has a lead.  A visitor's visits meet its leads in
+    several parts, so a busy visitor doesn't land in one task."""
+    owners = (leads.select("visitor_id").distinct()
+              .select("visitor_id", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_PARTS - 1))).alias("_part")))
+    return (visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+            .withColumn("_part", F.pmod(F.xxhash64("visit_date"), F.lit(VISITOR_PARTS)).cast("int"))
+            .join(owners, ["visitor_id", "_part"], "left_semi").drop("_part"))
+
+
 def paid_journeys(paid: DataFrame, leads: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Journeys:
     """Reads visits and leads once and finds each lead's touch count and last touch
     in one forward scan."""
@@ -179,11 +189,7 @@ def paid_journeys(paid: DataFrame, leads: DataFrame, cfg: AttributionConfig = DE
                  .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
                  .select("lead_id", "visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
                          F.lit(0).alias("_one"), won_amount.cast("long").alias("_won"), "status_id"))
-    part = F.pmod(F.xxhash64("visit_date"), F.lit(VISITOR_PARTS)).cast("int")
-    owners = (lead_rows.select("visitor_id").distinct()
-              .select("visitor_id", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_PARTS - 1))).alias("_part")))
-    visits = (paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-              .withColumn("_part", part).join(owners, ["visitor_id", "_part"], "left_semi")
+    visits = (visits_of_lead_visitors(paid, lead_rows)
               .select("visitor_id", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"),
                       F.lit(1).alias("_one"), F.struct("visit_date", *UTM).alias("_visit")))
     timeline = checkpointed(visits.unionByName(lead_rows, allowMissingColumns=True))

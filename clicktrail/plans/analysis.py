@@ -22,6 +22,7 @@ from clicktrail.operators import funnel as fn
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
 from clicktrail.operators.timeline import ordered_scan
+from clicktrail.sources.outputs import checkpointed
 from clicktrail.plans import reports as rp
 
 KEY4 = ["date", *UTM]
@@ -447,10 +448,15 @@ def approx_source_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_estimate")))
 
 
-def approx_campaign_day_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per campaign-day."""
+def approx_campaign_day_visitors(sessions: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimate of distinct visitors per campaign-day (standard error about 0.7%).
+
+    There are many campaign-days and most have few visitors, so this uses
+    sketches that stay as small as their set until it is large.
+    """
+    sketch = F.hll_sketch_agg("visitor_id", lg_config_k)
     return (fn.traffic_keys(sessions).groupBy(*rp.KEY)
-            .agg(F.approx_count_distinct("visitor_id", rsd).cast("double").alias("visitors_estimate")))
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("visitors_estimate")))
 
 
 def approx_days_to_close_p90(sessions: DataFrame, leads: DataFrame, p: float = 0.9,
@@ -508,41 +514,78 @@ def report_consistency_checks(sessions: DataFrame, leads: DataFrame, feeds,
 
 # ------------------------------------------------------------ channel paths
 
-def conversion_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per distinct lead with a visitor: the collapsed ``source/medium`` path of
-    its visitor's visits up to the lead, ``(none)`` without visits.
+# Steps by which paths with equally many leads are compared before any full path is built.
+PATH_HEAD_STEPS = 50
 
-    Consecutive equal labels collapse, so only visits whose label differs
-    from the previous visit's (found with an ordered scan over the visitor's
-    timeline) are joined to the visitor's leads.  The path of one lead is as
-    long as its visitor's collapsed history; it is assembled per lead.
-    """
+
+def path_steps(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """The ``source/medium`` labels that visitors with a lead went through, in
+    order and numbered from 1; consecutive equal labels are one step."""
     label = F.concat(F.coalesce("source", F.lit("(null)")), F.lit("/"), F.coalesce("medium", F.lit("(null)")))
-    order = [F.col(c).asc_nulls_last() for c in ("source", "medium", "campaign")]
-    visits = (sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-              .select("visitor_id", "visit_date", "source", "medium", "campaign", label.alias("label")))
-    last_key = F.struct("visit_date", *[x for c in ("source", "medium", "campaign")
-                                        for x in (F.col(c).isNull(), F.col(c))])
+    tags = ("source", "medium", "campaign")
+    order = [F.col(c).asc_nulls_last() for c in tags]
+    visits = (tc.visits_of_lead_visitors(sessions, leads)
+              .select("visitor_id", "visit_date", *tags, label.alias("label"), F.lit(1).alias("_one")))
+    last_key = F.struct("visit_date", *[x for c in tags for x in (F.col(c).isNull(), F.col(c))])
     prev = ordered_scan(visits, "visitor_id", "visit_date", order, "label", "_prev", how="last",
                         include_current=False, pick_key=last_key, pick="max")
     changes = prev.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("label")))
-    lead_rows = tc.distinct_leads(leads).where(F.col("visitor_id").isNotNull())
-    key = F.struct("visit_date", *[x for c in ("source", "medium", "campaign")
-                                   for x in (F.col(c).isNull(), F.coalesce(F.col(c), F.lit("")))], "label")
-    steps = (lead_rows.select("lead_id", "visitor_id", "created_at")
-             .join(changes.select("visitor_id", "visit_date", key.alias("k")), "visitor_id")
-             .where(F.col("visit_date") <= F.col("created_at"))
-             .groupBy("lead_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list("k")),
-                                                              lambda s: s["label"]), " > ").alias("path")))
-    return (lead_rows.join(steps, "lead_id", "left")
-            .select("lead_id", "status_id", "amount", F.coalesce("path", F.lit("(none)")).alias("path")))
+    numbered = ordered_scan(changes, "visitor_id", "visit_date", order, "_one", "step", how="sum")
+    return numbered.select("visitor_id", "visit_date", "step", "label")
+
+
+def path_groups(steps: DataFrame, leads: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Leads, purchases and revenue per distinct path, without any path's text.
+
+    A lead's path is the first ``steps`` steps of its visitor.  Equal paths are
+    told by that number and two running sums of 64-bit hashes of (step, label).
+    ``visitor_id`` is one visitor who took the path.
+    """
+    def digest(*of):
+        return F.xxhash64(*of).cast("decimal(20,0)")
+
+    rows = steps.select("visitor_id", F.col("visit_date").alias("_t"), "step", F.lit(0).alias("_kind"),
+                        F.lit(1).alias("_one"), digest("step", "label").alias("_a"), digest("label", "step").alias("_b"))
+    lead_rows = (tc.distinct_leads(leads).where(F.col("visitor_id").isNotNull())
+                 .select("visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), "status_id", "amount"))
+    scanned = ordered_scan(rows.unionByName(lead_rows, allowMissingColumns=True), "visitor_id", "_t",
+                           [F.col("_kind"), F.col("step")], ["_one", "_a", "_b"], ["steps", "digest_a", "digest_b"],
+                           how="sum", emit=F.col("_kind") == 1)
+    won = F.col("status_id") == F.lit(cfg.won_status)
+    return (scanned.groupBy("steps", "digest_a", "digest_b")
+            .agg(F.min("visitor_id").alias("visitor_id"), F.count(F.lit(1)).alias("leads"),
+                 F.count(F.when(won, F.lit(1))).alias("purchases"),
+                 F.coalesce(F.sum(F.when(won, F.col("amount"))), F.lit(0)).cast("long").alias("revenue")))
+
+
+def _with_path(groups: DataFrame, steps: DataFrame) -> DataFrame:
+    """Adds ``path``, the text of each group's steps found in ``steps``; ``(none)`` without any."""
+    taken = steps.select("visitor_id", "step", "label")
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("step").isNotNull(),
+                                                                      F.struct("step", "label")))),
+                                    lambda s: s["label"]), " > ")
+    return (groups.join(taken.withColumnRenamed("visitor_id", "_owner"),
+                        (F.col("visitor_id") == F.col("_owner")) & (F.col("step") <= F.col("steps")), "left")
+            .groupBy(*groups.columns).agg(F.when(F.col("steps") == 0, F.lit("(none)")).otherwise(text).alias("path")))
 
 
 def top_conversion_paths(sessions: DataFrame, leads: DataFrame, n: int = 20,
                          cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The ``n`` channel paths with most leads, with purchases and revenue."""
-    won = F.col("status_id") == F.lit(cfg.won_status)
-    return (conversion_paths(sessions, leads).groupBy("path")
-            .agg(F.count(F.lit(1)).alias("leads"), F.count(F.when(won, F.lit(1))).alias("purchases"),
-                 F.coalesce(F.sum(F.when(won, F.col("amount"))), F.lit(0)).cast("long").alias("revenue"))
-            .orderBy(F.col("leads").desc(), F.col("path").asc()).limit(n))
+    """The ``n`` channel paths with most leads, with purchases and revenue.
+
+    Paths are counted by digest.  Only those with enough leads are compared as
+    text, first by their opening steps, and only paths that can still be in the
+    result are built in full: a visitor with a very long history costs a long
+    text only where that text is part of the report.
+    """
+    steps = checkpointed(path_steps(sessions, leads))
+    groups = checkpointed(path_groups(steps, leads, cfg))
+    fewest = groups.orderBy(F.col("leads").desc()).limit(n).agg(F.min("leads")).first()[0]
+    heads = _with_path(groups.where(F.col("leads") >= F.lit(fewest)), steps.where(F.col("step") <= PATH_HEAD_STEPS))
+    order = [F.col("leads").desc(), F.col("path").asc()]
+    first = heads.orderBy(*order).limit(n).select("leads", "path").collect()
+    if first:
+        head = F.lit(first[-1]["path"])
+        heads = heads.where((F.col("leads") > F.lit(fewest)) | (F.col("path") <= head) | F.col("path").startswith(head))
+    return (_with_path(heads.drop("path"), steps).select("path", "leads", "purchases", "revenue")
+            .orderBy(*order).limit(n))
