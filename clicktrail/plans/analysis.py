@@ -262,24 +262,32 @@ def campaign_start_organic_lift(sessions: DataFrame, feeds,
     """Organic visitors in the ``days`` before and from each campaign's first
     positive spend day.
 
-    Distinct counts over a week cannot be added from days, so each organic
-    (visitor, day) row is copied to the start dates whose windows cover it
-    -- a fixed 2 × ``days`` copies -- and joined to the distinct start dates
-    only, which are bounded by the calendar.
+    Distinct counts over a week cannot be added from days.  Instead each visit
+    day stands for the start dates to which it is its visitor's nearest visit
+    on that side, so a visitor counts once per start date.  Those dates form one
+    range a side; range starts and ends are summed per day, and a running total over the
+    calendar gives the visitors of every date.
     """
     starts = (sp.union_ad_feeds(feeds).where(_all_not_null(UTM) & (F.col("daily_spent") > 0))
               .groupBy(*UTM).agg(F.min("spend_date").alias("start_date")))
-    start_days = starts.select("start_date").distinct()
-    org = _organic_visitor_days(sessions, cfg)
-    offsets = F.explode(F.sequence(F.lit(-days + 1), F.lit(days)))
-    # offset k: the visit day is start - k.  k in 1..days is "before", k in -(days-1)..0 is "after".
-    cov = (org.select("visitor_id", "day", offsets.alias("k"))
-           .select("visitor_id", F.date_add("day", F.col("k")).alias("start_date"),
-                   (F.col("k") > 0).alias("before")))
-    counts = (cov.join(start_days, "start_date")
-              .groupBy("start_date")
-              .agg(F.count_distinct(F.when(F.col("before"), F.col("visitor_id"))).alias("organic_before"),
-                   F.count_distinct(F.when(~F.col("before"), F.col("visitor_id"))).alias("organic_after")))
+    visits = Window.partitionBy("visitor_id").orderBy("day")
+    d = F.col("day")
+    near = _organic_visitor_days(sessions, cfg).select(
+        "day",
+        F.greatest(F.date_add(F.lag("day").over(visits), 1), F.date_sub(d, days - 1)).alias("after_from"),
+        F.least(F.lead("day").over(visits), F.date_add(d, days)).alias("before_to"))
+
+    def edge(day, before, after):
+        return F.struct(day.alias("start_date"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+
+    edges = near.select(F.inline(F.array(
+        edge(F.col("after_from"), 0, 1), edge(F.date_add(d, 1), 1, -1), edge(F.date_add("before_to", 1), -1, 0))))
+    dates = starts.select("start_date", F.lit(0).alias("before"), F.lit(0).alias("after")).distinct()
+    per_day = edges.unionByName(dates).groupBy("start_date").agg(F.sum("before").alias("before"),
+                                                                 F.sum("after").alias("after"))
+    calendar = Window.partitionBy(F.lit(0)).orderBy("start_date")  # one row a day
+    counts = per_day.select("start_date", F.sum("before").over(calendar).alias("organic_before"),
+                            F.sum("after").over(calendar).alias("organic_after"))
     j = starts.join(counts, "start_date", "left")
     before = F.coalesce("organic_before", F.lit(0))
     after = F.coalesce("organic_after", F.lit(0))
@@ -478,8 +486,8 @@ def report_consistency_checks(sessions: DataFrame, leads: DataFrame, feeds,
                               cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Totals that must agree across reports after a refresh, one row per check."""
     paid = tc.paid_sessions(sessions, cfg)
-    att = tc.attribute_leads(paid, leads, cfg)
-    agg = rp.aggregate_last_paid_click(sessions, leads, feeds, cfg)
+    att = checkpointed(tc.attribute_leads(paid, leads, cfg))
+    agg = rp.aggregate_last_paid_click(sessions, leads, feeds, cfg, attributed=att)
     feed_total = sp.union_ad_feeds(feeds).agg(F.sum("daily_spent").alias("v"))
 
     def side(name, frame: DataFrame, which: str) -> DataFrame:

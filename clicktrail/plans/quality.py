@@ -1,8 +1,8 @@
 """Data-quality counts for the raw inputs.
 
-Duplicate counts need distinct full rows, so each report first groups the
-raw rows by all their columns (a map-side combined aggregate) and then
-derives every count from those groups weighted by their size.
+Duplicate counts need distinct full rows, so each report first groups equal
+raw rows (a map-side combined aggregate) and then derives every count from
+those groups weighted by their size.
 """
 
 from __future__ import annotations
@@ -31,22 +31,32 @@ def _count_if(cond, weight="_n"):
     return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0)).cast("long")
 
 
+def _row_digest(df: DataFrame):
+    """SHA-256 of a whole row, so that long texts aren't shuffled to find repeats.
+    Each value is preceded by its length; NULL is a dash."""
+    texts = [F.col(c).cast("string") for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-"))
+                                     for t in texts]), 256))
+
+
 def sessions_quality_report(sessions: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per calendar day of ``received_at``: rows, repeats, missing values,
     off-list spellings of paid media, late arrivals and malformed visitor ids."""
-    groups = sessions.groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_n"))
     med = F.col("medium")
-    offlist = (~is_paid("medium", cfg)) & F.lower(F.trim(med)).isin(list(cfg.paid_media))
-    late = F.col("received_at") > F.col("visit_date") + F.expr("INTERVAL 1 HOUR")
-    return (groups.groupBy(to_day("received_at").alias("received_day"))
+    counted = {
+        "null_visit_date": F.col("visit_date").isNull(),
+        "null_source_or_medium": F.col("source").isNull() | med.isNull(),
+        "offlist_paid_medium": (~is_paid("medium", cfg)) & F.lower(F.trim(med)).isin(list(cfg.paid_media)),
+        "late_rows": F.col("received_at") > F.col("visit_date") + F.expr("INTERVAL 1 HOUR"),
+        "bad_visitor_id": ~F.coalesce(F.col("visitor_id").rlike(VISITOR_ID_PATTERN), F.lit(False)),
+    }
+    rows = sessions.select(to_day("received_at").alias("received_day"), _row_digest(sessions).alias("_row"),
+                           *[c.alias(name) for name, c in counted.items()])
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (groups.groupBy("received_day")
             .agg(F.sum("_n").cast("long").alias("rows"),
                  (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
-                 _count_if(F.col("visit_date").isNull()).alias("null_visit_date"),
-                 _count_if(F.col("source").isNull() | med.isNull()).alias("null_source_or_medium"),
-                 _count_if(offlist).alias("offlist_paid_medium"),
-                 _count_if(late).alias("late_rows"),
-                 _count_if(~F.coalesce(F.col("visitor_id").rlike(VISITOR_ID_PATTERN), F.lit(False)))
-                 .alias("bad_visitor_id")))
+                 *[_count_if(F.col(name)).alias(name) for name in counted]))
 
 
 @pandas_udf(T.StringType())

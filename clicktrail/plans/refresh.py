@@ -20,6 +20,9 @@ from clicktrail.plans import reports as rp
 from clicktrail.sources import outputs
 from clicktrail.sources.tables import Inputs
 
+# The session columns that the reports use.
+SESSION_COLUMNS = ["visitor_id", "visit_date", "source", "medium", "campaign"]
+
 DASHBOARD_REPORTS = [
     "last_paid_click_attribution", "aggregate_last_paid_click", "campaign_daily_spend", "source_summary",
     "campaign_detail", "total_visitors", "daily_visitors", "source_visitors", "total_leads",
@@ -60,22 +63,22 @@ def dashboard_refresh(spark: SparkSession, i: Inputs, root: str,
     """Rebuilds every dashboard report into ``root/<report>`` and returns the
     rows written per report.
 
-    The attribution dataset, the all-touch funnel and the per-feed spend are
-    written first and the reports read them back, so the as-of join and the
-    visit-lead reduction run once per refresh, and each report's lineage
-    starts at those tables.
+    Each input is read once, into a copy of the columns that the reports use.
+    The attribution dataset, the all-touch funnel and the spend are written
+    from those copies and shared, so the as-of join and the visit-lead
+    reduction run once per refresh.
     """
-    att_dir = f"{root}/attribute_leads"
-    outputs.write_versioned(tc.attribute_leads(tc.paid_sessions(i.sessions, cfg), i.leads, cfg), att_dir)
-    attributed = outputs.read_versioned(spark, att_dir)
-    shared = {}
-    for part, df in rp.shared_dashboard_parts(i.sessions, i.leads, i.feeds, cfg).items():
-        outputs.write_versioned(df, f"{root}/_shared_{part}")
-        shared[part] = outputs.read_versioned(spark, f"{root}/_shared_{part}")
-    counts = []
-    for name, df in dashboard_frames(i, attributed, cfg, shared).items():
+    def stored(name: str, df: DataFrame) -> DataFrame:
         outputs.write_versioned(df, f"{root}/{name}")
-        counts.append((name, outputs.read_versioned(spark, f"{root}/{name}").count()))
+        return outputs.read_versioned(spark, f"{root}/{name}", df.schema)
+
+    i = Inputs(sessions=stored("_input_sessions", i.sessions.select(*SESSION_COLUMNS)),
+               leads=stored("_input_leads", i.leads),
+               feeds={feed: stored(f"_input_{feed}", df) for feed, df in i.feeds.items()})
+    attributed = stored("attribute_leads", tc.attribute_leads(tc.paid_sessions(i.sessions, cfg), i.leads, cfg))
+    shared = {part: stored(f"_shared_{part}", df)
+              for part, df in rp.shared_dashboard_parts(i.sessions, i.leads, i.feeds, cfg).items()}
+    counts = [(name, stored(name, df).count()) for name, df in dashboard_frames(i, attributed, cfg, shared).items()]
     schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktrail.operators import lead_state as ls
+from clicktrail.operators import touches
 from clicktrail.plans import jobs, refresh, reports
 from clicktrail.sources import ingest, outputs
 from clicktrail.sources.tables import load_inputs
@@ -94,13 +95,16 @@ def test_upsert_is_incremental_and_idempotent(spark, out_root, tmp_path):
 
 
 def test_dashboard_refresh_writes_every_report(spark, out_root):
-    base = data_dir("sf0.001")
+    base = data_dir("odd")
     counts = {r["report"]: r["rows"] for r in jobs.dashboard_refresh(spark, base).collect()}
     assert set(counts) == set(refresh.DASHBOARD_REPORTS)
     i = load_inputs(spark, base)
-    assert counts["last_paid_click_attribution"] == reports.last_paid_click(i.sessions, i.leads).count()
-    assert counts["campaign_detail"] == reports.campaign_detail(i.sessions, i.leads, i.feeds).count()
-    assert counts["total_visitors"] == 1
+    attributed = touches.attribute_leads(touches.paid_sessions(i.sessions), i.leads)
+    (tag,) = os.listdir(os.path.join(out_root, "dashboard_refresh"))
+    for name, report in refresh.dashboard_frames(i, attributed).items():
+        table = outputs.read_versioned(spark, os.path.join(out_root, "dashboard_refresh", tag, name))
+        rows = sorted(map(repr, table.collect()))
+        assert rows == sorted(map(repr, report.collect())) and len(rows) == counts[name], name
 
 
 def test_main_reports_are_written_as_tables(spark, out_root):
