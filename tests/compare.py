@@ -1,11 +1,17 @@
-"""Result comparison for the report tests: multisets of rows, floats within a tolerance."""
+"""Sample tables and result comparison for the report tests: multisets of rows, floats within a tolerance."""
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 
+def data_dir(name: str) -> str:
+    """Folder of one sample of the input tables under ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(sql: str, base_dir: str, tables=("sessions", "leads", "vk_ads", "ya_ads", "lead_updates")):
     con = duckdb.connect()
     for t in tables:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.plans import jobs
 from clicktrail.sources.tables import load_inputs
-from conftest import data_dir
+from compare import data_dir
 
 DAY = "cast(visit_date as date)"
 # Report: its keys, and the distance in visitors allowed for small groups.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicktrail.operators.spend import union_ad_feeds
 from clicktrail.plans import forecasting as fc
 from clicktrail.sources.tables import load_inputs
-from conftest import data_dir
+from compare import data_dir
 
 
 SAMPLES = ["sf0.01", "sf0.1"]

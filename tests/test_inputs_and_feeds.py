@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import DEFAULT_CONFIG
 from clicktrail.plans import reports
 from clicktrail.sources.tables import load_catalog_inputs, load_inputs
-from conftest import data_dir
+from compare import data_dir
 
 
 def test_catalog_tables_give_the_same_report(spark):

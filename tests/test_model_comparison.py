@@ -4,8 +4,7 @@ per-source totals of the position-based and time-decay SQL statements."""
 import pytest
 
 from clicktrail.plans import jobs, report_sql
-from conftest import data_dir
-from compare import diff_rows, duck, spark_rows
+from compare import data_dir, diff_rows, duck, spark_rows
 
 
 def _per_source(sql, base):

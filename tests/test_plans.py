@@ -4,7 +4,7 @@ no Python in the core reports, and the paid filter reaches the Parquet scan."""
 import pytest
 
 from clicktrail.plans import jobs
-from conftest import data_dir
+from compare import data_dir
 
 READ_ONLY = [
     "last_paid_click_attribution", "aggregate_last_paid_click", "top_attributed_sales", "top_campaign_days",

@@ -5,8 +5,7 @@ import pytest
 
 from clicktrail.plans import analysis_sql, io_sql, jobs, report_sql
 from clicktrail.streaming import streaming_sql
-from conftest import data_dir
-from compare import diff_rows, duck, spark_rows
+from compare import data_dir, diff_rows, duck, spark_rows
 
 ORDERED = {"top_attributed_sales", "top_campaign_days", "top_conversion_paths"}
 SQL = {**report_sql.BY_REPORT, **analysis_sql.BY_REPORT, **io_sql.BY_REPORT, **streaming_sql.BY_REPORT}

@@ -15,7 +15,7 @@ from clicktrail.operators import touches as tc
 from clicktrail.plans import reports as rp
 from clicktrail.sources.tables import load_inputs, table_path
 from clicktrail.streaming import streams as st
-from conftest import data_dir
+from compare import data_dir
 
 ROUNDS = 3
 

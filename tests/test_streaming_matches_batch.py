@@ -3,7 +3,7 @@
 import pytest
 
 from clicktrail.plans import jobs
-from conftest import data_dir
+from compare import data_dir
 
 
 @pytest.mark.parametrize("live, batch", [

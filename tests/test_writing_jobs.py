@@ -10,7 +10,7 @@ from clicktrail.operators import touches
 from clicktrail.plans import jobs, refresh, reports
 from clicktrail.sources import ingest, outputs
 from clicktrail.sources.tables import load_inputs
-from conftest import data_dir
+from compare import data_dir
 
 
 @pytest.fixture()
