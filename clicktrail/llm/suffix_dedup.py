@@ -47,10 +47,10 @@ BLOCK = 4096
 BLOCK_KEYS = 1 << 31
 
 #: Bytes of text hashed at a time; each takes some 100 bytes of memory meanwhile.
-HASHED_BYTES = 1 << 20
+HASHED_BYTES = 1 << 19
 
 #: Bytes of runs sorted at a time; a block is not cut.
-SORTED_BYTES = 3 << 20
+SORTED_BYTES = 2 << 20
 
 #: Places in texts that may be broadcast.
 BROADCAST_PLACES = 3_000_000
