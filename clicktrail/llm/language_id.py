@@ -7,6 +7,9 @@ documents.  How much the other kinds can be trusted isn't assumed but counted:
 grouped sums of the texts' own probabilities say which languages a declaration,
 a suffix or a host goes with.  A host with few texts leans on its domain, and
 that on the whole corpus.
+
+A background in which all trigrams are equally likely competes with the
+languages, so that a text which fits none of them stays unnamed.
 """
 
 from __future__ import annotations
@@ -30,6 +33,12 @@ TRIGRAMS = 60
 #: Texts that a group needs to weigh as much as what it leans on.
 LEAN = 20.0
 
+#: Least share of a language's trigrams that is left to those its labelled texts don't have.
+UNSEEN = 0.01
+
+#: Weight of the background against a language before a text is read; two or three strange trigrams don't outweigh it.
+BACKGROUND = 1e-4
+
 #: Unknown language.
 UNKNOWN = "und"
 
@@ -82,11 +91,13 @@ def trigram_model(labelled: DataFrame, most: int = 20_000) -> tuple[list[str], n
     share = min(1.0, most / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     languages = sorted(row["language"] for row in chosen.select("language").distinct().collect())
-    counts = np.full((len(languages), BUCKETS + 1), 0.5)
+    counts = np.zeros((len(languages), BUCKETS + 1))
     summed = chosen.select("text", "language").mapInArrow(_counter(languages), "language long, bucket long, n long")
     for row in summed.groupBy("language", "bucket").agg(F.sum("n").alias("n")).collect():
         counts[row["language"], row["bucket"]] += row["n"]
-    model = np.log(counts / counts.sum(1, keepdims=True))
+    total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
+    unseen = np.where(total > 0, np.maximum(UNSEEN, kinds / np.maximum(total + kinds, 1)), 1.0)
+    model = np.log((1 - unseen) * counts / np.maximum(total, 1) + unseen / BUCKETS)
     model[:, BUCKETS] = 0
     return languages, model
 
@@ -103,8 +114,9 @@ def _reader(model):
                     return sums[ends] - sums[starts]
 
                 known = summed(classes < BUCKETS)
-                scores = np.stack([summed(row[classes]) for row in model.value], axis=1)
+                scores = np.stack([*[summed(row[classes]) for row in model.value], -np.log(BUCKETS) * known], axis=1)
                 scores *= (np.minimum(known, TRIGRAMS) / np.maximum(known, 1))[:, None]
+                scores[:, -1] += np.log(BACKGROUND)
                 scores = np.exp(scores - scores.max(1, keepdims=True))
                 scores /= scores.sum(1, keepdims=True)
                 width = scores.shape[1]
@@ -114,23 +126,23 @@ def _reader(model):
     return read
 
 
-def _leaning(texts: DataFrame, key: str, languages: int, on: Column) -> DataFrame:
-    """Per value of ``key`` the shares of languages among its texts, leaning on ``on`` where texts are few."""
-    sums = [F.sum(F.col("by_text")[i]).alias(f"s{i}") for i in range(languages)]
+def _leaning(texts: DataFrame, key: str, classes: int, on: Column) -> DataFrame:
+    """Per value of ``key`` the shares of languages and background among its texts, leaning on ``on`` where texts are few."""
+    sums = [F.sum(F.col("by_text")[i]).alias(f"s{i}") for i in range(classes)]
     grouped = texts.where(F.col(key).isNotNull()).groupBy(key).agg(*sums, F.count("*").alias("n"), F.first(on).alias("_on"))
-    return grouped.select(key, F.array(*[(F.col(f"s{i}") + LEAN * F.col("_on")[i]) / (F.col("n") + LEAN) for i in range(languages)]).alias(f"by_{key}"))
+    return grouped.select(key, F.array(*[(F.col(f"s{i}") + LEAN * F.col("_on")[i]) / (F.col("n") + LEAN) for i in range(classes)]).alias(f"by_{key}"))
 
 
 def identified(texts: DataFrame, languages: list[str], model: np.ndarray, least: float = 0.5) -> DataFrame:
-    """``texts`` with ``language``, ``confidence`` and ``by_text`` (the text's own probabilities, in order of ``languages``).
+    """``texts`` with ``language``, ``confidence`` and ``by_text`` (the text's own probabilities, in order of ``languages``, and last that of the background).
 
     ``texts`` has ``text``, ``declared`` (language of the markup), ``suffix``
     (of the address), ``host`` and ``domain``, any of which may be null.  The
     language is ``und`` if the text has no letters or no language reaches
-    ``least``.  All columns but ``text`` are kept, repeated rows too.
+    ``least`` against the others and the background.  All columns but ``text`` are kept, repeated rows too.
     """
-    count = len(languages)
-    if not count:
+    count = len(languages) + 1
+    if not languages:
         return texts.drop("text").withColumns({"language": F.lit(UNKNOWN), "confidence": F.lit(0.0), "by_text": F.array().cast("array<double>")})
     evidence = [name for name in texts.columns if name != "text"]
     kinds = ", ".join(f"`{field.name}`: {field.dataType.simpleString()}" for field in texts.drop("text").schema)
@@ -154,9 +166,9 @@ def identified(texts: DataFrame, languages: list[str], model: np.ndarray, least:
         return (F.col("by_text")[i] + 1e-12) * prior[i] * added[0] * added[1]
 
     read = read.withColumn("weights", F.array(*[weight(i) for i in range(count)]))
-    best = F.array_max("weights")
+    best = F.array_max(F.slice("weights", 1, len(languages)))
     confidence = F.when(F.col("trigrams") > 0, best / F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)).otherwise(0.0)
-    named = F.element_at(F.array(*[F.lit(name) for name in languages]), F.array_position("weights", best).cast("int"))
+    named = F.element_at(F.array(*[F.lit(name) for name in [*languages, UNKNOWN]]), F.array_position("weights", best).cast("int"))
     read = read.withColumn("confidence", confidence)
     return read.withColumn("language", F.when(F.col("confidence") >= least, named).otherwise(UNKNOWN)).select(*evidence, "language", "confidence", "by_text")
 

@@ -26,6 +26,16 @@ def test_texts_markup_and_hosts_speak_together(spark, prose):
     assert {row["language"] for row in identified(texts, *trigram_model(spark.createDataFrame([], "text string, language string"))).collect()} == {"und"}
 
 
+def test_texts_in_none_of_the_languages_are_unknown(spark, prose):
+    labelled = [(" ".join(prose.draw.choices(text.split(), k=12)), language) for language, text in SENTENCES.items() for _ in range(60)]
+    languages, model = trigram_model(spark.createDataFrame(labelled, "text string, language string"))
+    junk = " ".join("".join(prose.draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12))  # random letters, made up for the test
+    strange = ["kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan", "все люди рождаются свободными и равными", junk]
+    rows = [(i, text, None, None, "mixed.example", None) for i, text in enumerate([*strange, *SENTENCES.values()])]
+    found = identified(spark.createDataFrame(rows, SCHEMA.removesuffix(", language string")), languages, model).collect()
+    assert [row["language"] for row in sorted(found, key=lambda row: row["id"])] == ["und", "und", "und", "en", "de", "fr"]
+
+
 def test_evidence_of_a_page(spark):
     html = "<html class=a lang='FR-fr'><script>var x='<p>';</script><p>Bon<br>jour</p></html>"
     page = spark.createDataFrame([("https://www.Example.co.fr:80/a?b", html), (None, None), ("nowhere", "<p>")], "url string, html string")
