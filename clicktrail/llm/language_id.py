@@ -27,6 +27,9 @@ from clicktrail.llm.common import checkpointed, slices, small_or_shuffled
 #: Classes that byte trigrams are counted in.
 BUCKETS = 1 << 14
 
+#: Steps in which the share of texts to learn from is set.
+HASHES = 1 << 40
+
 #: Trigrams of a text that count in full; the evidence of longer texts is scaled to so many, as they aren't independent.
 TRIGRAMS = 60
 
@@ -81,18 +84,25 @@ def _counter(languages: list[str]):
     return count
 
 
-def trigram_model(labelled: DataFrame, most: int = 20_000) -> tuple[list[str], np.ndarray]:
+def _sampled(labelled: DataFrame, most: int) -> tuple[list[str], DataFrame]:
+    """All languages of ``labelled``, and about ``most`` distinct texts of each, chosen by hash."""
+    labelled = labelled.where("language is not null and text is not null").select("text", "language", F.xxhash64("text").alias("hash"))
+    texts = {row["language"]: row["n"] for row in labelled.groupBy("language").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    parts = [(language, HASHES if n <= most else 1 + HASHES * most // n) for language, n in texts.items()]
+    below = labelled.sparkSession.createDataFrame(parts, "language string, below long")
+    chosen = labelled.join(F.broadcast(below), "language").where(F.pmod("hash", F.lit(HASHES)) < F.col("below"))
+    return sorted(texts), chosen.dropDuplicates(["language", "hash"]).select("text", "language")
+
+
+def trigram_model(labelled: DataFrame, most: int = 5_000) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-likelihood of each trigram class under each (the last class says nothing).
 
-    Learns from about ``most`` rows of ``labelled`` (``text``, ``language``),
-    chosen by hash; a language needs one of them.
+    Knows every language of ``labelled`` (``text``, ``language``), however rare,
+    and learns each from about ``most`` distinct texts, or all if it has fewer.
     """
-    labelled = labelled.where("language is not null and text is not null")
-    share = min(1.0, most / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    languages = sorted(row["language"] for row in chosen.select("language").distinct().collect())
+    languages, chosen = _sampled(labelled, most)
     counts = np.zeros((len(languages), BUCKETS + 1))
-    summed = chosen.select("text", "language").mapInArrow(_counter(languages), "language long, bucket long, n long")
+    summed = chosen.mapInArrow(_counter(languages), "language long, bucket long, n long")
     for row in summed.groupBy("language", "bucket").agg(F.sum("n").alias("n")).collect():
         counts[row["language"], row["bucket"]] += row["n"]
     total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)

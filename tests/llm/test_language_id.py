@@ -1,4 +1,4 @@
-from clicktrail.llm.language_id import identified, markup_evidence, trigram_model
+from clicktrail.llm.language_id import _sampled, identified, markup_evidence, trigram_model
 from pyspark.sql import functions as F
 
 SENTENCES = {
@@ -36,6 +36,17 @@ def test_texts_in_none_of_the_languages_are_unknown(spark, prose):
     assert [row["language"] for row in sorted(found, key=lambda row: row["id"])] == ["und", "und", "und", "en", "de", "fr"]
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark, prose):
+    rare = [(f"{text} {i}", language) for language, text in SENTENCES.items() if language != "en" for i in range(3)]
+    common = [(prose.text(8), "en") for _ in range(3000)] + [(SENTENCES["en"], "en")] * 3000
+    labelled = spark.createDataFrame([*common, *rare], "text string, language string")
+    languages, chosen = _sampled(labelled, 100)
+    texts = [(row["text"], row["language"]) for row in chosen.collect()]
+    assert languages == ["de", "en", "fr"] == trigram_model(labelled, 100)[0]
+    assert set(rare) <= set(texts) and len(set(texts)) == len(texts)
+    assert 50 <= len(texts) - len(rare) <= 150
+
+
 def test_evidence_of_a_page(spark):
     html = "<html class=a lang='FR-fr'><script>var x='<p>';</script><p>Bon<br>jour</p></html>"
     page = spark.createDataFrame([("https://www.Example.co.fr:80/a?b", html), (None, None), ("nowhere", "<p>")], "url string, html string")
