@@ -135,26 +135,57 @@ def mixed(docs: DataFrame, quotas: dict, readings: int = 2, seed: int = 0) -> Da
         plan.append((key, full, part, 1 + totals[key]["rows"] // BUCKET, FITTED * (1 + size // totals[key]["rows"]), shares))
     readings_of = rows.sparkSession.createDataFrame(
         plan, "pattern string, full long, part long, buckets long, near long, shares array<struct<source: string, upto: long>>")
-    laid = _laid_out(rows.join(F.broadcast(readings_of), "pattern"))
-    near = (F.col("size") > 0) & (F.col("part") > 0) & (F.abs(F.col("begins") - F.col("part")) <= F.col("near"))
-    laid = checkpointed(laid.withColumn("edge", near))
+    laid = _laid_out(rows.join(F.broadcast(readings_of), "pattern")).withColumn("long", F.lit(None).cast("boolean"))
+    laid = _long_ones_settled(checkpointed(laid))
+    edge = F.col("long").isNull() & (F.col("size") > 0) & (F.col("part") > 0) & (F.abs(F.col("begins") - F.col("part")) <= F.col("near"))
     schema = laid.schema.add("extra", "boolean")
-    fitted = laid.where("edge").groupBy("pattern").applyInPandas(_fit, schema)
-    result = laid.where("not edge").withColumn("extra", F.col("begins") < F.col("part")).unionByName(fitted)
-    before = F.col("full") * F.col("begins") + F.least("begins", "part")
+    fitted = laid.where(edge).groupBy("pattern").applyInPandas(_fit, schema)
+    result = laid.where(~edge).withColumn("extra", F.coalesce("long", F.col("begins") < F.col("part"))).unionByName(fitted)
     readings_taken = F.when(F.col("size") > 0, F.col("full") + F.col("extra").cast("long")).otherwise(F.lit(0))
     taken = F.col("size") * readings_taken
-    stretch = F.coalesce(F.get(F.filter("shares", lambda share: share["upto"] > before), F.lit(0)), F.try_element_at("shares", F.lit(-1)))
+    if any(len(shares) > 1 for *_, shares in plan):
+        result = _laid_out(checkpointed(result.drop("begins", "bucket")), taken)
+    stretch = F.coalesce(F.get(F.filter("shares", lambda share: (share["upto"] > F.col("begins")) | (F.size("shares") == 1)), F.lit(0)), F.try_element_at("shares", F.lit(-1)))
     return result.select(*[F.col(name) for name in kept], taken.alias("taken"),
                          readings_taken.cast("int").alias("readings"), F.when(taken > 0, stretch["source"]).alias("taken_for"))
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``begins``: the words before each document in the seeded order of its pattern."""
+def _long_ones_settled(laid: DataFrame) -> DataFrame:
+    """``laid`` with no long document across the end of a partial reading.
+
+    Such a document leaves the line, as do those after it that are too long for
+    the words it leaves open, and the documents behind it move up.  If those
+    have too few words, it is read (``long`` is true) and the partial reading
+    ends so much earlier.  What is open at least halves on average each time.
+    """
+    length = F.col("near") / 2
+    across = (F.col("begins") < F.col("part")) & (F.col("begins") + F.col("size") > F.col("part")) & (F.col("size") > length)
+    while True:
+        found = laid.where(F.col("long").isNull() & across).select("pattern", "begins", "size", "part", "near").collect()
+        if not found:
+            return laid
+        ends = laid.sparkSession.createDataFrame(
+            [(row["pattern"], row["begins"], row["size"], max(row["part"] - row["begins"], row["near"] // 2)) for row in found],
+            "pattern string, at long, across long, most long")
+        after = laid.join(F.broadcast(ends), "pattern", "left")
+        behind = F.col("long").isNull() & (F.col("begins") >= F.col("at"))
+        words = {row["pattern"]: row["words"] for row in after.where(behind & (F.col("size") <= F.col("most"))).groupBy("pattern").agg(
+            F.sum("size").alias("words")).collect()}
+        read = [row["pattern"] for row in found if words.get(row["pattern"], 0) < row["part"] - row["begins"] and row["size"] <= row["part"]]
+        taken = F.col("pattern").isin(read)
+        itself = (F.col("begins") == F.col("at")) & (F.col("size") == F.col("across"))
+        settled = F.when(behind & taken & itself, True).when(behind & ~taken & (F.col("size") > F.col("most")), False)
+        after = after.withColumn("long", F.coalesce("long", settled)).withColumn("part", F.col("part") - F.when(taken, F.col("across")).otherwise(0))
+        laid = checkpointed(_laid_out(after.drop("begins", "bucket", "at", "across", "most"), F.when(F.col("long").isNull(), F.col("size")).otherwise(0)))
+
+
+def _laid_out(rows: DataFrame, size: Column | None = None) -> DataFrame:
+    """``rows`` with ``begins``: the words before each document in the seeded order of its pattern, each counted as ``size``."""
+    size = F.col("size") if size is None else size
     rows = rows.withColumn("bucket", F.pmod(F.shiftrightunsigned("order", 8), F.col("buckets")))
-    sums = rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"))
+    sums = rows.groupBy("pattern", "bucket").agg(F.sum(size).alias("words"))
     before = Window.partitionBy("pattern").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("pattern", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
     inside = Window.partitionBy("pattern", "bucket").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, -1)
-    running: Column = F.coalesce(F.sum("size").over(inside), F.lit(0))
+    running: Column = F.coalesce(F.sum(size).over(inside), F.lit(0))
     return rows.withColumn("begins", running).join(starts, ["pattern", "bucket"]).withColumn("begins", F.col("begins") + F.col("start")).drop("start")

@@ -34,6 +34,21 @@ def test_mix_comes_near_its_quotas(spark, prose):
     assert sorted((row["id"], row["taken"]) for row in again) == sorted((row["id"], row["taken"]) for row in found)
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_very_long_documents_do_not_exceed_the_quota(spark, prose, share):
+    sizes = {source: [prose.draw.randint(1, 90) for _ in range(2000)] for source in "abcdefgh"}
+    for own in sizes.values():
+        own[0] = sum(own) // 2
+    rows = [(f"{source}{i}", size, [source]) for source, own in sizes.items() for i, size in enumerate(own)]
+    quotas = {source: int(share * sum(own)) for source, own in sizes.items()}
+    found = mixed(spark.createDataFrame(rows, "id string, size long, sources array<string>"), quotas).collect()
+    words = Counter()
+    for row in found:
+        words[row["sources"][0]] += row["taken"]
+    assert len(found) == len(rows)
+    assert all(abs(words[source] - quota) <= 200 for source, quota in quotas.items())
+
+
 def test_mix_of_nothing(spark):
     docs = spark.createDataFrame([], "id long, size long, sources array<string>")
     assert mixed(docs, {"a": 5}).count() == 0
