@@ -17,15 +17,20 @@ from clicktrail.llm.common import checkpointed, shared_folder, small_or_shuffled
 from clicktrail.llm.queries import labelled_languages, source_targets, tokenizer_definition, word_count
 
 
+#: Confidence from which the language of a text overrules its label.
+SURE = 0.9
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language, and names the language where it was missing."""
+    """Drops documents without a recognisable language, and names the language where it was missing or plainly another."""
     none = F.lit(None).cast("string")
     texts = docs.select("doc_id", "text", "lang", none.alias("declared"), none.alias("suffix"), F.col("source").alias("host"), none.alias("domain"))
     found = language_id.identified(texts, *labelled_languages(docs))
-    changed = found.where((F.col("language") == language_id.UNKNOWN) | F.col("lang").isNull()).select("doc_id", "language").distinct()
+    other = (F.col("language") != F.col("lang")) & (F.col("confidence") >= SURE)
+    changed = found.where((F.col("language") == language_id.UNKNOWN) | F.col("lang").isNull() | other).select("doc_id", "language").distinct()
     kept = docs.join(small_or_shuffled(checkpointed(changed)), "doc_id", "left").where(
         F.col("language").isNull() | (F.col("language") != language_id.UNKNOWN))
-    return kept.withColumn("lang", F.coalesce("lang", "language")).select(*docs.columns)
+    return kept.withColumn("lang", F.coalesce("language", "lang")).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import corpus_pipeline
 from clicktrail.llm.language_id import _sampled, identified, markup_evidence, trigram_model
 from pyspark.sql import functions as F
 
@@ -47,6 +48,15 @@ def test_rare_languages_are_learned_and_copies_count_once(spark, prose):
     assert 50 <= len(texts) - len(rare) <= 150
 
 
+def test_wrong_and_missing_labels_are_set_right(spark, prose):
+    rows = [(" ".join(prose.draw.choices(text.split(), k=12)), language) for language, text in SENTENCES.items() for _ in range(60)]
+    rows += [(SENTENCES["fr"], "en"), (SENTENCES["de"], None), ("12 %", "en")]
+    docs = spark.createDataFrame([(i, text, language, "mixed", len(text)) for i, (text, language) in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {row["doc_id"]: row["lang"] for row in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert (kept[180], kept[181]) == ("fr", "de") and 182 not in kept and len(kept) == 182
+
+
 def test_evidence_of_a_page(spark):
     html = "<html class=a lang='FR-fr'><script>var x='<p>';</script><p>Bon<br>jour</p></html>"
     page = spark.createDataFrame([("https://www.Example.co.fr:80/a?b", html), (None, None), ("nowhere", "<p>")], "url string, html string")
