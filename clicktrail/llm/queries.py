@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, sharding, suffix_dedup
+from clicktrail.llm import jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, secret_scan, sharding, suffix_dedup
 from clicktrail.llm.common import WORD, checkpointed
 
 
@@ -111,3 +111,16 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, own: total + own["to"] - own["from"])
     return left.select(F.col("id").alias("doc_id"), (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every text: how many of the three basic kinds, a digest of where those are, and the places of all kinds."""
+    docs = documents(spark, folder).select(F.col("doc_id").alias("id"), "text")
+    found = secret_scan.secrets(docs)
+
+    def number(rank: int):
+        return F.size(F.filter("found", lambda own: own["rank"] == rank)).cast("long").alias("n_" + secret_scan.RULES[rank].kind)
+
+    basic = secret_scan.written(F.filter("found", lambda own: own["rank"] < 3))
+    return found.select(F.col("id").alias("doc_id"), *[number(rank) for rank in range(3)], F.sha2(basic.cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.written(F.col("found")).alias("spans"))
