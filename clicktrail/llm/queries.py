@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm import jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, secret_scan, sharding, suffix_dedup
+from clicktrail.llm import (collocations, jaccard_join, language_id, mixing, packing, quality_classifier, quality_rules, secret_scan,
+                            sharding, suffix_dedup)
 from clicktrail.llm.common import WORD, checkpointed
 
 
@@ -124,3 +125,8 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     basic = secret_scan.written(F.filter("found", lambda own: own["rank"] < 3))
     return found.select(F.col("id").alias("doc_id"), *[number(rank) for rank in range(3)], F.sha2(basic.cast("binary"), 256).alias("base_sha256"),
                         secret_scan.written(F.col("found")).alias("spans"))
+
+
+def text_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of two or three words in each language."""
+    return collocations.collocations(documents(spark, folder))
