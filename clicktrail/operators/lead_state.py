@@ -18,7 +18,7 @@ late cannot bring a deleted lead back) and dropped from the visible table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAD_COLUMNS = ["lead_id", "visitor_id", "created_at", "amount", "closing_reason", "status_id", "updated_at"]
@@ -64,3 +64,17 @@ def visible_leads(state: DataFrame) -> DataFrame:
 def upsert_leads(leads: DataFrame, changes: DataFrame) -> DataFrame:
     """The leads table after applying the whole change feed to the snapshot."""
     return visible_leads(merge_versions(snapshot_versions(leads), change_versions(changes)))
+
+
+def lead_history(leads: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each deal with the time span in which it held.
+
+    Of versions with equal time one counts, as in the current table.  A deal's
+    spans don't overlap; between a delete and a later insert it has none, and
+    the open ones (``valid_to`` NULL) are the rows of :func:`upsert_leads`.
+    """
+    counted = (snapshot_versions(leads).unionByName(change_versions(changes))
+               .groupBy("lead_id", F.col("v.time").alias("valid_from")).agg(F.max("v").alias("v")))
+    ends = F.lead("valid_from").over(Window.partitionBy("lead_id").orderBy("valid_from"))
+    return (counted.withColumn("valid_to", ends).where(~F.col("v.deleted"))
+            .select("lead_id", "valid_from", "valid_to", *[F.col(f"v.{c}").alias(c) for c in PAYLOAD]))

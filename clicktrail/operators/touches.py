@@ -88,21 +88,25 @@ def best_attribution(*parts: DataFrame) -> DataFrame:
     return best.select("lead_id", *[F.col(f"w.{c}").alias(c) for c in ATTRIBUTED_COLUMNS if c != "lead_id"])
 
 
-def attribute_leads(paid: DataFrame, leads: DataFrame,
-                    cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+def attribute_leads(paid: DataFrame, leads: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Last-paid-click: one row per distinct lead_id with the winning paid visit.
 
     The winner is the latest paid visit of the same visitor with
     ``visit_date <= created_at`` (no lookback limit); ties on visit_date go
     to the smallest tags, NULL last.  Leads without such a visit, or with a
     NULL visitor_id or created_at, are absent.
+
+    ``carry`` names further text columns of ``paid`` to return from the winning
+    visit.  They break ties that the tags leave, in the same way.
     """
+    tags = [*UTM, *carry]
     visits = (paid.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
               .select("visitor_id",
                       F.col("visit_date").alias("_t"),
                       F.lit(0).alias("_kind"),
-                      F.struct("visit_date", *UTM).alias("_visit"),
-                      *[F.col(c).alias(f"_o_{c}") for c in UTM]))
+                      F.struct("visit_date", *tags).alias("_visit"),
+                      *[F.col(c).alias(f"_o_{c}") for c in tags]))
     lead_rows = (distinct_leads(leads)
                  .where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
                  .select("visitor_id", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
@@ -111,18 +115,20 @@ def attribute_leads(paid: DataFrame, leads: DataFrame,
     # Visits sort before a lead at the same instant (the bound is inclusive);
     # among visits at one instant the smallest tags (NULL last) come last, so
     # the carried "last visit" is the winner.
-    order = [F.col("_kind"), *[F.col(f"_o_{c}").desc_nulls_first() for c in UTM]]
+    order = [F.col("_kind"), *[F.col(f"_o_{c}").desc_nulls_first() for c in tags]]
     # Within a bucket the last visit in that order is the latest one with the
     # smallest tags: the minimum of this key over the bucket's visits.
     key = F.struct((-wall_micros("_t")).alias("k1"),
-                   tag_order_key("_o_utm_source", "_o_utm_medium", "_o_utm_campaign").alias("k2"))
+                   tag_order_key("_o_utm_source", "_o_utm_medium", "_o_utm_campaign").alias("k2"),
+                   *[part for c in carry for part in (F.col(f"_o_{c}").isNull().alias(f"n_{c}"), F.col(f"_o_{c}"))])
     scanned = ordered_scan(timeline, "visitor_id", "_t", order, "_visit", "_win",
                            how="last", bucket_hours=cfg.timeline_bucket_hours,
                            emit=F.col("_kind") == 1, pick_key=key, pick="min")
     return (scanned.where(F.col("_win").isNotNull())
             .select("lead_id", "visitor_id", F.col("_win.visit_date").alias("visit_date"),
                     *[F.col(f"_win.{c}").alias(c) for c in UTM],
-                    "created_at", "amount", "closing_reason", "status_id"))
+                    "created_at", "amount", "closing_reason", "status_id",
+                    *[F.col(f"_win.{c}").alias(c) for c in carry]))
 
 
 def first_paid_click(paid: DataFrame, leads: DataFrame) -> DataFrame:

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.config import DEFAULT_CONFIG
 from clicktrail.operators import funnel as fn
+from clicktrail.operators import lead_state as ls
 from clicktrail.operators import spend as sp
+from clicktrail.operators import tags as tg
 from clicktrail.operators import touches as tc
 from clicktrail.plans import analysis as an
+from clicktrail.plans import campaign_results as cr
 from clicktrail.plans import channel_models as cm
 from clicktrail.plans import forecasting as fc
 from clicktrail.plans import incremental as inc
@@ -474,3 +477,68 @@ def lead_purchase_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_conversion_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _in(spark, base_dir)
     return an.top_conversion_paths(i.sessions, i.leads)
+
+
+# ------------------------------------------------ outcomes of paid traffic
+
+def landing_page_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return cr.landing_page_results(i.sessions, i.leads)
+
+
+def campaign_payback_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return cr.campaign_payback_days(i.sessions, i.leads, i.feeds)
+
+
+def ad_wear_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return cr.ad_wear_out(i.sessions, i.feeds)
+
+
+def weekday_source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return cr.weekday_source_profile(i.sessions, i.leads, i.feeds)
+
+
+def customer_acquisition_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = _in(spark, base_dir)
+    return cr.customer_acquisition_costs(i.sessions, i.leads, i.feeds)
+
+
+def click_to_close_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = load_inputs(spark, base_dir, with_updates=True)
+    return cr.click_to_close_days(i.sessions, i.leads, i.lead_updates)
+
+
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = load_inputs(spark, base_dir, with_updates=True)
+    return cr.revenue_restatement(i.sessions, i.leads, i.lead_updates)
+
+
+def lead_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the history of all deals as a table and returns it."""
+    i = load_inputs(spark, base_dir, with_updates=True)
+    history, folder = ls.lead_history(i.leads, i.lead_updates), _out(spark, "lead_history", base_dir)
+    outputs.write_versioned(history, folder)
+    return outputs.read_versioned(spark, folder, history.schema)
+
+
+# ------------------------------------------------------- repaired tables
+
+def conform_campaign_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes visits and feeds with clean tags and returns the spellings repaired."""
+    i = _in(spark, base_dir)
+    tables = {"sessions": i.sessions, **i.feeds}
+    for name, rows in tables.items():
+        outputs.write_versioned(tg.with_clean_tags(rows, name), f"{_out(spark, 'conform_campaign_tags', base_dir)}/{name}")
+    return tg.repaired_spellings(tables)
+
+
+def recover_missing_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes visits and feeds with missing campaigns filled in and returns what was filled."""
+    i = _in(spark, base_dir)
+    tables, filled = tg.recovered_campaigns(i.sessions, i.feeds)
+    for name, rows in tables.items():
+        outputs.write_versioned(rows, f"{_out(spark, 'recover_missing_campaigns', base_dir)}/{name}")
+    return tg.recovery_report(filled)

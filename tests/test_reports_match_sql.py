@@ -3,12 +3,12 @@ run by DuckDB over the same Parquet files, on a regular and an odd sample."""
 
 import pytest
 
-from clicktrail.plans import analysis_sql, io_sql, jobs, report_sql
+from clicktrail.plans import analysis_sql, campaign_results_sql, io_sql, jobs, report_sql
 from clicktrail.streaming import streaming_sql
 from compare import data_dir, diff_rows, duck, spark_rows
 
 ORDERED = {"top_attributed_sales", "top_campaign_days", "top_conversion_paths"}
-SQL = {**report_sql.BY_REPORT, **analysis_sql.BY_REPORT, **io_sql.BY_REPORT, **streaming_sql.BY_REPORT}
+SQL = {**report_sql.BY_REPORT, **analysis_sql.BY_REPORT, **io_sql.BY_REPORT, **campaign_results_sql.BY_REPORT, **streaming_sql.BY_REPORT}
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
