@@ -24,12 +24,14 @@ from clicktrail.plans import campaign_results as cr
 from clicktrail.plans import channel_models as cm
 from clicktrail.plans import forecasting as fc
 from clicktrail.plans import incremental as inc
+from clicktrail.plans import nightly as ni
 from clicktrail.plans import quality as qa
 from clicktrail.plans import refresh as rf
 from clicktrail.plans import reports as rp
+from clicktrail.plans import retargeting as rt
 from clicktrail.sources import ingest as ig
 from clicktrail.sources import outputs
-from clicktrail.sources.tables import load_inputs
+from clicktrail.sources.tables import load_catalog_inputs, load_inputs, table_path
 from clicktrail.streaming import streams as st
 
 # The dashboard filter used when the filtered detail view runs as a job.
@@ -542,3 +544,25 @@ def recover_missing_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, rows in tables.items():
         outputs.write_versioned(rows, f"{_out(spark, 'recover_missing_campaigns', base_dir)}/{name}")
     return tg.recovery_report(filled)
+
+
+def nightly_campaign_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    i = load_inputs(spark, base_dir, with_updates=True)
+    return ni.nightly_campaign_report(spark, i, _out(spark, "nightly_campaign_report", base_dir))
+
+
+def merged_feed_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registers the folder's tables in a database of their own and rebuilds the merged dashboard from them."""
+    folder = _out(spark, "merged_feed_dashboard", base_dir)
+    database = f"clicktrail_{folder.rsplit('/', 1)[1]}"
+    spark.sql(f"create database if not exists {database}")
+    for name in ("sessions", "leads", "vk_ads", "ya_ads"):
+        spark.sql(f"create table if not exists {database}.{name} using parquet options (path '{table_path(base_dir, name)}')")
+    return ni.merged_feed_dashboard(spark, load_catalog_inputs(spark, database), folder)
+
+
+def retargeting_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores all visitors without a lead, and writes how well such scores ranked visitors in the last weeks."""
+    i = _in(spark, base_dir)
+    outputs.write_versioned(rt.ranking_quality(i.sessions, i.leads), _out(spark, "retargeting_quality", base_dir))
+    return rt.retargeting_scores(i.sessions, i.leads)
