@@ -154,11 +154,11 @@ def _counts(texts: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
             F.coalesce(F.get("words", F.lit(place)), F.lit(0)).alias(f"word{place}") for place in range(most)]).toArrow()
         ids = own["id"].to_numpy()
         phrases = np.stack([own[f"word{place}"].to_numpy().view(np.uint64) for place in range(most)], axis=1)
-        sent = context.broadcast((ids, word_trie.build(phrases) if len(ids) else None))
+        sent = context.broadcast((ids, tuple(word_trie.build(phrases)) if len(ids) else ()))
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, trie = sent.value
-            total = np.zeros(len(ids), np.int64)
+            ids, arrays = sent.value
+            total, trie = np.zeros(len(ids), np.int64), word_trie.Trie(*arrays) if arrays else None
             for whole in batches:
                 for batch in slices(whole, "text", SLICE):
                     _, _, keys, joined = tokens(batch)

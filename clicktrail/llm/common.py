@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 from collections.abc import Iterator
 
@@ -51,19 +52,26 @@ def small_or_shuffled(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` whose ``column`` holds about ``most`` bytes, whole rows each.
+def release_memory() -> None:
+    """Gives memory that Arrow and numpy have done with back to the system.
 
-    Before each part, memory that Arrow has done with goes back to the system:
-    workers live long, and what they hold adds to their executor's memory.
+    Workers live on between tasks, and what they hold adds to their executor's memory.
     """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of ``batch`` whose ``column`` holds about ``most`` bytes, whole rows each; memory is released after each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
-            pa.default_memory_pool().release_unused()
             yield batch.slice(start, end - start)
+            release_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
