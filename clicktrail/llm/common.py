@@ -19,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows of a side that may be broadcast; each row holds a few numbers.
 BROADCAST_ROWS = 1_000_000
 
+#: Bytes of a table that Spark hands to a Python worker at a time; both sides hold them, Spark twice while it gathers them.
+BATCH_BYTES = 8 << 20
+
 #: Bytes of text that a task splits into words at a time; a longer document goes alone.
 SLICE_BYTES = 1 << 20
 
@@ -42,9 +45,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, where lost executors can't take it."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept in the shared checkpoint folder, where lost executors can't take it.
+
+    While it is computed, Python workers get small batches, which bounds the memory of long texts.
+    """
+    spark, setting = df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+    shared_folder(spark)
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        return df.checkpoint()
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def small_or_shuffled(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

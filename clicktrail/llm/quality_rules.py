@@ -2,10 +2,11 @@
 
 Each rule looks at one property of a text and votes "good", votes "poor" or
 abstains.  How far a rule can be trusted isn't given: expectation-maximisation
-estimates, from the agreement of the votes alone, how often each rule votes
-each way on good and on poor texts (a latent-class model).  A text is kept if
-its posterior probability of being good reaches a threshold, so one stray
-property doesn't discard it as an all-must-pass filter would.
+estimates, from the agreement of the votes alone, how many texts are good and
+how often each rule votes each way on good texts and on each kind of poor ones
+(a latent-class model).  A text is kept if its posterior probability of being
+good reaches a threshold.  So a single "poor" vote that other rules hardly ever
+confirm doesn't discard it, as an all-must-pass filter would.
 
 Votes are few, so texts are counted by their pattern of votes; the model is
 fitted on those counts of all texts, and the posterior is joined back.
@@ -26,12 +27,12 @@ from clicktrail.llm.common import slices, split_words, window_hashes, word_hashe
 #: Words in a repeated passage.
 REPEAT_WINDOW = 8
 
-#: Most that a rule may be taken to find fault with among good texts.
-FALSE_ALARMS = 0.01
+#: Rules find the same kind of fault if they vote "poor" together this often, against the rarer of them.
+AGREEMENT = 0.3
 
 SYMBOLS = r"[#*$%&|<>]"
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letterless", "n_repeat_pairs")
 
 
 def _per_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -57,6 +58,15 @@ def _repeated_words(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return _per_text(np.cumsum(edges[:-1]) > 0, counts)
 
 
+def _repeated_pairs(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pairs of neighbouring words of each text that equal an earlier pair of it."""
+    owner = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    inside = owner[:-1] == owner[1:]
+    keys = (window_hashes(hashes, 2) + owner[:-1] * np.uint64(0x9E3779B97F4A7C15))[inside]
+    first = np.unique(keys, return_index=True)[1]
+    return np.maximum(counts - 1, 0) - np.bincount(owner[:-1][inside][first].astype(np.int64), minlength=len(counts))
+
+
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
     """Lines with a word that equal an earlier line of their text."""
     lists = pc.split_pattern(texts, "\n")
@@ -75,15 +85,18 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(whole, "text"):
             texts = batch.column("text")
             words, counts = split_words(texts)
+            hashes = word_hashes(words)
+            lettered = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
             columns = [
                 counts, _per_text(pc.utf8_length(words).to_numpy(zero_copy_only=False), counts),
                 pc.fill_null(pc.count_substring_regex(texts, SYMBOLS), 0).to_numpy(zero_copy_only=False).astype(np.int64),
-                _repeated_lines(texts), _repeated_words(word_hashes(words), counts)]
+                _repeated_lines(texts), _repeated_words(hashes, counts), _per_text(lettered == 0, counts), _repeated_pairs(hashes, counts)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, columns)], names=["id", *MEASURES])
 
 
 def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per row of ``docs``: its id, words, characters in words, symbols, repeated lines and words in repeated passages.
+    """Per row of ``docs``: its id, words, characters in words, symbols, repeated lines, words in repeated passages,
+    words without a letter and repeated pairs of neighbouring words.
 
     Null and empty texts count 0 throughout; repeated ids keep a row each.
     """
@@ -107,38 +120,53 @@ def rule_votes() -> dict[str, Column]:
         "symbols": _vote((F.col("n_symbols") * 10 > words) | (words == 0), F.col("n_symbols") * 100 <= words),
         "repeated_lines": _vote(F.col("n_dup_lines") >= 3, F.col("n_dup_lines") == 0),
         "repeated_words": _vote(F.col("n_repeat_words") * 5 > words, F.col("n_repeat_words") * 50 <= words),
+        "letterless": _vote(F.col("n_letterless") * 5 > words, F.col("n_letterless") * 50 <= words),
+        "repeated_pairs": _vote(F.col("n_repeat_pairs") * 5 > words * 2, F.col("n_repeat_pairs") * 10 <= words),
     }
 
 
-def fit_votes(votes: np.ndarray, weights: np.ndarray, rounds: int = 200) -> np.ndarray:
+def kinds_of_fault(poor: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Groups of rules, as rows of flags, whose "poor" votes tend to coincide; a rule that no other confirms is in none.
+
+    Without any such group, all rules together are one.
+    """
+    both = np.einsum("pi,pj,p->ij", poor, poor, weights)
+    agree = (both > 0) & (both >= AGREEMENT * np.minimum.outer(np.diag(both), np.diag(both)))
+    for _ in range(len(agree)):
+        agree = agree @ agree
+    groups = np.unique(agree[agree.sum(1) > 1], axis=0)
+    return groups if len(groups) else np.ones((1, poor.shape[1]), bool)
+
+
+def fit_votes(votes: np.ndarray, weights: np.ndarray, rounds: int = 500) -> np.ndarray:
     """Probability that each pattern of ``votes`` (-1, 0, 1 per rule) comes from a good text.
 
-    Expectation-maximisation over two classes; abstaining says nothing.  It
-    starts from the verdict of an all-must-pass filter.  Rules are written to be
-    precise, so none is taken to call more than ``FALSE_ALARMS`` of the good
-    texts poor, and the share of good texts is held at that of texts without
-    fault; this keeps the classes from merging or swapping.  Ten pseudo-votes
-    settle rules that hardly vote.
+    Expectation-maximisation over good texts and one class per kind of fault;
+    abstaining says nothing.  The classes' shares and the rules' votes in each
+    are all estimated.  It starts from texts with a "poor" vote being half
+    good, and half of the kinds of fault whose rules gave it.  Some
+    pseudo-votes settle rules that hardly vote.
     """
     if not len(votes):
         return np.zeros(0)
+    poor = (votes == -1).astype(float)
+    groups = kinds_of_fault(poor, weights)
     kinds = np.stack([votes == kind for kind in (-1, 1)], axis=2).astype(float)
-    belief = 10 * np.array([[0.4, 0.6], [FALSE_ALARMS, 1 - FALSE_ALARMS]])
-    good = np.where((votes == -1).any(1), 0.05, 0.95)
-    share = np.clip((weights * good).sum() / max(weights.sum(), 1), 0.05, 0.95)
-    prior = np.log([[1 - share], [share]])
+    belief = np.array([[1.0, 19.0]] + [[5.0, 5.0]] * len(groups))
+    belong = np.concatenate([np.full((1, len(votes)), 0.5), groups @ poor.T])
+    belong /= belong.sum(0)
     for _ in range(rounds):
-        classes = np.stack([1 - good, good]) * weights
+        classes = belong * weights
+        shares = (classes.sum(1) + 1) / (classes.sum() + len(classes))
         counts = np.einsum("cp,prk->crk", classes, kinds) + belief[:, None, :]
-        alarms = counts[:, :, 0] / counts.sum(2)
-        alarms[1] = np.minimum(alarms[1], FALSE_ALARMS)
-        rates = np.log(np.stack([alarms, 1 - alarms], axis=2))
-        scores = np.einsum("crk,prk->cp", rates, kinds) + prior
-        after = 1 / (1 + np.exp(np.clip(scores[0] - scores[1], -700, 700)))
-        if np.abs(after - good).max() < 1e-9:
+        rates = np.log(counts / counts.sum(2, keepdims=True))
+        scores = np.einsum("crk,prk->cp", rates, kinds) + np.log(shares)[:, None]
+        after = np.exp(scores - scores.max(0))
+        after /= after.sum(0)
+        if np.abs(after - belong).max() < 1e-9:
             break
-        good = after
-    return good
+        belong = after
+    return belong[0]
 
 
 def judged(measures: DataFrame, threshold: float = 0.5) -> DataFrame:

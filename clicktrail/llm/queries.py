@@ -55,8 +55,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measures = quality_rules.text_measures(documents(spark, folder))
     judged = quality_rules.judged(checkpointed(measures))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return judged.select("doc_id", *quality_rules.MEASURES, failed.alias("base_failed"),
-                         (~failed & F.col("kept")).alias("kept"), "quality", "votes")
+    return judged.select("doc_id", *quality_rules.MEASURES[:5], failed.alias("base_failed"),
+                         (~failed & F.col("kept")).alias("kept"), "quality", "votes", *quality_rules.MEASURES[5:])
 
 
 def sharded_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:

@@ -21,8 +21,18 @@ def test_estimates_come_near_the_sets(spark, prose):
 
 
 def test_parts_merge_into_the_whole(spark, prose):
-    long, short = prose.text(3000), prose.text(50)
-    row = spark.createDataFrame([(long, short)], "a string, b string").select(
-        fp.fingerprint(F.col("a")).alias("a"), fp.fingerprint(F.col("b")).alias("b")).select(
-        "a", fp.merged(F.col("a"), F.col("b")).alias("both"), fp.as_text(F.col("b")).alias("text")).first()
-    assert set(row["a"]) <= set(row["both"]) and row["text"].startswith("1:")
+    """Whatever the sizes of the parts, their merged fingerprint keeps exactly the hashes of both that lie below the fraction."""
+    pairs = [(prose.text(a), prose.text(b)) for a, b in [(3000, 50), (200, 200), (255, 9), (3, 1), (1, 1), (2, 0), (0, 0), (1, 400)]] + [(None, "one two")]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        fp.merged(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("merged"),
+        F.array_union(fp.shingle_hashes(F.col("a")), fp.shingle_hashes(F.col("b"))).alias("all")).collect()
+    for row in rows:
+        below = sorted({value for value in row["all"] if value < fp.BOUND})
+        assert row["merged"] == (below or sorted(row["all"])[:1])
+
+
+def test_texts_that_keep_only_their_smallest_hash(spark, prose):
+    texts = [prose.word() for _ in range(40)]
+    rows = spark.createDataFrame([(one, other) for one in texts for other in texts], "a string, b string")
+    found = rows.select("a", "b", fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("likeness")).collect()
+    assert all(row["likeness"] == float(row["a"] == row["b"]) for row in found)

@@ -14,7 +14,9 @@ def counted(text):
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
+    pairs = list(zip(words, words[1:]))
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated),
+            sum(not any(map(str.isalpha, word)) for word in words), len(pairs) - len(set(pairs)))
 
 
 def test_measures_match_plain_counts(spark, odd_texts, prose):
@@ -37,6 +39,19 @@ def test_votes_recover_hidden_classes():
     assert ((fit_votes(patterns, counts.astype(float))[number.ravel()] >= 0.5) == good).mean() > 0.95
 
 
+def test_lone_votes_are_outvoted():
+    """Of 1,000 texts each, two kinds of fault are seen by two rules; a fifth rule calls good texts poor now and then."""
+    draw = np.random.default_rng(2)
+    fault = draw.choice(3, 20_000, p=[0.8, 0.1, 0.1])
+    chance = np.array([[0.002, 0.002, 0.002, 0.002, 0.05], [0.95, 0.6, 0.01, 0.01, 0.05], [0.01, 0.01, 0.9, 0.8, 0.05]])[fault]
+    votes = np.where(draw.random((20_000, 5)) < chance, -1, 1)
+    patterns, number, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    quality = fit_votes(patterns, counts.astype(float))
+    kept, good = quality[number.ravel()] >= 0.5, fault == 0
+    assert quality[(patterns == [1, 1, 1, 1, -1]).all(1)][0] > 0.9
+    assert (kept == good).mean() > 0.98 > 0.97 > ((votes == 1).all(1) == good).mean()
+
+
 def test_classifier_tells_held_out_texts_apart(spark, prose):
     rows = [(i, prose.text(60) if i % 3 else " ".join(prose.word() + prose.draw.choice(["***", "%%"]) for _ in range(60)), int(i % 3 > 0)) for i in range(600)]
     docs = spark.createDataFrame([*[row[:2] for row in rows], (600, None), (601, ""), (602, " ")], "id long, text string")
