@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than space and the ASCII controls 9 to 13.
@@ -67,6 +67,15 @@ def small_or_shuffled(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def set_aside(rows: DataFrame, needed: list[str], results: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``rows`` with all columns but the ``needed`` ones under names that clash with nothing, and the columns that undo it.
+
+    A column named like one of the ``results`` gives way to it.
+    """
+    names = {name: name if name in needed else f"_own_{place}" for place, name in enumerate(rows.columns)}
+    return rows.withColumnsRenamed(names), [F.col(names[name]).alias(name) for name in rows.columns if name not in results]
+
+
 def release_memory() -> None:
     """Gives memory that Arrow and numpy have done with back to the system.
 

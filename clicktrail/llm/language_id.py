@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import checkpointed, slices, small_or_shuffled
+from clicktrail.llm.common import checkpointed, set_aside, slices, small_or_shuffled
 
 #: Classes that byte trigrams are counted in.
 BUCKETS = 1 << 14
@@ -149,11 +149,13 @@ def identified(texts: DataFrame, languages: list[str], model: np.ndarray, least:
     ``texts`` has ``text``, ``declared`` (language of the markup), ``suffix``
     (of the address), ``host`` and ``domain``, any of which may be null.  The
     language is ``und`` if the text has no letters or no language reaches
-    ``least`` against the others and the background.  All columns but ``text`` are kept, repeated rows too.
+    ``least`` against the others and the background.  All columns but ``text`` are kept,
+    unless they are named like the results; repeated rows too.
     """
+    texts, kept = set_aside(texts, ["text", "declared", "suffix", "host", "domain"], ["text", "language", "confidence", "by_text"])
     count = len(languages) + 1
     if not languages:
-        return texts.drop("text").withColumns({"language": F.lit(UNKNOWN), "confidence": F.lit(0.0), "by_text": F.array().cast("array<double>")})
+        return texts.select(*kept, F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"), F.array().cast("array<double>").alias("by_text"))
     evidence = [name for name in texts.columns if name != "text"]
     kinds = ", ".join(f"`{field.name}`: {field.dataType.simpleString()}" for field in texts.drop("text").schema)
     shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -180,7 +182,7 @@ def identified(texts: DataFrame, languages: list[str], model: np.ndarray, least:
     confidence = F.when(F.col("trigrams") > 0, best / F.aggregate("weights", F.lit(0.0), lambda a, b: a + b)).otherwise(0.0)
     named = F.element_at(F.array(*[F.lit(name) for name in [*languages, UNKNOWN]]), F.array_position("weights", best).cast("int"))
     read = read.withColumn("confidence", confidence)
-    return read.withColumn("language", F.when(F.col("confidence") >= least, named).otherwise(UNKNOWN)).select(*evidence, "language", "confidence", "by_text")
+    return read.withColumn("language", F.when(F.col("confidence") >= least, named).otherwise(UNKNOWN)).select(*kept, "language", "confidence", "by_text")
 
 
 def markup_evidence(url: Column, html: Column) -> dict[str, Column]:

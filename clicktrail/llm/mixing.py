@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import checkpointed
+from clicktrail.llm.common import checkpointed, set_aside
 
 #: Documents in a bucket of the seeded order, on average.
 BUCKET = 5_000
@@ -108,10 +108,10 @@ def mixed(docs: DataFrame, quotas: dict, readings: int = 2, seed: int = 0) -> Da
     sources to words.  Documents of no source in ``quotas`` are not taken.
     ``taken`` is ``size`` times ``readings``, none for an empty document; ``taken_for`` names the
     source (of several, each has its stretch of the seeded order).  The same seed gives the same
-    mix.  Other columns are kept.
+    mix.  Other columns are kept, unless they are named like one of these results.
     """
+    docs, kept = set_aside(docs, ["id", "size", "sources"], ["taken", "readings", "taken_for"])
     wanted = F.array_sort(F.array_distinct(F.transform("sources", lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("")))))
-    kept = docs.columns
     rows = checkpointed(docs.withColumn("size", F.coalesce(F.col("size").cast("long"), F.lit(0)))
                         .withColumn("pattern", F.coalesce(F.to_json(wanted), F.lit("[]")))
                         .withColumn("order", F.xxhash64("id", F.lit(seed))))
@@ -146,8 +146,8 @@ def mixed(docs: DataFrame, quotas: dict, readings: int = 2, seed: int = 0) -> Da
     if any(len(shares) > 1 for *_, shares in plan):
         result = _laid_out(checkpointed(result.drop("begins", "bucket")), taken)
     stretch = F.coalesce(F.get(F.filter("shares", lambda share: (share["upto"] > F.col("begins")) | (F.size("shares") == 1)), F.lit(0)), F.try_element_at("shares", F.lit(-1)))
-    return result.select(*[F.col(name) for name in kept], taken.alias("taken"),
-                         readings_taken.cast("int").alias("readings"), F.when(taken > 0, stretch["source"]).alias("taken_for"))
+    return result.withColumns({"taken": taken, "readings": readings_taken.cast("int"), "taken_for": F.when(taken > 0, stretch["source"])}).select(
+        *kept, "taken", "readings", "taken_for")
 
 
 def _long_ones_settled(laid: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import checkpointed
+from clicktrail.llm.common import checkpointed, set_aside
 
 #: Steps in which a round admits movers to a shard.
 STEPS = 512
@@ -86,8 +86,10 @@ def sharded(docs: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
 
     ``docs`` has ``id`` and ``group``; rows with equal groups belong together.
     The numbers of rows in two shards differ by one at most.  Repeated ids stay
-    together; null ids and null groups link nothing.  Other columns are kept.
+    together; null ids and null groups link nothing.  Other columns are kept,
+    unless they are named like the results.
     """
+    docs, kept = set_aside(docs, ["id", "group"], ["shard", "slot"])
     total = docs.count()
     targets = [total // shards + (shard < total % shards) for shard in range(shards)]
     placed = propagated(docs.where("id is not null").select("id", "group"), shards, max(1, total // shards), rounds)
@@ -107,7 +109,7 @@ def sharded(docs: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
     targets = [targets[by_size.index(shard)] for shard in range(shards)]
     number = F.row_number().over(Window.partitionBy(*key).orderBy("id")) - 1
     placed = rows.withColumn("_number", number).join(starts, key).withColumn("_slot", F.col("_start") + F.col("_number"))
-    return _levelled(placed, filled, targets).select(*docs.columns, "shard", "slot")
+    return _levelled(placed, filled, targets).select(*kept, "shard", "slot")
 
 
 def _levelled(rows: DataFrame, filled: list[int], targets: list[int]) -> DataFrame:
