@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ BROADCAST_ROWS = 1_000_000
 BATCH_BYTES = 8 << 20
 
 #: Bytes of text that a task splits into words at a time; a longer document goes alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,6 +87,14 @@ def release_memory() -> None:
         trim(0)
 
 
+def tidy(function: Callable) -> Callable:
+    """``function`` over batches, after which the worker keeps none of its memory."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+    return run
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` whose ``column`` holds about ``most`` bytes, whole rows each; memory is released after each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

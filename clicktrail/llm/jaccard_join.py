@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import checkpointed, slices, small_or_shuffled, split_words, window_hashes, word_hashes
+from clicktrail.llm.common import checkpointed, slices, small_or_shuffled, split_words, tidy, window_hashes, word_hashes
 from clicktrail.llm.components import connected
 
 #: Fragments (a power of two) in which overlaps are counted.
@@ -136,14 +136,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     kind = docs.schema["id"].dataType.simpleString()
     lacking = 1 - percent / 100
     part = min(1.0, max(0.2 + 0.5 * lacking, 1.5 * lacking))  # clearly more than the share of n-grams a linked document may have alone
-    sets = checkpointed(docs.mapInArrow(_summaries(words, part), f"id {kind}, n long, key long, key2 long, first array<long>"))
+    sets = checkpointed(docs.mapInArrow(tidy(_summaries(words, part)), f"id {kind}, n long, key long, key2 long, first array<long>"))
     classes = sets.where("n > 0").groupBy("key", "key2").agg(F.min("id").alias("class"), F.max("n").alias("n"))
     alone = (sets.select("key", F.explode("first").alias("gram")).groupBy("gram").agg(F.min("key").alias("key"), F.max("key").alias("last"))
              .where("key = last").groupBy("key").agg(F.count("*").alias("alone")))
     enough = 100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n")
     left = checkpointed(classes.join(alone, "key", "left").where(enough).select(F.col("class").alias("id")))
     chosen = docs.join(small_or_shuffled(left), "id").select("id", "text")
-    segments = chosen.mapInArrow(_segments(words), f"id {kind}, n long, fragment int, grams array<long>")
+    segments = chosen.mapInArrow(tidy(_segments(words)), f"id {kind}, n long, fragment int, grams array<long>")
     if sets.count() > sets.select("id").distinct().count():
         segments = segments.dropDuplicates(["id", "fragment"])
     segments = checkpointed(segments)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import checkpointed, set_aside, slices, small_or_shuffled
+from clicktrail.llm.common import checkpointed, set_aside, slices, small_or_shuffled, tidy
 
 #: Classes that byte trigrams are counted in.
 BUCKETS = 1 << 14
@@ -102,7 +102,7 @@ def trigram_model(labelled: DataFrame, most: int = 5_000) -> tuple[list[str], np
     """
     languages, chosen = _sampled(labelled, most)
     counts = np.zeros((len(languages), BUCKETS + 1))
-    summed = chosen.mapInArrow(_counter(languages), "language long, bucket long, n long")
+    summed = chosen.mapInArrow(tidy(_counter(languages)), "language long, bucket long, n long")
     for row in summed.groupBy("language", "bucket").agg(F.sum("n").alias("n")).collect():
         counts[row["language"], row["bucket"]] += row["n"]
     total, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
@@ -160,7 +160,7 @@ def identified(texts: DataFrame, languages: list[str], model: np.ndarray, least:
     kinds = ", ".join(f"`{field.name}`: {field.dataType.simpleString()}" for field in texts.drop("text").schema)
     shared = texts.sparkSession.sparkContext.broadcast(model)
     read = checkpointed(texts.select("text", F.struct(*evidence).alias("row")).mapInArrow(
-        _reader(shared), f"row struct<{kinds}>, trigrams long, by_text array<double>").select("row.*", "trigrams", "by_text"))
+        tidy(_reader(shared)), f"row struct<{kinds}>, trigrams long, by_text array<double>").select("row.*", "trigrams", "by_text"))
     voiced = read.where("trigrams > 0")
     total = voiced.agg(F.count("*").alias("n"), *[F.sum(F.col("by_text")[i]).alias(f"s{i}") for i in range(count)]).first()
     overall = [((total[f"s{i}"] or 0) + 1) / (total["n"] + count) for i in range(count)]

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import slices
+from clicktrail.llm.common import slices, tidy
 
 #: Token ends a document; its id in the vocabulary.
 END_ID = 1
@@ -218,4 +218,4 @@ def packed(docs: DataFrame, tokenizer_definition: str, length: int = 2048, id_co
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     schema = SCHEMA.format(id=chosen.schema["doc_id"].dataType.simpleString())
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition)
-    return chosen.mapInArrow(_packer(definition, length, exact), schema).withColumnRenamed("doc_id", id_column)
+    return chosen.mapInArrow(tidy(_packer(definition, length, exact)), schema).withColumnRenamed("doc_id", id_column)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import slices, split_words, window_hashes, word_hashes
+from clicktrail.llm.common import slices, split_words, tidy, window_hashes, word_hashes
 
 #: Words in a repeated passage.
 REPEAT_WINDOW = 8
@@ -103,7 +103,7 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
     schema = f"id {kind}, " + ", ".join(f"{name} long" for name in MEASURES)
-    return chosen.mapInArrow(_measured, schema).withColumnRenamed("id", id_column)
+    return chosen.mapInArrow(tidy(_measured), schema).withColumnRenamed("id", id_column)
 
 
 def _vote(poor: Column, good: Column) -> Column:

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import checkpointed, mixed, slices
+from clicktrail.llm.common import checkpointed, mixed, slices, tidy
 
 #: Bytes in the grams whose smallest hash gathers runs.
 GRAM = 48
@@ -256,7 +256,7 @@ def repeated_spans(docs: DataFrame, span: int = 200) -> DataFrame:
         raise ValueError(f"span must be at least {2 * GRAM} bytes")
     kind = docs.schema["id"].dataType.simpleString()
     texts = docs.select("id", "text").where(F.octet_length("text") >= span)
-    runs = checkpointed(texts.mapInArrow(_runs(span), f"id {kind}, least array<long>, content array<long>, start array<int>, count array<int>"))
+    runs = checkpointed(texts.mapInArrow(tidy(_runs(span)), f"id {kind}, least array<long>, content array<long>, start array<int>, count array<int>"))
     seen = runs.select(F.explode("least").alias("least")).groupBy("least").agg(F.count("*").alias("n")).where("n > 1").select("least")
     seen = checkpointed(seen)
     rows = runs.select("id", F.inline(F.arrays_zip("least", "content", "start", "count")))
@@ -272,9 +272,9 @@ def repeated_spans(docs: DataFrame, span: int = 200) -> DataFrame:
         F.pmod("content", blocks).cast("int").alias("block")).alias("place"))
     places = checkpointed(chosen.groupBy("id").agg(F.collect_list("place").alias("places")))
     strings = _with_places(texts, places, "inner").mapInArrow(
-        _strings(span), f"id {kind}, start int, single boolean, split boolean, least long, block int, string binary")
+        tidy(_strings(span)), f"id {kind}, start int, single boolean, split boolean, least long, block int, string binary")
     ordered = strings.repartition("least", "block").sortWithinPartitions("least", "block")
-    sorted_ = checkpointed(ordered.mapInArrow(_sorter(span), f"id {kind}, from long, to long, hash long, least long, block int"))
+    sorted_ = checkpointed(ordered.mapInArrow(tidy(_sorter(span)), f"id {kind}, from long, to long, hash long, least long, block int"))
     asked = sorted_.where("hash is not null")
     across = asked.groupBy("least", "hash").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high")
     found = [whole, sorted_.where("hash is null").select("id", "from", "to"),
@@ -335,4 +335,4 @@ def without_repeats(docs: DataFrame, span: int = 200, carry: list[str] | None =
     kinds = {field.name: field.dataType.simpleString() for field in docs.schema}
     places = checkpointed(repeated_spans(docs, span))
     return _with_places(docs, places, "left").select("id", "text", "carried", "places").mapInArrow(
-        _keeper(whole_characters), f"id {kinds['id']}, carried {kinds['carried']}, kept binary, removed array<struct<from: long, to: long>>")
+        tidy(_keeper(whole_characters)), f"id {kinds['id']}, carried {kinds['carried']}, kept binary, removed array<struct<from: long, to: long>>")
