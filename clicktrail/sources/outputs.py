@@ -87,11 +87,15 @@ def write_versioned(df: DataFrame, table_dir: str, partition_by: list[str] | Non
 
     The data goes to ``v=<version>``; then a commit marker named by time and
     version is added under ``_commits``.  The newest marker names the live
-    version, so nothing is overwritten or deleted.
+    version, so nothing is overwritten or deleted.  Rows of a partitioned table
+    are first gathered by partition, a large one in several tasks, so that each
+    task writes few files.
     """
     spark = df.sparkSession
     version = version or uuid.uuid4().hex
     target = _join(table_dir, f"v={version}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
