@@ -125,6 +125,7 @@ def campaign_report_order() -> list:
 
 
 def export_report(spark: SparkSession, df: DataFrame, folder: str, order: list, file_name: str) -> DataFrame:
-    """Exports ``df`` as one ordered CSV file and returns its records read back as text."""
-    path = outputs.export_csv(df, folder, order, file_name)
-    return outputs.read_csv_as_text(spark, path, df.columns)
+    """Exports ``df`` as one ordered CSV file and returns its records read back as text from the parts it was joined from."""
+    run = outputs.export_csv_parts(df, folder, order)
+    outputs.join_csv_parts(spark, run, file_name)
+    return outputs.read_csv_parts(spark, run)

@@ -14,6 +14,7 @@ the previous version readable.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -144,44 +145,59 @@ def csv_line(schema: T.StructType) -> Column:
     return F.concat_ws(",", *fields)
 
 
-def export_csv(df: DataFrame, folder: str, order: list, file_name: str = "report.csv") -> str:
-    """Writes ``df`` as one CSV file ``folder/<run id>/file_name`` in the given row order.
+def export_csv_parts(df: DataFrame, folder: str, order: list) -> str:
+    """Writes ``df`` in the given row order as CSV parts, and returns their folder ``folder/<run id>``.
 
     The rows are range-partitioned and sorted by many tasks, each of which
-    writes its stretch of the order as text (:func:`csv_line`).  The parts
-    are then appended to one file behind the header through a small buffer,
-    so neither a task nor the driver ever holds the report.
+    writes its stretch of the order as text (:func:`csv_line`).  The file
+    ``manifest.json``, written last, holds the column names and lists the parts
+    in order, so a folder with a manifest is a complete export.
     """
     spark = df.sparkSession
-    staging = _join(folder, "_staging-" + uuid.uuid4().hex)
-    df.orderBy(*order).select(csv_line(df.schema).alias("line")).write.option("lineSep", LINE_END).text(staging)
-    fs, sp = _fs(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-")]
-    parts.sort(key=lambda part: (int(part.getName().split("-")[1]), part.getName()))
+    run = _join(folder, uuid.uuid4().hex)
+    df.orderBy(*order).select(csv_line(df.schema).alias("line")).write.option("lineSep", LINE_END).text(f"{run}/parts")
+    parts = [name for name in list_names(spark, f"{run}/parts") if name.startswith("part-")]
+    parts.sort(key=lambda name: (int(name.split("-")[1]), name))
+    write_text(spark, f"{run}/manifest.json", json.dumps({"columns": df.columns, "parts": parts}))
+    return run
+
+
+def _manifest(spark: SparkSession, run: str) -> dict:
+    return json.loads(spark.read.text(f"{run}/manifest.json", wholetext=True).first()["value"])
+
+
+def join_csv_parts(spark: SparkSession, run: str, file_name: str) -> str:
+    """Joins the parts of an export behind a header line into the single file ``run/file_name``.
+
+    For readers that need one file.  The bytes pass through a small buffer of
+    this process, so the export is never held, but it is copied by one machine.
+    """
+    manifest = _manifest(spark, run)
+    fs, target = _fs(spark, _join(run, file_name))
     jvm = spark.sparkContext._jvm
-    out = _join(folder, uuid.uuid4().hex, file_name)
-    joined = jvm.org.apache.hadoop.fs.Path(out + ".tmp")
-    target = fs.create(joined, False)
-    target.write(bytearray((",".join(df.columns) + LINE_END).encode("utf-8")))
-    for part in parts:
-        source = fs.open(part)
-        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, 1 << 20, False)
+    unfinished = jvm.org.apache.hadoop.fs.Path(f"{_join(run, file_name)}.{uuid.uuid4().hex}.tmp")
+    joined = fs.create(unfinished, False)
+    joined.write(bytearray((",".join(manifest["columns"]) + LINE_END).encode("utf-8")))
+    for part in manifest["parts"]:
+        source = fs.open(jvm.org.apache.hadoop.fs.Path(f"{run}/parts/{part}"))
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, joined, 1 << 20, False)
         source.close()
-    target.close()
-    if not fs.rename(joined, jvm.org.apache.hadoop.fs.Path(out)):
-        raise RuntimeError(f"could not move the CSV to {out}")
-    fs.delete(sp, True)  # the staging folder was made above by this call
-    return out
+    joined.close()
+    if not fs.rename(unfinished, target):
+        raise RuntimeError(f"could not move the CSV to {target}")
+    return str(target.toString())
 
 
-def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Reads an exported CSV back with every field as text (NULL for an empty field).
+def read_csv_parts(spark: SparkSession, run: str) -> DataFrame:
+    """The records of an export in their order, every field as text (NULL for an empty field).
 
-    Many tasks read the file unless a record holds a full line end (a line
-    with an odd number of quotes shows it); then one task streams through it.
+    A part is read as a whole by one task, so text may hold line ends.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    lines = spark.read.option("lineSep", LINE_END).text(path)
-    broken = lines.where(F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1)
-    return spark.read.schema(schema).csv(path, header=True, lineSep=LINE_END, quote='"', escape='"',
-                                         multiLine=not broken.isEmpty())
+    manifest = _manifest(spark, run)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in manifest["columns"]])
+    rows = spark.read.schema(schema).csv([f"{run}/parts/{part}" for part in manifest["parts"]], lineSep=LINE_END,
+                                         quote='"', escape='"', multiLine=True)
+    name = F.col("_metadata.file_name")
+    placed = rows.select("*", F.regexp_extract(name, "^part-([0-9]+)", 1).cast("long").alias("_part"),
+                         name.alias("_file"), F.monotonically_increasing_id().alias("_row"))
+    return placed.orderBy("_part", "_file", "_row").select(*manifest["columns"])

@@ -51,14 +51,41 @@ def test_export_keeps_text_unchanged(spark, tmp_path):
     texts = ["plain", "a,b", 'say "hi"', "a\nb", "a\r\nb", "a\rb", " padded ", "back\\slash", "#hash", "'single'", "ключ"]
     rows = [(n, t, None) for n, t in enumerate(texts)] + [(len(texts), None, "x"), (len(texts) + 1, "", "y")]
     df = spark.createDataFrame(rows, "n int, t string, u string").repartition(4)
-    path = outputs.export_csv(df, str(tmp_path / "csv"), [F.col("n").desc()])
+    run = outputs.export_csv_parts(df, str(tmp_path / "csv"), [F.col("n").desc()])
+    path = outputs.join_csv_parts(spark, run, "texts.csv")
     want = [(str(n), t or None, u) for n, t, u in reversed(rows)]
-    assert [tuple(r) for r in outputs.read_csv_as_text(spark, path, df.columns).collect()] == want
+    assert [tuple(r) for r in outputs.read_csv_parts(spark, run).collect()] == want
     raw = open(path, "rb").read().decode("utf-8")
     assert raw.startswith('n,t,u\r\n12,,y\r\n11,,x\r\n10,ключ,\r\n')
     assert raw.endswith('4,"a\r\nb",\r\n3,"a\nb",\r\n2,"say ""hi""",\r\n1,"a,b",\r\n0,plain,\r\n')
 
 
+def test_each_export_part_is_read_by_its_own_task(spark, tmp_path):
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1000",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        df = spark.range(4000).select("id", F.lit("two\r\nlines").alias("t"))
+        run = outputs.export_csv_parts(df, str(tmp_path / "csv"), ["id"])
+        parts = [n for n in os.listdir(f"{run}/parts") if n.startswith("part-")]
+        back = outputs.read_csv_parts(spark, run)
+        rows = [tuple(r) for r in back.collect()]
+        tasks = spark.read.csv(f"{run}/parts", multiLine=True).rdd.getNumPartitions()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(parts) > 4 and tasks == len(parts)
+    assert rows == [(str(n), "two\r\nlines") for n in range(4000)]
+
+
+def test_empty_export(spark, tmp_path):
+    run = outputs.export_csv_parts(spark.range(0), str(tmp_path / "csv"), ["id"])
+    assert outputs.read_csv_parts(spark, run).collect() == []
+    assert open(outputs.join_csv_parts(spark, run, "none.csv"), "rb").read() == b"id\r\n"
+
+
 def test_campaign_export_keeps_report_order(spark, out_root):
     base = data_dir("sf0.01")
     back = [tuple(r) for r in jobs.export_campaign_report_csv(spark, base).collect()]
