@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.sources import outputs
@@ -65,15 +67,35 @@ def read_state(spark: SparkSession, state_dir: str, empty: DataFrame) -> DataFra
 
 
 # ------------------------------------------------------ append-only sets
+#
+# A set is a folder with one ``batch=<id>`` folder per batch, whose rows may be
+# split into parts by a column.  A filter on that column prunes the parts read.
 
-def append_batch(spark: SparkSession, set_dir: str, batch_id: int, rows: DataFrame) -> None:
+STATE_PARTS = 32
+
+
+def part_of(column: str) -> Column:
+    """The part, from 0 to ``STATE_PARTS`` - 1, in which state keeps rows with this key."""
+    return F.pmod(F.xxhash64(column), F.lit(STATE_PARTS)).cast("int")
+
+
+def values_of(column: str, *rows: DataFrame) -> list:
+    """The distinct values of a column that splits state: its part numbers or calendar days."""
+    found = reduce(DataFrame.union, [df.select(column) for df in rows]).distinct()
+    return [row[0] for row in found.collect()]
+
+
+def append_batch(spark: SparkSession, set_dir: str, batch_id: int, rows: DataFrame, split_by: str | None = None) -> None:
     """Adds ``rows`` to an append-only table as ``batch=<id>``, once per batch."""
-    target = f"{set_dir}/batch={batch_id:012d}"
-    if outputs.exists(spark, f"{target}/_SUCCESS"):
+    if any(done == batch_id for done, _ in _complete_batches(spark, set_dir)):
         return
+    target = f"{set_dir}/batch={batch_id:012d}"
     if outputs.exists(spark, target):
         target = f"{target}-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(target)
+    if split_by:
+        rows.hint("rebalance", split_by).write.mode("errorifexists").partitionBy(split_by).parquet(target)
+    else:
+        rows.write.mode("errorifexists").parquet(target)
 
 
 def _complete_batches(spark: SparkSession, set_dir: str) -> list[tuple[int, str]]:
@@ -84,21 +106,37 @@ def _complete_batches(spark: SparkSession, set_dir: str) -> list[tuple[int, str]
     return out
 
 
+def last_appended(spark: SparkSession, set_dir: str) -> int:
+    """Id of the last batch added to an append-only table (-1 when none)."""
+    return max((b for b, _ in _complete_batches(spark, set_dir)), default=-1)
+
+
+def _read_folders(spark: SparkSession, set_dir: str, folders: list[str], empty: DataFrame) -> DataFrame:
+    if not folders:
+        return empty
+    return spark.read.schema(empty.schema).option("basePath", set_dir).parquet(*folders).select(*empty.columns)
+
+
 def read_appended(spark: SparkSession, set_dir: str, empty: DataFrame, before: int | None = None) -> DataFrame:
     """All completely written batches of an append-only table (those with an
     id below ``before`` when given)."""
     done = [p for b, p in _complete_batches(spark, set_dir) if before is None or b < before]
-    if not done:
-        return empty
-    return spark.read.schema(empty.schema).parquet(*done)
+    return _read_folders(spark, set_dir, done, empty)
 
 
 def read_batch(spark: SparkSession, set_dir: str, batch_id: int, empty: DataFrame) -> DataFrame:
     """The rows one batch added to an append-only table (the first complete write of it)."""
     done = [p for b, p in _complete_batches(spark, set_dir) if b == batch_id]
-    if not done:
-        return empty
-    return spark.read.schema(empty.schema).parquet(done[0])
+    return _read_folders(spark, set_dir, done[:1], empty)
+
+
+def read_latest_parts(spark: SparkSession, set_dir: str, empty: DataFrame, before: int | None = None) -> DataFrame:
+    """Each part as the last batch that wrote it left it, for tables whose batches write the parts they change anew."""
+    latest = {}
+    for batch_id, folder in _complete_batches(spark, set_dir):
+        if before is None or batch_id < before:
+            latest |= {name: f"{folder}/{name}" for name in outputs.list_names(spark, folder) if "=" in name}
+    return _read_folders(spark, set_dir, list(latest.values()), empty)
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
