@@ -9,7 +9,8 @@ checkpoint.
 
 Exactness over speed of eviction: distinct counts keep the set of
 (key, visitor) pairs seen, and attribution keeps the visits and leads seen,
-because a visit may arrive days late and still change a result.
+because a visit may arrive days late and still change a result.  This state
+is split by day, visitor or lead, and a batch reads only the parts it touches.
 """
 
 from __future__ import annotations
@@ -53,17 +54,22 @@ def _dirs(root: str, *names: str) -> list[str]:
 
 def _distinct_counter(spark: SparkSession, root: str, key_fields: list[tuple[str, T.DataType]],
                       with_visits: bool):
-    """Per-batch merge keeping (key, visitor) pairs seen and counts per key."""
+    """Per-batch merge keeping (key, visitor) pairs seen and counts per key.
+
+    The first key is the calendar day, by which the pairs are split.
+    """
     pairs_dir, counts_dir = _dirs(root, "pairs", "counts")
     keys = [n for n, _ in key_fields]
+    day = keys[0]
     empty_pairs = _empty(spark, key_fields + [("visitor_id", T.StringType())])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("visit_date").isNotNull())
         seen = mb.read_appended(spark, pairs_dir, empty_pairs, before=batch_id)
         pairs = rows.where(F.col("visitor_id").isNotNull()).select(*keys, "visitor_id").distinct()
+        seen = seen.where(F.col(day).isin(mb.values_of(day, pairs)))
         new = _null_safe_anti(pairs, seen, keys + ["visitor_id"])
-        mb.append_batch(spark, pairs_dir, batch_id, new)
+        mb.append_batch(spark, pairs_dir, batch_id, new, split_by=day)
         new = mb.read_batch(spark, pairs_dir, batch_id, empty_pairs)
         delta = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("visitors"))
         if with_visits:
@@ -140,21 +146,27 @@ def run_spend_totals(spark: SparkSession, base_dir: str, root: str) -> DataFrame
 # -------------------------------------------------------------- lead state
 
 def run_lead_state(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """The leads table kept current by applying the CRM change stream to the snapshot."""
-    state_dir = f"{root}/state"
+    """The leads table kept current by applying the CRM change stream to the snapshot.
+
+    The state is split by lead.  Its batch 0 is the snapshot; every later one
+    writes the parts that its changes touch anew.
+    """
+    state_dir, part = f"{root}/state", mb.part_of("lead_id").alias("part")
     leads = spark.read.schema(schemas.LEADS).parquet(table_path(base_dir, "leads"))
     stream = mb.read_stream(spark, table_path(base_dir, "lead_updates"), schemas.LEAD_UPDATES)
+    snapshot = ls.snapshot_versions(leads).select("*", part)
+    empty = spark.createDataFrame([], snapshot.schema)
+    mb.append_batch(spark, state_dir, 0, snapshot, split_by="part")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        def build(prev):
-            base = ls.snapshot_versions(leads) if prev is None else prev
-            return ls.merge_versions(base, ls.change_versions(batch))
-        mb.merge_state(spark, state_dir, batch_id, build)
+        changes = ls.change_versions(batch)
+        state = mb.read_latest_parts(spark, state_dir, empty, before=batch_id + 1)
+        touched = state.where(F.col("part").isin(mb.values_of("part", batch.select(part))))
+        merged = ls.merge_versions(touched.select("lead_id", "v"), changes).select("*", part)
+        mb.append_batch(spark, state_dir, batch_id + 1, merged, split_by="part")
 
     mb.run_available(stream, f"{root}/_checkpoint", on_batch)
-    if outputs.current_version(spark, state_dir) is None:
-        mb.merge_state(spark, state_dir, 0, lambda prev: ls.snapshot_versions(leads))
-    return ls.visible_leads(outputs.read_versioned(spark, state_dir))
+    return ls.visible_leads(mb.read_latest_parts(spark, state_dir, empty))
 
 
 # ------------------------------------------------------------- attribution
@@ -185,32 +197,35 @@ def _events(spark: SparkSession, base_dir: str, cfg: AttributionConfig, with_spe
 
 def _attribution_step(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
                       cfg: AttributionConfig) -> None:
-    """Merges one batch of paid visits and leads into the attribution state.
+    """Adds the winners that one batch of paid visits and leads brings.
 
     New leads are attributed against every paid visit seen so far; leads
-    seen so far are re-attributed against the batch's new visits only (a late
-    visit can take a lead over); the state keeps the better winner per lead.
-    Both passes touch only the visitors present in the batch.
+    seen so far are attributed against the batch's new visits only (a late
+    visit can take a lead over).  :func:`_attribution` picks the better winner
+    per lead.  Both passes read only the parts of the state that hold visitors
+    of the batch.
     """
-    paid_dir, leads_dir, att_dir = _dirs(root, "paid_seen", "leads_seen", "attribution")
-    empty_paid, empty_leads = _empty(spark, _PAID_FIELDS), _empty(spark, _LEAD_FIELDS)
-    new_paid = batch.where(F.col("kind") == "visit").select(*[n for n, _ in _PAID_FIELDS])
-    new_leads = batch.where(F.col("kind") == "lead").select(*[n for n, _ in _LEAD_FIELDS])
-    old_paid = mb.read_appended(spark, paid_dir, empty_paid, before=batch_id)
-    old_leads = mb.read_appended(spark, leads_dir, empty_leads, before=batch_id)
-    mb.append_batch(spark, paid_dir, batch_id, new_paid)
-    mb.append_batch(spark, leads_dir, batch_id, new_leads)
+    paid_dir, leads_dir, won_dir = _dirs(root, "paid_seen", "leads_seen", "winners")
+    empty_paid, empty_leads = [_empty(spark, fields + [("part", T.IntegerType())]) for fields in (_PAID_FIELDS, _LEAD_FIELDS)]
+    rows = batch.where(F.col("visitor_id").isNotNull()).withColumn("part", mb.part_of("visitor_id"))
+    mb.append_batch(spark, paid_dir, batch_id, rows.where(F.col("kind") == "visit").select(*empty_paid.columns), split_by="part")
+    mb.append_batch(spark, leads_dir, batch_id, rows.where(F.col("kind") == "lead").select(*empty_leads.columns), split_by="part")
     new_paid = mb.read_batch(spark, paid_dir, batch_id, empty_paid)
     new_leads = mb.read_batch(spark, leads_dir, batch_id, empty_leads)
-    lead_visitors = new_leads.select("visitor_id").where(F.col("visitor_id").isNotNull()).distinct()
-    paid_visitors = new_paid.select("visitor_id").where(F.col("visitor_id").isNotNull()).distinct()
-    all_paid = old_paid.unionByName(new_paid).join(lead_visitors, "visitor_id", "left_semi")
-    all_leads = old_leads.unionByName(new_leads).join(paid_visitors, "visitor_id", "left_semi")
-    fresh = tc.attribute_leads(all_paid, new_leads, cfg)
-    moved = tc.attribute_leads(new_paid, all_leads, cfg)
-    mb.merge_state(spark, att_dir, batch_id,
-                   lambda prev: tc.best_attribution(fresh, moved) if prev is None
-                   else tc.best_attribution(prev, fresh, moved))
+
+    def seen_of(visitors_of: DataFrame, state_dir: str, empty: DataFrame) -> DataFrame:
+        seen = mb.read_appended(spark, state_dir, empty, before=batch_id + 1)
+        return (seen.where(F.col("part").isin(mb.values_of("part", visitors_of)))
+                .join(visitors_of.select("visitor_id").distinct(), "visitor_id", "left_semi"))
+    fresh = tc.attribute_leads(seen_of(new_leads, paid_dir, empty_paid), new_leads, cfg)
+    moved = tc.attribute_leads(new_paid, seen_of(new_paid, leads_dir, empty_leads), cfg)
+    mb.append_batch(spark, won_dir, batch_id, tc.best_attribution(fresh, moved))
+
+
+def _attribution(spark: SparkSession, root: str) -> DataFrame:
+    """The attribution table after all batches so far: the best winner found per lead."""
+    empty = _empty(spark, [(c, dict(_PAID_FIELDS + _LEAD_FIELDS)[c]) for c in tc.ATTRIBUTED_COLUMNS])
+    return tc.best_attribution(mb.read_appended(spark, f"{root}/winners", empty))
 
 
 def run_lead_attribution(spark: SparkSession, base_dir: str, root: str,
@@ -220,8 +235,7 @@ def run_lead_attribution(spark: SparkSession, base_dir: str, root: str,
         _attribution_step(spark, root, batch, batch_id, cfg)
 
     mb.run_available(_events(spark, base_dir, cfg, with_spend=False), f"{root}/_checkpoint", on_batch)
-    empty = _empty(spark, [(c, dict(_PAID_FIELDS + _LEAD_FIELDS)[c]) for c in tc.ATTRIBUTED_COLUMNS])
-    return mb.read_state(spark, f"{root}/attribution", empty).select(*tc.ATTRIBUTED_COLUMNS)
+    return _attribution(spark, root)
 
 
 def run_attributed_campaign_report(spark: SparkSession, base_dir: str, root: str,
@@ -251,8 +265,7 @@ def run_attributed_campaign_report(spark: SparkSession, base_dir: str, root: str
             last = _read_or_empty(spark, last_dir, _PAID_FIELDS)
             spend = _read_or_empty(spark, spend_dir, [("date", T.DateType())] + [(c, T.StringType()) for c in UTM]
                                    + [("total_cost", T.LongType())]).withColumnRenamed("date", "visit_date")
-            att = outputs.read_versioned(spark, f"{root}/attribution")
-            return rp.assemble_campaign_report(last, spend, att, cfg)
+            return rp.assemble_campaign_report(last, spend, _attribution(spark, root), cfg)
         mb.merge_state(spark, report_dir, batch_id, rebuild)
 
     mb.run_available(_events(spark, base_dir, cfg, with_spend=True), f"{root}/_checkpoint", on_batch)
