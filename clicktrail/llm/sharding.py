@@ -8,6 +8,7 @@ and groups that found no room look for another shard.  Documents without links
 then fill the shards up to equal counts.
 
 A group too large for a shard is first cut into cells of at most half a shard.
+Joins with groups and cells deal the members of a large one to many tasks.
 The driver sees only counts per shard and hashed bucket, whose number doesn't
 depend on the data.
 """
@@ -25,6 +26,12 @@ STEPS = 512
 #: Rows that a task numbers together.
 BUCKET = 5_000
 
+#: Parts that the members of a group are counted in.
+SPREAD = 256
+
+#: Members of a cell that learn together which shard it names.
+SLICE = 500
+
 
 def _by_shard(values: list[int], shard: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(value)) for value in values]), shard + 1)
@@ -41,21 +48,25 @@ def propagated(links: DataFrame, shards: int, quota: int, rounds: int = 8) -> Da
     ``quota`` ids from other shards and its own together, as far as those that
     start there allow.
     """
-    links = links.where("group is not null").distinct()
+    links = links.where("group is not null").distinct().withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(SPREAD)))
+    sized = links.groupBy("group", "part").agg(F.count("*").alias("n")).select(
+        "group", "part", F.sum("n").over(Window.partitionBy("group")).alias("members")).where("members > 1")
     cells = F.ceil(F.col("members") / max(1, quota // 2))
-    sized = links.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-    links = checkpointed(links.join(sized, "group").select(
-        "id", F.xxhash64("group", F.pmod(F.xxhash64("id", F.lit("cell")), cells)).alias("cell")))
+    slices = F.ceil(F.col("members") / cells / SLICE)
+    links = checkpointed(links.join(sized, ["group", "part"]).select(
+        "id", F.xxhash64("group", F.pmod(F.xxhash64("id", F.lit("cell")), cells)).alias("cell"),
+        F.pmod(F.xxhash64("id", F.lit("slice")), slices).alias("slice"), slices.alias("slices")))
     state = links.select("id").distinct().withColumn("shard", _shard_of(F.col("id"), shards))
     room = [quota] * shards
     for turn in range(rounds):
-        counts = links.join(state, "id").groupBy("cell", "shard").agg(F.count("*").alias("here"))
+        counts = links.join(state, "id").groupBy("cell", "slices", "shard").agg(F.count("*").alias("here"))
         fits = _by_shard(room, F.col("shard"))
         size = F.sum("here").over(Window.partitionBy("cell"))
         tie = F.xxhash64("cell", "shard")
-        named = (counts.withColumn("size", size).groupBy("cell").agg(
-            F.max(F.when(F.col("size") - F.col("here") <= fits, F.struct("here", tie.alias("tie"), "shard"))).alias("best")))
-        votes = (links.join(named.where("best is not null"), "cell")
+        named = (counts.withColumn("size", size).groupBy("cell", "slices").agg(
+            F.max(F.when(F.col("size") - F.col("here") <= fits, F.struct("here", tie.alias("tie"), "shard"))).alias("best"))
+            .where("best is not null").select("cell", "best", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")))
+        votes = (links.join(named, ["cell", "slice"])
                  .groupBy("id", F.col("best.shard").alias("to")).agg(F.sum("best.here").alias("votes"), F.min("cell").alias("cell"))
                  .groupBy("id").agg(F.max(F.struct("votes", "cell", "to")).alias("vote")))
         step = F.pmod(F.xxhash64("vote.cell", F.lit(turn)), F.lit(STEPS)).cast("int")
