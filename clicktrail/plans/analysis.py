@@ -221,8 +221,8 @@ def campaign_pacing(feeds, overspend_ratio: float = 1.2) -> DataFrame:
     ``expected_to_date_cost`` is the previous month's spend per day times the
     day of the month; ``pace`` is month-to-date spend over that, and
     ``overspending`` is true when pace exceeds ``overspend_ratio``.  A
-    campaign with no spend in the previous month has no expectation (NULL
-    pace, not flagged).  NULL tags form their own campaign, as in the spend
+    campaign with no spend in the previous month, or whose spend and refunds there
+    add up to 0, has nothing to be measured against (NULL pace, not flagged).  NULL tags form their own campaign, as in the spend
     reports.
 
     Spend is summed per campaign-day first; the running sum then sees at
@@ -243,7 +243,7 @@ def campaign_pacing(feeds, overspend_ratio: float = 1.2) -> DataFrame:
     on = reduce(lambda a, b: a & b, [running[c].eqNullSafe(monthly[f"_p_{c}"]) for c in UTM],
                 running["_m"] == monthly["_next"])
     expected = F.col("previous_month_daily_cost") * F.dayofmonth("date")
-    pace = F.col("month_to_date_cost") / F.col("expected_to_date_cost")
+    pace = F.col("month_to_date_cost") / F.nullif(F.col("expected_to_date_cost"), F.lit(0.0))
     return (running.join(monthly, on, "left")
             .select("date", *UTM, "total_cost", "month_to_date_cost", "previous_month_daily_cost",
                     expected.alias("expected_to_date_cost"))

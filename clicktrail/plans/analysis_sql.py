@@ -55,8 +55,8 @@ r AS (SELECT *, SUM(total_cost) OVER (PARTITION BY utm_source, utm_medium, utm_c
 SELECT r.date, r.utm_source, r.utm_medium, r.utm_campaign, r.total_cost, r.month_to_date_cost,
        m.daily_avg AS previous_month_daily_cost,
        m.daily_avg * dayofmonth(r.date) AS expected_to_date_cost,
-       r.month_to_date_cost / (m.daily_avg * dayofmonth(r.date)) AS pace,
-       coalesce(r.month_to_date_cost / (m.daily_avg * dayofmonth(r.date)) > 1.2, false) AS overspending
+       r.month_to_date_cost / nullif(m.daily_avg * dayofmonth(r.date), 0) AS pace,
+       coalesce(r.month_to_date_cost / nullif(m.daily_avg * dayofmonth(r.date), 0) > 1.2, false) AS overspending
 FROM r LEFT JOIN m ON r.utm_source IS NOT DISTINCT FROM m.utm_source
   AND r.utm_medium IS NOT DISTINCT FROM m.utm_medium
   AND r.utm_campaign IS NOT DISTINCT FROM m.utm_campaign

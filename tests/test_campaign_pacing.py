@@ -33,3 +33,14 @@ def test_campaign_pacing(spark):
     untagged = rows[(dt.date(2024, 4, 1), None)]
     assert abs(untagged["previous_month_daily_cost"] - 2.0) < 1e-12
     assert abs(untagged["pace"] - 2.5) < 1e-12 and untagged["overspending"]
+
+
+def test_campaign_pacing_after_a_month_that_adds_up_to_nothing(spark):
+    # Made-up spend records for the test: a refund takes back all of March.
+    ya = [(1, 1, "n", "vk", "cpc", "a", None, dt.date(2024, 3, 1), 70),
+          (1, 1, "n", "vk", "cpc", "a", None, dt.date(2024, 3, 2), -70),
+          (1, 1, "n", "vk", "cpc", "a", None, dt.date(2024, 4, 1), 50)]
+    feeds = {"ya_ads": spark.createDataFrame(ya, schemas.YA_ADS)}
+    april = an.campaign_pacing(feeds).where("date = '2024-04-01'").first()
+    assert april["month_to_date_cost"] == 50 and april["expected_to_date_cost"] == 0
+    assert april["pace"] is None and not april["overspending"]
