@@ -145,9 +145,11 @@ def ordered_scan(
         chooser = F.max if pick == "max" else F.min
         return chooser(F.when(F.col(v).isNotNull(), F.struct(pick_key.alias("k"), F.col(v).alias("v"))))["v"]
 
+    # Buckets without a returned row need no totals of the buckets before them.
+    emitted = F.max(F.lit(True) if emit is None else F.coalesce(emit, F.lit(False))).alias("_tl_emitted")
     if "last" not in hows or (pick_key is not None and not reverse):
         summary = d.groupBy(by, _B).agg(*[bucket_summary(v, h).alias(f"_tl_b{i}")
-                                          for i, (v, h) in enumerate(zip(values, hows))])
+                                          for i, (v, h) in enumerate(zip(values, hows))], emitted)
     else:
         summary = None
     for i, (v, h) in enumerate(zip(values, hows)):
@@ -156,13 +158,14 @@ def ordered_scan(
             d = d.withColumn(f"_tl_all{i}", local(v, h).over(whole))
     if summary is None:
         summary = d.groupBy(by, _B).agg(*[F.first(f"_tl_all{i}", ignorenulls=True).alias(f"_tl_b{i}")
-                                          for i in range(len(values))])
+                                          for i in range(len(values))], emitted)
         d = d.drop(*[f"_tl_all{i}" for i in range(len(values))])
     if decay:
         prior = _decayed_before(summary, by, len(values), bucket_hours / half_life_hours, reverse)
     else:
-        prior = summary.select(by, _B, *[across(f"_tl_b{i}", h).alias(f"_tl_prior{i}")
-                                         for i, h in enumerate(hows)])
+        prior = summary.select(by, _B, "_tl_emitted", *[across(f"_tl_b{i}", h).alias(f"_tl_prior{i}")
+                                                        for i, h in enumerate(hows)])
+        prior = prior.where("_tl_emitted").drop("_tl_emitted")
 
     rows = d
     if emit is not None:

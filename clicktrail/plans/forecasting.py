@@ -26,6 +26,7 @@ from clicktrail.functions.columns import is_paid, to_day
 from clicktrail.operators import spend as sp
 from clicktrail.operators import touches as tc
 from clicktrail.operators.timeline import ordered_scan
+from clicktrail.sources.outputs import checkpointed
 
 # The Python function below runs on executors; ship it with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -193,7 +194,8 @@ def fit_propensity(features: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG)
 def lead_purchase_propensity(sessions: DataFrame, leads: DataFrame,
                              cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Open leads (neither won nor lost) with their modelled chance to be won."""
-    feats = lead_features(sessions, leads, cfg)
+    # Kept, as every step of the fit reads the features again.
+    feats = checkpointed(lead_features(sessions, leads, cfg))
     model = fit_propensity(feats, cfg)
     open_leads = feats.where(~F.coalesce(F.col("status_id").isin(cfg.won_status, cfg.lost_status), F.lit(False)))
     scored = model.transform(open_leads)

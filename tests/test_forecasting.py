@@ -60,3 +60,13 @@ def test_forecast_starts_after_all_data(spark, sample):
     assert spans and {(r["n"], r["first"]) for r in spans} == {(14, last + dt.timedelta(days=1))}
     assert f.where("forecast_revenue < 0 or forecast_revenue is null").count() == 0
     assert f.where("forecast_revenue > 0").count() > 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_propensity_computes_the_features_once(spark):
+    i = load_inputs(spark, data_dir("sf0.01"))
+    plan = _plan(fc.lead_purchase_propensity(i.sessions, i.leads))
+    assert "Exchange" not in plan and "FileScan" not in plan
