@@ -39,7 +39,7 @@ def dashboard_frames(i: Inputs, attributed: DataFrame, cfg: AttributionConfig =
     return {
         "last_paid_click_attribution": rp.last_paid_click(s, l, cfg, attributed=attributed),
         "aggregate_last_paid_click": rp.aggregate_last_paid_click(s, l, f, cfg, attributed=attributed),
-        "campaign_daily_spend": rp.campaign_daily_spend(s, l, f, cfg),
+        "campaign_daily_spend": rp.campaign_daily_spend(s, l, f, cfg, shared=shared),
         "source_summary": rp.source_summary(s, l, f, cfg, shared=shared),
         "campaign_detail": rp.campaign_detail(s, l, f, cfg, shared=shared),
         "total_visitors": rp.total_visitors(s),
@@ -50,8 +50,8 @@ def dashboard_frames(i: Inputs, attributed: DataFrame, cfg: AttributionConfig =
         "lead_to_sale_conversion": rp.lead_to_sale_conversion(l, cfg),
         "source_daily_spend": rp.source_daily_spend(f),
         "campaign_profitability": rp.campaign_profitability(s, l, f, cfg, shared=shared),
-        "source_roi": rp.source_roi(s, l, f, cfg),
-        "source_recommendation": rp.source_recommendation(s, l, f, cfg),
+        "source_roi": rp.source_roi(s, l, f, cfg, shared=shared),
+        "source_recommendation": rp.source_recommendation(s, l, f, cfg, shared=shared),
         "days_to_close_p90": rp.days_to_close_p90(s, l, cfg),
         "monthly_organic_visitors": rp.monthly_organic_visitors(s, cfg),
         "monthly_ad_spend": rp.monthly_ad_spend(f),

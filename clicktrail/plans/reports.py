@@ -154,7 +154,7 @@ def _dashboard_spend(feeds, cfg):
 
 
 def campaign_daily_spend(sessions: DataFrame, leads: DataFrame, feeds,
-                         cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+                         cfg: AttributionConfig = DEFAULT_CONFIG, shared: dict | None = None) -> DataFrame:
     """Dashboard base table per campaign-day and feed.
 
     ``visitors_count`` counts visits, not people; ``leads_count`` and
@@ -164,12 +164,11 @@ def campaign_daily_spend(sessions: DataFrame, leads: DataFrame, feeds,
     The lead measures are joined by plain equality of the key, so a key with
     a NULL part shows NULL leads, purchases, revenue and cost.
     """
-    t = fn.pair_totals(sessions, leads, KEY, cfg)
+    t, spend = _shared_parts(sessions, leads, feeds, cfg, shared)
     traffic = t.select(*KEY, F.col("visits").alias("visitors_count"),
                        _null_unless_full_key("lead_pairs"),
                        _null_unless_full_key("purchases_count"),
                        _null_unless_full_key("revenue"))
-    spend = _dashboard_spend(feeds, cfg)
     out = traffic.join(spend, KEY, "left")
     return (out.select("visit_date", "visitors_count", *UTM,
                        F.col("total_cost").cast("long").alias("total_cost"),
@@ -180,10 +179,10 @@ def campaign_daily_spend(sessions: DataFrame, leads: DataFrame, feeds,
 
 def shared_dashboard_parts(sessions: DataFrame, leads: DataFrame, feeds,
                            cfg: AttributionConfig = DEFAULT_CONFIG) -> dict:
-    """The parts several dashboard reports share: the all-touch funnel per
-    campaign-day and the spend (``visit_date`` and tags).  A refresh
+    """The parts several dashboard reports share: the all-touch measures per
+    campaign-day (:func:`~clicktrail.operators.funnel.pair_totals`) and the spend (``visit_date`` and tags).  A refresh
     writes them once and passes them to each report as ``shared``."""
-    return {"funnel": fn.all_touch_funnel(sessions, leads, cfg),
+    return {"funnel": fn.pair_totals(sessions, leads, KEY, cfg),
             "spend": _dashboard_spend(feeds, cfg)}
 
 
@@ -299,32 +298,34 @@ def campaign_profitability(sessions: DataFrame, leads: DataFrame, feeds,
                      F.col("utm_source").asc_nulls_last()))
 
 
-def _source_cost_and_revenue(sessions, leads, feeds, cfg):
+def _source_cost_and_revenue(sessions, leads, feeds, cfg, shared=None):
     cost = sp.source_spend(feeds)
-    keyed = fn.traffic_keys(sessions)
-    revenue = (fn.pair_totals(sessions, leads, ["utm_source"], cfg, keyed=keyed)
-               .select("utm_source", "revenue"))
+    if shared is None:
+        revenue = (fn.pair_totals(sessions, leads, ["utm_source"], cfg, keyed=fn.traffic_keys(sessions))
+                   .select("utm_source", "revenue"))
+    else:   # every pair belongs to one campaign-day, so revenue adds up over them
+        revenue = shared["funnel"].groupBy("utm_source").agg(F.sum("revenue").alias("revenue"))
     return (cost.join(revenue, "utm_source", "left")
             .select("utm_source", F.col("total_cost").cast("long").alias("total_cost"),
                     F.coalesce("revenue", F.lit(0)).cast("long").alias("revenue")))
 
 
 def source_roi(sessions: DataFrame, leads: DataFrame, feeds,
-               cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+               cfg: AttributionConfig = DEFAULT_CONFIG, shared: dict | None = None) -> DataFrame:
     """Per source with spend: all-time cost, revenue of every purchase pair of
     the source's visits, and ROI rounded to two places.  Sources join on
     exact text only, so this can disagree with :func:`source_summary`.
     Order: ROI descending, NULL first."""
-    base = _source_cost_and_revenue(sessions, leads, feeds, cfg)
+    base = _source_cost_and_revenue(sessions, leads, feeds, cfg, shared)
     return (base.select("*", roi("revenue", "total_cost", 2).alias("roi"))
             .orderBy(F.col("roi").desc_nulls_first()))
 
 
 def source_recommendation(sessions: DataFrame, leads: DataFrame, feeds,
-                          cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
+                          cfg: AttributionConfig = DEFAULT_CONFIG, shared: dict | None = None) -> DataFrame:
     """:func:`source_roi` with a keep / improve / pause / no-data label decided on
     the unrounded ROI.  Order: ROI descending, NULL last."""
-    base = _source_cost_and_revenue(sessions, leads, feeds, cfg)
+    base = _source_cost_and_revenue(sessions, leads, feeds, cfg, shared)
     r = roi("revenue", "total_cost")
     return (base.select("*", roi("revenue", "total_cost", 2).alias("roi"),
                         roi_label(r, cfg).alias("recommendation"))

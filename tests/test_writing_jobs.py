@@ -134,6 +134,16 @@ def test_dashboard_refresh_writes_every_report(spark, out_root):
         assert rows == sorted(map(repr, report.collect())) and len(rows) == counts[name], name
 
 
+def test_dashboard_reports_share_the_visitors_of_a_campaign_day(spark):
+    i = load_inputs(spark, data_dir("odd"))
+    attributed = touches.attribute_leads(touches.paid_sessions(i.sessions), i.leads)
+    shared = {name: outputs.checkpointed(part)
+              for name, part in reports.shared_dashboard_parts(i.sessions, i.leads, i.feeds).items()}
+    frames = refresh.dashboard_frames(i, attributed, shared=shared)
+    for name in ("campaign_daily_spend", "source_roi", "source_recommendation"):
+        assert "visitor_id" not in frames[name]._jdf.queryExecution().executedPlan().toString(), name
+
+
 def test_main_reports_are_written_as_tables(spark, out_root):
     base = data_dir("odd")
     i = load_inputs(spark, base)
