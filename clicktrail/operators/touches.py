@@ -161,6 +161,17 @@ def first_paid_click(paid: DataFrame, leads: DataFrame) -> DataFrame:
 
 # Parts that a visitor's visits are split into when they meet the visitors with a lead.
 VISITOR_PARTS = 16
+PART = "_part"
+
+
+def in_visitor_parts(visits: DataFrame) -> DataFrame:
+    """Visits with the part, by time of visit, in which they are joined to rows of their visitor."""
+    return visits.withColumn(PART, F.pmod(F.xxhash64("visit_date"), F.lit(VISITOR_PARTS)).cast("int"))
+
+
+def in_every_visitor_part(visitors: DataFrame) -> DataFrame:
+    """Rows of visitors, once for each part of their visits."""
+    return visitors.select("*", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_PARTS - 1))).alias(PART))
 
 
 @dataclass(frozen=True)
@@ -180,11 +191,9 @@ class Journeys:
 def visits_of_lead_visitors(visits: DataFrame, leads: DataFrame) -> DataFrame:
     """Dated visits whose visitor has a lead.  A visitor's visits meet its leads in
     several parts, so a busy visitor doesn't land in one task."""
-    owners = (leads.select("visitor_id").distinct()
-              .select("visitor_id", F.explode(F.sequence(F.lit(0), F.lit(VISITOR_PARTS - 1))).alias("_part")))
-    return (visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-            .withColumn("_part", F.pmod(F.xxhash64("visit_date"), F.lit(VISITOR_PARTS)).cast("int"))
-            .join(owners, ["visitor_id", "_part"], "left_semi").drop("_part"))
+    owners = in_every_visitor_part(leads.select("visitor_id").distinct())
+    dated = visits.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+    return in_visitor_parts(dated).join(owners, ["visitor_id", PART], "left_semi").drop(PART)
 
 
 def paid_journeys(paid: DataFrame, leads: DataFrame, cfg: AttributionConfig = DEFAULT_CONFIG) -> Journeys:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktrail.config import DEFAULT_CONFIG, AttributionConfig
+from clicktrail.operators import touches as tc
 from clicktrail.operators.timeline import ordered_scan
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
@@ -40,17 +41,27 @@ START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _first_won_lead(leads: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Per converter, ``cut``: when their first won lead was created."""
+    return (leads.where((F.col("status_id") == F.lit(cfg.won_status)) & F.col("visitor_id").isNotNull())
+            .groupBy("visitor_id").agg(F.min("created_at").alias("cut")))
+
+
+def _sourced_visits(sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
+                          & F.col("source").isNotNull()).select("visitor_id", "visit_date", "source")
+
+
 def journey_touches(sessions: DataFrame, leads: DataFrame,
                     cfg: AttributionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Visits that belong to journeys: ``visitor_id, visit_date, source, converted``.
 
-    For converters only visits at or before the first won lead count.
+    For converters only visits at or before the first won lead count.  A
+    visitor's visits meet that lead in several parts, so a busy visitor doesn't
+    land in one task.
     """
-    won = (leads.where((F.col("status_id") == F.lit(cfg.won_status)) & F.col("visitor_id").isNotNull())
-           .groupBy("visitor_id").agg(F.min("created_at").alias("cut")))
-    visits = sessions.where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull()
-                            & F.col("source").isNotNull()).select("visitor_id", "visit_date", "source")
-    j = visits.join(won, "visitor_id", "left")
+    j = (tc.in_visitor_parts(_sourced_visits(sessions))
+         .join(tc.in_every_visitor_part(_first_won_lead(leads, cfg)), ["visitor_id", tc.PART], "left"))
     return (j.where(F.col("cut").isNull() | (F.col("visit_date") <= F.col("cut")))
             .select("visitor_id", "visit_date", "source", F.col("cut").isNotNull().alias("converted")))
 

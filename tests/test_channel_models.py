@@ -100,3 +100,14 @@ def test_shapley_matches_coalition_enumeration(spark):
         want[p] = v
     assert set(got) == set(want)
     assert np.allclose([got[p] for p in players], [want[p] for p in players])
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_busy_visitor_meets_their_lead_in_parts(spark):
+    touches = cm.journey_touches(spark.createDataFrame(SESSIONS, schemas.SESSIONS),
+                                 spark.createDataFrame(LEADS, schemas.LEADS))
+    join = next(line for line in _plan(touches).splitlines() if "Join" in line)
+    assert "visitor_id" in join and "_part" in join
