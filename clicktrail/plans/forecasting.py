@@ -44,7 +44,8 @@ def daily_source_history(sessions: DataFrame, leads: DataFrame, feeds,
     spend = (sp.union_ad_feeds(feeds).where(F.col("utm_source").isNotNull())
              .groupBy("utm_source", F.col("spend_date").alias("date"))
              .agg(F.coalesce(F.sum("daily_spent"), F.lit(0)).alias("spend")))
-    both = won.unionByName(spend, allowMissingColumns=True)
+    # Kept, as the calendar and the forecasts read these few rows several times.
+    both = checkpointed(won.unionByName(spend, allowMissingColumns=True))
     whole = Window.partitionBy()
     span = (both.groupBy("utm_source").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
             .select("utm_source", F.min("lo").over(whole).alias("lo"), F.max("hi").over(whole).alias("hi")))

@@ -70,3 +70,8 @@ def test_propensity_computes_the_features_once(spark):
     i = load_inputs(spark, data_dir("sf0.01"))
     plan = _plan(fc.lead_purchase_propensity(i.sessions, i.leads))
     assert "Exchange" not in plan and "FileScan" not in plan
+
+
+def test_budget_attributes_leads_once(spark):
+    i = load_inputs(spark, data_dir("sf0.01"))
+    assert "FileScan" not in _plan(fc.budget_reallocation(i.sessions, i.leads, i.feeds))
