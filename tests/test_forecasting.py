@@ -75,3 +75,8 @@ def test_propensity_computes_the_features_once(spark):
 def test_budget_attributes_leads_once(spark):
     i = load_inputs(spark, data_dir("sf0.01"))
     assert "FileScan" not in _plan(fc.budget_reallocation(i.sessions, i.leads, i.feeds))
+
+
+def test_forecast_attributes_leads_once(spark):
+    i = load_inputs(spark, data_dir("sf0.01"))
+    assert "FileScan" not in _plan(fc.daily_revenue_forecast(i.sessions, i.leads, i.feeds))
