@@ -199,8 +199,8 @@ def _attribution_step(spark: SparkSession, root: str, batch: DataFrame, batch_id
                       cfg: AttributionConfig) -> None:
     """Adds the winners that one batch of paid visits and leads brings.
 
-    New leads are attributed against every paid visit seen so far; leads
-    seen so far are attributed against the batch's new visits only (a late
+    New leads are attributed against every paid visit seen so far; leads of
+    earlier batches are attributed against the batch's new visits only (a late
     visit can take a lead over).  :func:`_attribution` picks the better winner
     per lead.  Both passes read only the parts of the state that hold visitors
     of the batch.
@@ -213,13 +213,15 @@ def _attribution_step(spark: SparkSession, root: str, batch: DataFrame, batch_id
     new_paid = mb.read_batch(spark, paid_dir, batch_id, empty_paid)
     new_leads = mb.read_batch(spark, leads_dir, batch_id, empty_leads)
 
-    def seen_of(visitors_of: DataFrame, state_dir: str, empty: DataFrame) -> DataFrame:
-        seen = mb.read_appended(spark, state_dir, empty, before=batch_id + 1)
+    def seen_of(visitors_of: DataFrame, seen: DataFrame) -> DataFrame:
         return (seen.where(F.col("part").isin(mb.values_of("part", visitors_of)))
                 .join(visitors_of.select("visitor_id").distinct(), "visitor_id", "left_semi"))
-    fresh = tc.attribute_leads(seen_of(new_leads, paid_dir, empty_paid), new_leads, cfg)
-    moved = tc.attribute_leads(new_paid, seen_of(new_paid, leads_dir, empty_leads), cfg)
-    mb.append_batch(spark, won_dir, batch_id, tc.best_attribution(fresh, moved))
+    paid = mb.read_appended(spark, paid_dir, empty_paid, before=batch_id + 1)
+    won = [tc.attribute_leads(seen_of(new_leads, paid), new_leads, cfg)]
+    earlier_leads = mb.read_appended(spark, leads_dir, empty_leads, before=batch_id)
+    if not earlier_leads.isEmpty():
+        won.append(tc.attribute_leads(new_paid, seen_of(new_paid, earlier_leads), cfg))
+    mb.append_batch(spark, won_dir, batch_id, tc.best_attribution(*won))
 
 
 def _attribution(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+import rows
 from clicktrail import schemas
 from clicktrail.operators import lead_state as ls
 from clicktrail.operators import touches as tc
@@ -86,3 +87,16 @@ def test_streams_match_batch_after_restarts(spark, rounds, tmp_path):
                              F.col("campaign").alias("utm_campaign"))
                     .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("visitor_id").alias("visitors")))
     assert _rows(traffic) == _rows(want_traffic)
+
+
+def test_leads_are_attributed_once_when_visits_come_with_them(spark, tmp_path, monkeypatch):
+    # Made-up visits and leads for the test.
+    visits = rows.visits(spark, ("v", "2024-03-01", "vk", "cpc", "a"), ("v", "2024-03-03", "vk", "cpc", "b"))
+    leads = rows.leads(spark, (1, "v", "2024-03-02", 5, 142), (2, "v", "2024-03-04", 5, 142))
+    for name, df in {"sessions": visits, "leads": leads}.items():
+        df.write.parquet(table_path(str(tmp_path), name))
+    passes, attribute = [], tc.attribute_leads
+    monkeypatch.setattr(tc, "attribute_leads", lambda *a: passes.append(1) or attribute(*a))
+    won = st.run_lead_attribution(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {(r["lead_id"], r["utm_campaign"]) for r in won.collect()} == {(1, "a"), (2, "b")}
+    assert len(passes) == 1
