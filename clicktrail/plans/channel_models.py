@@ -154,10 +154,11 @@ def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame,
     touched -- so it is computed per visitor in one pass, never enumerating
     coalitions.  ``share`` is the source's part of all conversions.
     """
-    touches = journey_touches(sessions, leads, cfg).where("converted")
-    per_visitor = touches.select("visitor_id", "source").distinct()
-    k = per_visitor.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("k"))
-    credit = (per_visitor.join(k, "visitor_id")
+    # A source is touched before the cut exactly when its first visit is, so visits
+    # shrink to one row per visitor and source before they meet the leads.
+    first = _sourced_visits(sessions).groupBy("visitor_id", "source").agg(F.min("visit_date").alias("first_visit"))
+    credit = (first.join(_first_won_lead(leads, cfg), "visitor_id").where(F.col("first_visit") <= F.col("cut"))
+              .select("source", F.count(F.lit(1)).over(Window.partitionBy("visitor_id")).alias("k"))
               .groupBy("source").agg(F.sum(1.0 / F.col("k")).alias("shapley_value"),
                                      F.count(F.lit(1)).alias("converting_visitors")))
     total = F.sum("shapley_value").over(Window.partitionBy())

@@ -111,3 +111,9 @@ def test_a_busy_visitor_meets_their_lead_in_parts(spark):
                                  spark.createDataFrame(LEADS, schemas.LEADS))
     join = next(line for line in _plan(touches).splitlines() if "Join" in line)
     assert "visitor_id" in join and "_part" in join
+
+
+def test_shapley_reduces_visits_before_they_meet_leads(spark):
+    df = cm.shapley_channel_attribution(spark.createDataFrame(SESSIONS, schemas.SESSIONS),
+                                        spark.createDataFrame(LEADS, schemas.LEADS))
+    assert "min(visit_date" in _plan(df)
