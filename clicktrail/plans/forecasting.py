@@ -37,8 +37,10 @@ def daily_source_history(sessions: DataFrame, leads: DataFrame, feeds,
     """Per source and calendar day: won attributed revenue (by day of the won
     lead) and spend.  All sources share one calendar, from the first to the last
     day of either series of any source; missing days are 0."""
-    won = (tc.attribute_leads(tc.paid_sessions(sessions, cfg), leads, cfg)
-           .where((F.col("status_id") == F.lit(cfg.won_status)) & F.col("utm_source").isNotNull())
+    won_leads = tc.distinct_leads(leads).where(F.col("status_id") == F.lit(cfg.won_status))
+    # Few visitors have a won lead.  Their visits are kept, as attribution reads them twice.
+    visits = checkpointed(tc.visits_of_lead_visitors(tc.paid_sessions(sessions, cfg), won_leads))
+    won = (tc.attribute_leads(visits, won_leads, cfg).where(F.col("utm_source").isNotNull())
            .groupBy("utm_source", to_day("created_at").alias("date"))
            .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue")))
     spend = (sp.union_ad_feeds(feeds).where(F.col("utm_source").isNotNull())

@@ -13,6 +13,7 @@ from clicktrail.operators.spend import union_ad_feeds
 from clicktrail.plans import forecasting as fc
 from clicktrail.sources.tables import load_inputs
 from compare import data_dir
+from rows import feeds, leads, visits
 
 
 SAMPLES = ["sf0.01", "sf0.1"]
@@ -80,3 +81,16 @@ def test_budget_attributes_leads_once(spark):
 def test_forecast_attributes_leads_once(spark):
     i = load_inputs(spark, data_dir("sf0.01"))
     assert "FileScan" not in _plan(fc.daily_revenue_forecast(i.sessions, i.leads, i.feeds))
+
+
+def test_history_attributes_only_visits_of_visitors_with_a_won_lead(spark, monkeypatch):
+    """Made-up rows: one visitor with a won lead, one with a lost lead, one without a lead."""
+    sessions = visits(spark, *[(visitor, f"2024-03-01 {hour}:00", source, "cpc", "c") for visitor in ("won", "lost", "none")
+                               for hour, source in ((10, "yandex"), (11, "vk"))])
+    won = (1, "won", "2024-03-01 12:00", 70, 142)
+    deals = leads(spark, won, won, (2, "lost", "2024-03-01 12:00", 50, 143))
+    seen, attribute = [], fc.tc.attribute_leads
+    monkeypatch.setattr(fc.tc, "attribute_leads", lambda paid, *rest: seen.append(paid) or attribute(paid, *rest))
+    history = fc.daily_source_history(sessions, deals, feeds(spark)).collect()
+    assert [tuple(r) for r in history] == [("vk", dt.date(2024, 3, 1), 70.0, 0.0)]
+    assert [r["visitor_id"] for r in seen[0].collect()] == ["won", "won"]
